@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_root, duck_for, sf_dir
 from compare import assert_same_rows
-from tidewater.plans import calendar, customers, forecast
+from tidewater.plans import calendar, catalog, customers, forecast, quality, recommend
 
 CASES = {
     "customer_order_value": (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
@@ -40,6 +40,25 @@ CASES = {
 }
 
 
+CASES.update({
+    "interactions": (recommend.interactions, recommend.INTERACTIONS_SQL),
+    "interaction_shape": (recommend.interaction_shape, recommend.INTERACTION_SHAPE_SQL),
+    "item_similarity": (recommend.item_similarity, recommend.ITEM_SIMILARITY_SQL),
+    "similar_products": (recommend.similar_products, recommend.SIMILAR_PRODUCTS_SQL),
+    "similar_products_all": (recommend.similar_products_all, recommend.SIMILAR_PRODUCTS_ALL_SQL),
+    "category_ancestry": (catalog.category_ancestry, catalog.CATEGORY_ANCESTRY_SQL),
+    "category_rollup_units": (catalog.category_rollup_units, catalog.CATEGORY_ROLLUP_UNITS_SQL),
+    "orders_current": (quality.orders_current, quality.ORDERS_CURRENT_SQL),
+    "orders_summary": (quality.orders_summary, quality.ORDERS_SUMMARY_SQL),
+    "status_breakdown": (quality.status_breakdown, quality.STATUS_BREAKDOWN_SQL),
+    "repeated_keys_report": (quality.repeated_keys_report, quality.REPEATED_KEYS_REPORT_SQL),
+    "duplicate_product_names": (forecast.duplicate_product_names, quality.DUPLICATE_PRODUCT_NAMES_SQL),
+    "product_lookup": (forecast.product_lookup, quality.PRODUCT_LOOKUP_SQL),
+    "null_profile": (quality.null_profile, quality.NULL_PROFILE_SQL),
+    "constraint_check": (quality.constraint_check, quality.CONSTRAINT_CHECK_SQL),
+})
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, sample):
@@ -48,3 +67,4 @@ def test_matches_sql(spark, name, sample):
     con = duck_for(folder)
     result = job(spark, folder)
     assert_same_rows(result, con.sql(sql).fetchall())
+

@@ -211,3 +211,39 @@ def product_lookup(products: DataFrame, name: str, match: str = "all") -> DataFr
     if match == "first":
         return hits.agg(F.min("product_id").alias("product_id")).where(F.col("product_id").isNotNull())
     raise ValueError(f"match must be 'all' or 'first', not {match!r}")
+
+
+def orders_diagnostic(orders: DataFrame, status: str = "status") -> DataFrame:
+    """Summary, per-status counts and per-column NULLs of the raw table, one row.
+
+    One scan and one small shuffle: the first aggregation groups by status
+    and carries every partial figure (row count, time and total ranges,
+    NULL counts per column); the second folds the per-status rows into the
+    report.  No join is needed.
+    """
+    cols = orders.columns
+    per_status = orders.groupBy(status).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
+        F.min("total").alias("_min"), F.max("total").alias("_max"),
+        F.sum("total").alias("_sum"), F.count("total").alias("_cnt"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(cols)])
+    folded = per_status.agg(
+        F.sum("_n").alias("n_rows"),
+        F.min("_first").alias("first_at"), F.max("_last").alias("last_at"),
+        F.min("_min").alias("min_total"), F.max("_max").alias("max_total"),
+        decimal_ratio(F.sum("_sum"), F.sum("_cnt")).alias("avg_total"),
+        F.sort_array(F.collect_list(F.struct((-F.col("_n")).alias("k"), F.col(status).alias("status"),
+                                             F.col("_n").alias("n")))).alias("_statuses"),
+        *[F.sum(f"_null{i}").alias(f"_null{i}") for i in range(len(cols))])
+    null_columns = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_null{i}").alias("n_nulls"),
+                 F.try_divide(F.col(f"_null{i}"), F.col("n_rows")).cast("double").alias("null_rate"))
+        for i, c in enumerate(cols)])
+    statuses = F.transform("_statuses", lambda x: F.struct(
+        x["status"].alias("status"), x["n"].alias("n"),
+        F.try_divide(x["n"], F.col("n_rows")).cast("double").alias("share")))
+    return folded.where(F.col("n_rows").isNotNull()).select(
+        "n_rows", F.lit(len(cols)).cast("int").alias("n_columns"), "first_at", "last_at",
+        "min_total", "max_total", "avg_total", statuses.alias("status_breakdown"),
+        null_columns.alias("null_columns"))
