@@ -86,26 +86,42 @@ def zero_filled(grid: DataFrame, totals: DataFrame, on, value: str, zero) -> Dat
         *kept, F.coalesce(F.col(f"_tot.{value}"), F.lit(zero)).alias(value))
 
 
+def channel_daily_totals(orders_now: DataFrame) -> DataFrame:
+    """Sales per (channel, day) over every current order, cached.
+
+    One pass over the orders yields a small table (channels x days) from
+    which both the calendar bounds and each channel's series are read, so
+    the order de-duplication runs once per job.
+    """
+    return daily_totals(orders_now, keys=("channel",)).cache()
+
+
+def day_bounds(daily: DataFrame):
+    """First and last day of a (.., day, ..) table."""
+    row = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def daily_sales_calendar(spark: SparkSession, orders_now: DataFrame, channel: str = "pos") -> DataFrame:
     """Daily sales of one channel over the calendar of all orders, zero-filled.
 
     The calendar bounds come from every current order, whatever its channel;
     the channel test is exact (no trimming or case folding).
     """
-    lo, hi = date_bounds(orders_now)
+    daily = channel_daily_totals(orders_now)
+    lo, hi = day_bounds(daily)
     days = spine(spark, lo, hi, "day")
-    sales = daily_totals(orders_now.where(F.col("channel") == F.lit(channel)))
+    sales = daily.where(F.col("channel") == F.lit(channel)).select("day", "sales")
     filled = zero_filled(days, sales, "day", "sales", F.lit(0).cast("decimal(24,2)"))
     return with_weekday(filled).select("day", "dow", "weekday", "sales")
 
 
 def daily_sales_calendar_by_channel(orders_now: DataFrame) -> DataFrame:
     """One zero-filled daily series per channel value as stored."""
-    lo, hi = date_bounds(orders_now)
-    channels = orders_now.select("channel").distinct()
-    grid = keyed_spine(channels, lo, hi, "day")
-    sales = daily_totals(orders_now, keys=("channel",))
-    filled = zero_filled(grid, sales, ["channel", "day"], "sales", F.lit(0).cast("decimal(24,2)"))
+    daily = channel_daily_totals(orders_now)
+    lo, hi = day_bounds(daily)
+    grid = keyed_spine(daily.select("channel"), lo, hi, "day")
+    filled = zero_filled(grid, daily, ["channel", "day"], "sales", F.lit(0).cast("decimal(24,2)"))
     return with_weekday(filled).select("channel", "day", "dow", "weekday", "sales")
 
 

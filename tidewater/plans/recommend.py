@@ -96,9 +96,8 @@ def similar_products(spark: SparkSession, data_dir: str, name: str = DEFAULT_TAR
                      k: int = 5) -> DataFrame:
     """The ``k`` products most similar to the lowest id named ``name``."""
     data = RetailData(spark, data_dir)
-    hit = product_lookup(data.products, name, "first").first()
-    target_id = hit["product_id"] if hit else None
-    ranked = rec.similar_to_target(rec.interactions(data.sales_lines), target_id, k)
+    target = product_lookup(data.products, name, "first")
+    ranked = rec.similar_to_target(rec.interactions(data.sales_lines), target, k)
     return with_names(ranked, data.products)
 
 
