@@ -56,6 +56,8 @@ CASES.update({
     "product_lookup": (forecast.product_lookup, quality.PRODUCT_LOOKUP_SQL),
     "null_profile": (quality.null_profile, quality.NULL_PROFILE_SQL),
     "constraint_check": (quality.constraint_check, quality.CONSTRAINT_CHECK_SQL),
+    "orphan_lines_report": (quality.orphan_lines_report, quality.ORPHAN_LINES_REPORT_SQL),
+    "late_recorded_orders": (quality.late_recorded_orders, quality.LATE_RECORDED_ORDERS_SQL),
 })
 
 

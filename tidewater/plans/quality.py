@@ -121,3 +121,47 @@ def repeated_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_diagnostic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw-orders diagnostic as one row with nested status and NULL lists."""
     return order_ops.orders_diagnostic(RetailData(spark, data_dir).orders)
+
+
+# Reference SQL: lines whose order is missing from the orders export.
+ORPHAN_LINES_REPORT_SQL = """WITH lines AS (SELECT DISTINCT * FROM order_lines)
+SELECT order_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_total) AS DECIMAL(24,2)) AS line_total
+FROM lines WHERE order_id NOT IN (SELECT id FROM store_orders WHERE id IS NOT NULL)
+GROUP BY order_id"""
+
+# Reference SQL: current orders recorded a day or more after the sale.
+LATE_RECORDED_ORDERS_SQL = f"""WITH {CURRENT_ORDERS_CTE},
+late AS (SELECT channel, date_diff('day', CAST(placed_at AS DATE), CAST(created_at AS DATE)) AS d, total
+         FROM current_orders)
+SELECT channel,
+       CASE WHEN d <= 7 THEN '01-07' WHEN d <= 14 THEN '08-14' WHEN d <= 30 THEN '15-30' ELSE '31+' END
+         AS delay_days,
+       count(*) AS n_orders, CAST(sum(total) AS DECIMAL(24,2)) AS sales
+FROM late WHERE d >= 1 GROUP BY 1, 2"""
+
+
+def orphan_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids referenced by lines but absent from the orders export.
+
+    Such lines vanish from every sales figure through the inner joins; this
+    report sizes them per missing order (distinct lines, units and value).
+    """
+    data = RetailData(spark, data_dir)
+    known = data.orders.select(F.col("id").alias("order_id")).distinct()
+    orphans = data.lines.distinct().join(known, "order_id", "left_anti")
+    return orphans.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_total").cast("decimal(24,2)").alias("line_total"))
+
+
+def late_recorded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders recorded one or more days after the sale, per channel and delay.
+
+    Late rows change already published daily figures; this sizes them.
+    """
+    orders_now = RetailData(spark, data_dir).orders_now
+    d = F.datediff(F.col("created_at").cast("date"), F.col("placed_at").cast("date"))
+    bucket = (F.when(d <= 7, "01-07").when(d <= 14, "08-14").when(d <= 30, "15-30").otherwise("31+"))
+    return (orders_now.where(d >= 1).groupBy("channel", bucket.alias("delay_days"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total").cast("decimal(24,2)").alias("sales")))
