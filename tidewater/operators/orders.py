@@ -52,18 +52,22 @@ def sales_lines(orders_now: DataFrame, lines: DataFrame, variants: DataFrame,
     """Each distinct order line joined to its current order, variant and product.
 
     Inner joins throughout: a line whose order, variant or product is unknown
-    is not a sale.  Repeated identical lines are removed after the join on
-    ``order_id``; because copies share their order id the de-duplication
-    reuses the join's partitioning and adds no shuffle.  No status or channel
-    filter is applied; callers filter the result if they need to.
+    is not a sale.  No status or channel filter is applied.
+
+    Plan shape: lines meet the (broadcast) catalog first, inside the scan
+    stage, so a filter on product columns (a product name, a category)
+    shrinks the lines before anything is shuffled.  Lines are then
+    hash-partitioned once by ``order_id``; the removal of repeated identical
+    lines and the join with the current orders (already partitioned by order
+    id) both reuse that partitioning.
     """
     o = orders_now.select(F.col("id").alias("order_id"), "customer_id", "channel", "status",
                           "placed_at")
     lin = lines.select(F.col("id").alias("line_id"), "order_id", "product_variant_id",
                        "quantity", "unit_price", "line_total")
-    joined = lin.join(o, "order_id").distinct()
-    catalog = product_catalog(variants, products)
-    return joined.join(catalog, "product_variant_id").select(
+    catalogued = lin.join(product_catalog(variants, products), "product_variant_id")
+    unique = catalogued.repartition("order_id").distinct()
+    return unique.join(o, "order_id").select(
         "line_id", "order_id", "customer_id", "channel", "status", "placed_at",
         "product_variant_id", "product_id", "product_name", "category_id",
         "quantity", "unit_price", "line_total")
