@@ -22,14 +22,15 @@ ORDER_COLUMNS = (
 )
 
 
-def current_orders(orders: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
+def current_orders(orders: DataFrame, key: str = "id", version: str = "updated_at",
+                   within=()) -> DataFrame:
+    """One row per ``key`` (per ``within`` group): the row with the greatest ``version``.
 
-    Plans as one shuffle on ``key`` with a per-partition group limit before
+    Plans as one shuffle on the keys with a per-partition group limit before
     it; the output stays hash-partitioned and sorted by ``key``, so a later
     join on the order id reuses that layout without another shuffle.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
+    w = Window.partitionBy(*within, key).orderBy(F.col(version).desc())
     return (orders.withColumn("_version_rank", F.row_number().over(w))
             .where(F.col("_version_rank") == 1)
             .drop("_version_rank"))

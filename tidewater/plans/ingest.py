@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import loading, profiling
+from tidewater.operators import orders as order_ops
 from tidewater.plans.data import RetailData
 from tidewater.session import new_work_dir
 from tidewater.sources import csv_export
@@ -186,7 +187,7 @@ def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    expected: dict[str, str] | None = None) -> DataFrame:
+                    expected: dict[str, str] | None = None, unique_keys=()) -> DataFrame:
     """Stage every typed table, then publish all of them or none.
 
     Each run stages its tables under ``out_dir/staging/<run>``.  Only when no
@@ -195,7 +196,9 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     commit, so a failed or interrupted run leaves the previous tables in
     place and a rerun produces the same tables.  ``expected`` maps table
     names to Spark DDL; a listed table without a file draws a warning and
-    is loaded empty.
+    is loaded empty.  Tables named in ``unique_keys`` must also have a
+    unique, non-NULL first column (checked on the staged tables with
+    ``constraint_check``); a violation blocks publication like a bad record.
     """
     out_dir = out_dir or new_work_dir(spark, "folder-load")
     run_id = uuid.uuid4().hex
@@ -210,6 +213,13 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
             spark.createDataFrame([], ddl).write.mode("overwrite").parquet(f"{stage}/{table}")
     names = sorted(set(prep.columns) | set(expected or {}))
     ok = all(counts[t]["n_bad"] == 0 for t in counts)
+    if ok and unique_keys:
+        staged = {t: spark.read.parquet(f"{stage}/{t}") for t in unique_keys if t in prep.columns}
+        try:
+            order_ops.assert_constraints(order_ops.constraint_check(staged))
+        except order_ops.ConstraintViolation as err:
+            warnings.warn(f"not published: {err}")
+            ok = False
     if ok:
         spark.createDataFrame(
             [(run_id, dt.datetime.now(dt.timezone.utc).isoformat(), names)],

@@ -210,7 +210,7 @@ def upsert_batches(batches: DataFrame, table_dir: str, batch_col: str = "batch")
     how the rows were split or in which order batches arrived.
     """
     w_cols = [c for c in batches.columns if c != batch_col]
-    latest = order_ops.current_orders(batches.repartition(batch_col, "id"))
+    latest = order_ops.current_orders(batches, within=(batch_col,))
     (latest.select(*w_cols, batch_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(table_dir))
 
