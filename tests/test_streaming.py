@@ -111,3 +111,26 @@ def test_csv_stream_equals_batch_scan(spark):
     got = sorted(rows_of(jobs.stream_csv_ingest(spark, folder, tempfile.mkdtemp())))
     lines = spark.read.parquet(os.path.join(src, "csv_lines.parquet"))
     assert got == sorted(rows_of(csv_export.scan_raw(lines)))
+
+
+def test_running_aggregates_survive_restart_with_versions_out_of_order(spark):
+    from tidewater.streaming.state import OrderDeltas
+    src = os.path.join(data_root(), "odd")
+    orders = spark.read.parquet(os.path.join(src, "store_orders.parquet"))
+    # Newest versions first: later files carry older versions of some orders.
+    parts = orders.withColumn("_part", F.when(F.col("updated_at") > F.col("created_at"), 0).otherwise(
+        F.floor(F.monotonically_increasing_id() % 2) + 1))
+    staged = tempfile.mkdtemp(prefix="tidewater-arrivals-")
+    target = os.path.join(staged, "store_orders.parquet")
+    work = tempfile.mkdtemp(prefix="tidewater-deltas-")
+    for p in range(2):
+        parts.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(target)
+    OrderDeltas(spark, staged, work).run()
+    parts.where(F.col("_part") == 2).drop("_part").coalesce(1).write.mode("append").parquet(target)
+    running = OrderDeltas(spark, staged, work)
+    running.run()
+    current = order_ops.current_orders(orders)
+    want = {r.status: r["count"] for r in current.groupBy("status").count().collect()}
+    assert {r.status: r.n for r in running.status_counts().collect()} == want
+    from tidewater.operators import customers as cust
+    assert sorted(rows_of(running.customer_value())) == sorted(rows_of(cust.customer_order_value(current)))

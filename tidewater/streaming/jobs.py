@@ -7,11 +7,12 @@ is never counted twice.  Progress (source offsets) lives in the query's
 checkpoint; a restarted query resumes from the last committed batch.
 
 The current state is read from the log with order-insensitive, idempotent
-merges: latest ``updated_at`` per order id, distinct lines per line id.  The
-running results are aggregates over that state, so late rows (recorded days
-after their sale) and re-sent versions move an order to its newest values
-rather than being dropped or double counted.  ``compact_log`` folds a log
-into one epoch when it grows long.
+merges: latest ``updated_at`` per order id, distinct lines per line id.
+Running order aggregates are maintained incrementally with retractions
+(``tidewater.streaming.state``), so late rows (recorded days after their
+sale) and re-sent versions move an order to its newest values rather than
+being dropped or double counted.  ``compact_log`` folds a log into one epoch
+when it grows long.
 """
 
 from __future__ import annotations
@@ -19,10 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.expressions import to_day, to_month
-from tidewater.operators import customers as cust
+from tidewater.functions.expressions import to_month
 from tidewater.operators import orders as order_ops
-from tidewater.operators import timeseries as ts
 from tidewater.plans.data import CURRENT_ORDERS_CTE, SALES_LINES_CTE
 from tidewater.session import new_work_dir
 from tidewater.sources import csv_export
@@ -132,32 +131,37 @@ def stream_orders_current(spark: SparkSession, data_dir: str, work_dir: str | No
     return _orders_state(spark, data_dir, work_dir)
 
 
+def _running(spark: SparkSession, data_dir: str, work_dir: str | None):
+    from tidewater.streaming.state import OrderDeltas
+    deltas = OrderDeltas(spark, data_dir, work_dir)
+    deltas.run()
+    return deltas
+
+
 def stream_daily_channel_sales(spark: SparkSession, data_dir: str,
                                work_dir: str | None = None) -> DataFrame:
-    """Orders and sales per channel and sale date, each order in its current version."""
-    state = _orders_state(spark, data_dir, work_dir)
-    return state.groupBy("channel", to_day("placed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("total").cast("decimal(24,2)").alias("sales"))
+    """Orders and sales per channel and sale date, each order in its current version.
+
+    Maintained incrementally: every new version retracts the old one.
+    """
+    return _running(spark, data_dir, work_dir).channel_days()
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current orders per status; a newer version moves its order."""
-    state = _orders_state(spark, data_dir, work_dir)
-    return state.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    return _running(spark, data_dir, work_dir).status_counts()
 
 
 def stream_weekday_average(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            channel: str = "pos") -> DataFrame:
-    """Zero-filled weekday means of shop sales over the streamed orders."""
-    state = _orders_state(spark, data_dir, work_dir)
-    cal = ts.daily_sales_calendar(spark, state, channel)
-    return ts.weekday_average(cal).select("dow", "weekday", "n_days", "total_sales", "avg_sales")
+    """Zero-filled weekday means of shop sales from the running day totals."""
+    return _running(spark, data_dir, work_dir).weekday_average(channel)
 
 
 def stream_customer_order_value(spark: SparkSession, data_dir: str,
                                 work_dir: str | None = None) -> DataFrame:
-    """Order count, revenue and average order value per customer from the stream."""
-    return cust.customer_order_value(_orders_state(spark, data_dir, work_dir))
+    """Order count, revenue and average order value per customer, kept up to date."""
+    return _running(spark, data_dir, work_dir).customer_value()
 
 
 def stream_monthly_product_units(spark: SparkSession, data_dir: str, work_dir: str | None = None,

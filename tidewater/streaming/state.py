@@ -1,0 +1,129 @@
+"""Incremental running aggregates of the order stream with retractions.
+
+Each order id keeps its current version (latest ``updated_at``) in Spark's
+streaming state store, checkpointed with the query.  When a newer version
+arrives, the operator emits two signed delta rows: ``-1`` for the version it
+replaces and ``+1`` for the new one.  Running results (orders and sales per
+channel and day, orders per status, value per customer) are sums of these
+deltas, so a re-sent version moves its order from the old status, day or
+customer to the new one, and a late row simply adds to its own sale day.
+Exact repeats and older versions emit nothing.
+
+Deltas are appended per micro-batch into ``epoch=<n>`` folders with dynamic
+partition overwrite; a replayed micro-batch recomputes the same deltas from
+the same restored state and replaces its own folder, so nothing is counted
+twice after a restart.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidewater.functions.expressions import decimal_ratio
+from tidewater.session import new_work_dir
+from tidewater.streaming.jobs import read_log, run_into_log, stream_source
+from tidewater.operators import timeseries as ts
+
+DELTA_SCHEMA = ("id long, sign int, channel string, day string, status string, "
+                "customer_id long, cents long")
+STATE_SCHEMA = "updated_us long, channel string, day string, status string, customer_id long, cents long"
+_FIELDS = ["channel", "day", "status", "customer_id", "cents"]
+
+
+def _version_tracker(fields: list[str]):
+    """The per-order state function; built here so Spark ships it by value."""
+    def track(key, batches, state):
+        newest = None
+        for pdf in batches:
+            row = pdf.loc[pdf["updated_us"].idxmax()]
+            if newest is None or row["updated_us"] > newest["updated_us"]:
+                newest = row
+        old = state.get if state.exists else None
+        if newest is None or (old is not None and not newest["updated_us"] > old[0]):
+            return
+        out = []
+        if old is not None:
+            out.append((key[0], -1, *old[1:]))
+        values = tuple(None if pd.isna(newest[f]) else newest[f] for f in fields)
+        out.append((key[0], 1, *values))
+        state.update((int(newest["updated_us"]), *values))
+        yield pd.DataFrame(out, columns=["id", "sign", *fields])
+    return track
+
+
+def order_deltas(stream: DataFrame) -> DataFrame:
+    """Signed deltas of an orders stream, keyed by order id.
+
+    Only the columns the aggregates need travel to the state operator; money
+    is carried as whole cents so sums stay exact.
+    """
+    slim = stream.select(
+        "id",
+        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("updated_us"),
+        "channel",
+        F.date_format(F.col("placed_at").cast("date"), "yyyy-MM-dd").alias("day"),
+        "status", "customer_id",
+        (F.col("total") * 100).cast("long").alias("cents"))
+    return slim.groupBy("id").applyInPandasWithState(
+        _version_tracker(list(_FIELDS)), DELTA_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+class OrderDeltas:
+    """Running order aggregates maintained from the orders stream."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                 max_files: int = 1):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.work_dir = work_dir or new_work_dir(spark, "order-deltas")
+        self.max_files = max_files
+
+    @property
+    def log_dir(self) -> str:
+        return f"{self.work_dir}/deltas"
+
+    def run(self, available_now: bool = True):
+        stream = stream_source(self.spark, self.data_dir, "store_orders", self.max_files)
+        return run_into_log(order_deltas(stream), self.log_dir, f"{self.work_dir}/checkpoint",
+                            available_now=available_now)
+
+    def deltas(self) -> DataFrame:
+        d = read_log(self.spark, self.log_dir, DELTA_SCHEMA)
+        return d.select("id", "sign", "channel", F.col("day").cast("date").alias("day"), "status",
+                        "customer_id", (F.col("cents").cast("decimal(24,0)") / 100).cast("decimal(24,2)")
+                        .alias("total"))
+
+    def channel_days(self) -> DataFrame:
+        """Orders and sales per (channel, sale day) with at least one current order."""
+        d = self.deltas()
+        return (d.groupBy("channel", "day")
+                .agg(F.sum("sign").alias("n_orders"),
+                     F.sum(F.col("total") * F.col("sign")).cast("decimal(24,2)").alias("sales"))
+                .where(F.col("n_orders") > 0))
+
+    def status_counts(self) -> DataFrame:
+        return (self.deltas().groupBy("status").agg(F.sum("sign").cast("bigint").alias("n"))
+                .where(F.col("n") > 0))
+
+    def customer_value(self) -> DataFrame:
+        d = self.deltas()
+        agg = (d.groupBy("customer_id")
+               .agg(F.sum("sign").cast("bigint").alias("n_orders"),
+                    F.sum(F.col("total") * F.col("sign")).cast("decimal(24,2)").alias("revenue"))
+               .where(F.col("n_orders") > 0))
+        return agg.select("customer_id", "n_orders", "revenue",
+                          decimal_ratio("revenue", "n_orders").alias("avg_order_value"))
+
+    def weekday_average(self, channel: str = "pos") -> DataFrame:
+        """Zero-filled weekday means of one channel from the running day totals."""
+        days = self.channel_days().cache()
+        lo, hi = ts.day_bounds(days)
+        cal = ts.zero_filled(ts.spine(self.spark, lo, hi, "day"),
+                             days.where(F.col("channel") == F.lit(channel)).select("day", "sales"),
+                             "day", "sales", F.lit(0).cast("decimal(24,2)"))
+        return ts.weekday_average(ts.with_weekday(cal)).select(
+            "dow", "weekday", "n_days", "total_sales", "avg_sales")
