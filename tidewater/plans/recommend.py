@@ -68,6 +68,13 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.interactions(RetailData(spark, data_dir).sales_lines)
 
 
+def _shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions kept in executor memory (spilling to disk) for jobs that
+    read them several times: a size check, a bounded fetch and the main plan.
+    A lost executor's blocks are recomputed from the plan."""
+    return _pairs(spark, data_dir).cache()
+
+
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (customer, product) purchase pairs."""
     return _pairs(spark, data_dir)
@@ -80,7 +87,7 @@ def interaction_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of every two products with a shared buyer, both orders."""
-    return rec.item_similarity(_pairs(spark, data_dir))
+    return rec.item_similarity(_shared_pairs(spark, data_dir))
 
 
 def with_names(ranked: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def similar_products(spark: SparkSession, data_dir: str, name: str = DEFAULT_TAR
 
 def similar_products_all(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most similar products of every bought product."""
-    return rec.top_similar_all(_pairs(spark, data_dir), k)
+    return rec.top_similar_all(_shared_pairs(spark, data_dir), k)
 
 
 def approx_buyers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -116,13 +123,13 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0
 def approx_item_similarity_minhash(spark: SparkSession, data_dir: str, n_hashes: int = 64,
                                    bands: int = 16) -> DataFrame:
     """Near-neighbour products by MinHash LSH over buyer sets, with estimates."""
-    return rec.minhash_neighbours(_pairs(spark, data_dir), n_hashes, bands)
+    return rec.minhash_neighbours(_shared_pairs(spark, data_dir), n_hashes, bands)
 
 
 def implicit_als_recommendations(spark: SparkSession, data_dir: str, k: int = 5,
                                  rank: int = 10, max_iter: int = 10, reg: float = 0.1,
                                  alpha: float = 1.0, seed: int = 7) -> DataFrame:
     """Top ``k`` unseen products per customer from implicit-feedback ALS."""
-    return als_recommend_unseen(_pairs(spark, data_dir), k=k, rank=rank, max_iter=max_iter,
+    return als_recommend_unseen(_shared_pairs(spark, data_dir), k=k, rank=rank, max_iter=max_iter,
                                 reg=reg, alpha=alpha, seed=seed)
 
