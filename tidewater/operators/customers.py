@@ -26,15 +26,23 @@ def customer_order_value(orders_now: DataFrame) -> DataFrame:
                     decimal_ratio("revenue", "n_orders").alias("avg_order_value")))
 
 
-def category_diversity(lines_view: DataFrame) -> DataFrame:
+def customer_category_units(lines_view: DataFrame) -> DataFrame:
+    """Units per (customer, category): the one pass over sales lines that both
+    category diversity and the cohort's category ranking are read from."""
+    return (lines_view.groupBy("customer_id", "category_id")
+            .agg(F.sum("quantity").cast("bigint").alias("units")))
+
+
+def category_diversity(cc_units: DataFrame) -> DataFrame:
     """Distinct product categories bought per customer."""
-    return (lines_view.select("customer_id", "category_id").distinct()
-            .groupBy("customer_id").agg(F.count("category_id").alias("n_categories")))
+    return cc_units.groupBy("customer_id").agg(F.count("category_id").alias("n_categories"))
 
 
-def customer_metrics(orders_now: DataFrame, lines_view: DataFrame) -> DataFrame:
+def customer_metrics(orders_now: DataFrame, lines_view: DataFrame,
+                     cc_units: DataFrame | None = None) -> DataFrame:
     """Order value metrics plus category diversity; customers with no lines drop out."""
-    return customer_order_value(orders_now).join(category_diversity(lines_view), "customer_id")
+    cc_units = cc_units if cc_units is not None else customer_category_units(lines_view)
+    return customer_order_value(orders_now).join(category_diversity(cc_units), "customer_id")
 
 
 def loyal_customers(metrics: DataFrame, min_categories: int = 13, k: int = 10) -> DataFrame:
@@ -52,28 +60,29 @@ def loyal_customers(metrics: DataFrame, min_categories: int = 13, k: int = 10) -
                       "n_orders", "revenue", "avg_order_value", "n_categories")
 
 
-def cohort_category_units(cohort: DataFrame, lines_view: DataFrame,
+def cohort_category_units(cohort: DataFrame, cc_units: DataFrame,
                           categories: DataFrame) -> DataFrame:
     """Units the cohort bought per category, with the category name.
 
-    The cohort is a top-k list, so broadcasting it for the semi join is
-    bounded by ``k``.
+    Reads the (customer, category) units, so no second pass over the sales
+    lines is needed; the cohort is a top-k list and its broadcast is bounded
+    by ``k``.
     """
     ids = broadcast_bounded(cohort.select("customer_id"))
-    units = (lines_view.join(ids, "customer_id", "left_semi")
-             .groupBy("category_id").agg(F.sum("quantity").cast("bigint").alias("units")))
+    units = (cc_units.join(ids, "customer_id", "left_semi")
+             .groupBy("category_id").agg(F.sum("units").cast("bigint").alias("units")))
     names = broadcast_if_small(categories.select(F.col("id").alias("category_id"),
                                                  F.col("name").alias("category_name")))
     return units.join(names, "category_id", "left")
 
 
-def cohort_category_ranking(cohort: DataFrame, lines_view: DataFrame, categories: DataFrame,
+def cohort_category_ranking(cohort: DataFrame, cc_units: DataFrame, categories: DataFrame,
                             k: int | None = 3) -> DataFrame:
     """Categories ranked by cohort units (ties by lower id), with share of units.
 
     The ranking window runs over one row per category, not over lines.
     """
-    units = cohort_category_units(cohort, lines_view, categories).where(F.col("units") > 0)
+    units = cohort_category_units(cohort, cc_units, categories).where(F.col("units") > 0)
     everything = Window.partitionBy(F.lit(0))
     ranked = units.select(
         F.row_number().over(everything.orderBy(F.col("units").desc(), F.col("category_id").asc()))
@@ -83,9 +92,9 @@ def cohort_category_ranking(cohort: DataFrame, lines_view: DataFrame, categories
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 
-def cohort_top_category(cohort: DataFrame, lines_view: DataFrame, categories: DataFrame) -> DataFrame:
+def cohort_top_category(cohort: DataFrame, cc_units: DataFrame, categories: DataFrame) -> DataFrame:
     """The single category with the most cohort units; no row for an empty cohort."""
-    return (cohort_category_units(cohort, lines_view, categories)
+    return (cohort_category_units(cohort, cc_units, categories)
             .orderBy(F.col("units").desc(), F.col("category_id").asc())
             .limit(1)
             .select("category_id", "category_name", "units"))

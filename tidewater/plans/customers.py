@@ -79,25 +79,28 @@ def loyal_customers(spark: SparkSession, data_dir: str, min_categories: int = 13
                                 min_categories, k)
 
 
-def _cohort(data: RetailData, min_categories: int, k: int) -> DataFrame:
-    return cust.loyal_customers(cust.customer_metrics(data.orders_now, data.sales_lines),
-                                min_categories, k)
+def cohort_inputs(data: RetailData, min_categories: int = 13, k: int = 10):
+    """The loyal cohort and the (customer, category) units it was built from."""
+    cc = cust.customer_category_units(data.sales_lines)
+    cohort = cust.loyal_customers(cust.customer_metrics(data.orders_now, data.sales_lines, cc),
+                                  min_categories, k)
+    return cohort, cc
 
 
 def cohort_top_category(spark: SparkSession, data_dir: str, min_categories: int = 13,
                         k: int = 10) -> DataFrame:
     """The category the loyal cohort bought the most units of."""
     data = RetailData(spark, data_dir)
-    return cust.cohort_top_category(_cohort(data, min_categories, k), data.sales_lines,
-                                    data.categories)
+    cohort, cc = cohort_inputs(data, min_categories, k)
+    return cust.cohort_top_category(cohort, cc, data.categories)
 
 
 def cohort_category_ranking(spark: SparkSession, data_dir: str, top: int = 3,
                             min_categories: int = 13, k: int = 10) -> DataFrame:
     """The cohort's categories ranked by units, first ``top`` kept, with shares."""
     data = RetailData(spark, data_dir)
-    return cust.cohort_category_ranking(_cohort(data, min_categories, k), data.sales_lines,
-                                        data.categories, top)
+    cohort, cc = cohort_inputs(data, min_categories, k)
+    return cust.cohort_category_ranking(cohort, cc, data.categories, top)
 
 
 def sales_lines(spark: SparkSession, data_dir: str, view_name: str = "sales_lines") -> DataFrame:

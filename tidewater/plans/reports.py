@@ -17,6 +17,7 @@ from tidewater.operators import customers as cust
 from tidewater.operators import forecast as fc
 from tidewater.operators import orders as order_ops
 from tidewater.plans import calendar, forecast, recommend
+from tidewater.plans.customers import cohort_inputs
 from tidewater.plans.data import RetailData
 from tidewater.session import new_work_dir
 from tidewater.sinks import io
@@ -73,9 +74,10 @@ def report_documents(spark: SparkSession, data_dir: str, min_categories: int = 1
     data = RetailData(spark, data_dir)
     summary = order_ops.orders_summary(data.orders)
     statuses = order_ops.status_breakdown(data.orders).select("rank", "status", "n", "share")
-    cohort = cust.loyal_customers(cust.customer_metrics(data.orders_now, data.sales_lines),
-                                  min_categories, k).cache()
-    top = cust.cohort_top_category(cohort, data.sales_lines, data.categories)
+    cohort, cc = cohort_inputs(data, min_categories, k)
+    cc = cc.cache()
+    cohort = cohort.cache()
+    top = cust.cohort_top_category(cohort, cc, data.categories)
     return merge_single_rows([
         summary.select(F.struct(*summary.columns).alias("summary")),
         _gathered(statuses, ["rank"], "statuses"),
@@ -98,9 +100,10 @@ def orders_diagnostic_report(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _loyal_with_top(spark: SparkSession, data_dir: str, min_categories: int, k: int):
     data = RetailData(spark, data_dir)
-    cohort = cust.loyal_customers(cust.customer_metrics(data.orders_now, data.sales_lines),
-                                  min_categories, k).cache()
-    top = cust.cohort_top_category(cohort, data.sales_lines, data.categories)
+    cohort, cc = cohort_inputs(data, min_categories, k)
+    cc = cc.cache()
+    cohort = cohort.cache()
+    top = cust.cohort_top_category(cohort, cc, data.categories)
     return cohort, top
 
 
