@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_root, duck_for, sf_dir
 from compare import assert_same_rows
-from tidewater.plans import calendar, catalog, customers, forecast, quality, recommend
+from tidewater.plans import calendar, catalog, customers, forecast, quality, recommend, views
 
 CASES = {
     "customer_order_value": (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
@@ -58,6 +58,7 @@ CASES.update({
     "constraint_check": (quality.constraint_check, quality.CONSTRAINT_CHECK_SQL),
     "orphan_lines_report": (quality.orphan_lines_report, quality.ORPHAN_LINES_REPORT_SQL),
     "late_recorded_orders": (quality.late_recorded_orders, quality.LATE_RECORDED_ORDERS_SQL),
+    "analytics_views": (views.analytics_views, customers.LOYAL_CUSTOMERS_SQL),
 })
 
 
