@@ -25,22 +25,22 @@ calendar AS (SELECT d.day, CAST(isodow(d.day) AS INTEGER) AS dow,
                     CAST(coalesce(s.sales, 0) AS DECIMAL(24,2)) AS sales
              FROM days d LEFT JOIN shop s USING (day))"""
 
-# Reference SQL: the zero-filled daily shop calendar.
+# SQL check (DuckDB dialect): the zero-filled daily shop calendar.
 DAILY_SALES_CALENDAR_SQL = f"WITH {_CALENDAR_CTE} SELECT * FROM calendar"
 
-# Reference SQL: zero-filled weekday means.
+# SQL check (DuckDB dialect): zero-filled weekday means.
 WEEKDAY_AVERAGE_SQL = f"""WITH {_CALENDAR_CTE}
 SELECT dow, weekday, count(*) AS n_days, CAST(sum(sales) AS DECIMAL(24,2)) AS total_sales,
        CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
 FROM calendar GROUP BY dow, weekday"""
 
-# Reference SQL: naive weekday means over days with shop sales.
+# SQL check (DuckDB dialect): naive weekday means over days with shop sales.
 WEEKDAY_AVERAGE_NAIVE_SQL = f"""WITH {_CALENDAR_CTE}
 SELECT CAST(isodow(day) AS INTEGER) AS dow, {_NAMES_SQL}[isodow(day)] AS weekday,
        count(*) AS n_days, CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
 FROM shop GROUP BY 1, 2"""
 
-# Reference SQL: best and worst weekday, later weekday winning ties.
+# SQL check (DuckDB dialect): best and worst weekday, later weekday winning ties.
 WEEKDAY_EXTREMES_SQL = f"""WITH {_CALENDAR_CTE},
 avgs AS (SELECT dow, weekday, CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
          FROM calendar GROUP BY dow, weekday),
@@ -65,16 +65,16 @@ calendar AS (SELECT c.channel, d.day, CAST(isodow(d.day) AS INTEGER) AS dow,
              FROM channels c CROSS JOIN days d
              LEFT JOIN sales s ON s.channel IS NOT DISTINCT FROM c.channel AND s.day = d.day)"""
 
-# Reference SQL: zero-filled daily series per channel.
+# SQL check (DuckDB dialect): zero-filled daily series per channel.
 DAILY_SALES_CALENDAR_BY_CHANNEL_SQL = f"WITH {_BY_CHANNEL_CTE} SELECT * FROM calendar"
 
-# Reference SQL: zero-filled weekday means per channel.
+# SQL check (DuckDB dialect): zero-filled weekday means per channel.
 WEEKDAY_AVERAGE_BY_CHANNEL_SQL = f"""WITH {_BY_CHANNEL_CTE}
 SELECT channel, dow, weekday, count(*) AS n_days, CAST(sum(sales) AS DECIMAL(24,2)) AS total_sales,
        CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
 FROM calendar GROUP BY channel, dow, weekday"""
 
-# Reference SQL: the weekday report with naive means and best/worst marks.
+# SQL check (DuckDB dialect): the weekday report with naive means and best/worst marks.
 WEEKDAY_SALES_REPORT_SQL = f"""WITH {_CALENDAR_CTE},
 avgs AS (SELECT dow, weekday, count(*) AS n_days, CAST(sum(sales) AS DECIMAL(24,2)) AS total_sales,
                 CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
@@ -87,14 +87,14 @@ SELECT a.dow, a.weekday, a.n_days, a.total_sales, a.avg_sales,
        row_number() OVER (ORDER BY a.avg_sales ASC, a.dow DESC) = 1 AS is_worst
 FROM avgs a LEFT JOIN naive n USING (dow)"""
 
-# Reference SQL: the inclusive daily calendar of sale dates.
+# SQL check (DuckDB dialect): the inclusive daily calendar of sale dates.
 DAY_SPINE_SQL = f"""WITH {CURRENT_ORDERS_CTE},
 bounds AS (SELECT min(CAST(placed_at AS DATE)) AS lo, max(CAST(placed_at AS DATE)) AS hi
            FROM current_orders)
 SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
 FROM bounds WHERE lo <= hi"""
 
-# Reference SQL: the inclusive monthly calendar up to March 2026.
+# SQL check (DuckDB dialect): the inclusive monthly calendar up to March 2026.
 MONTH_SPINE_SQL = f"""WITH {CURRENT_ORDERS_CTE},
 bounds AS (SELECT CAST(date_trunc('month', min(placed_at)) AS DATE) AS lo, DATE '2026-03-01' AS hi
            FROM current_orders)

@@ -15,13 +15,13 @@ _CHAIN_CTE = """chain(category_id, cur, depth, path) AS (
     FROM chain c JOIN categories k ON k.id = c.cur JOIN categories p ON p.id = k.parent_category_id
     WHERE c.depth < (SELECT count(*) FROM categories))"""
 
-# Reference SQL: root, depth and path of every category (acyclic trees).
+# SQL check (DuckDB dialect): root, depth and path of every category (acyclic trees).
 CATEGORY_ANCESTRY_SQL = f"""WITH RECURSIVE {_CHAIN_CTE}
 SELECT category_id, cur AS root_id, CAST(depth AS INTEGER) AS depth, path FROM (
   SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY depth DESC) AS rn FROM chain)
 WHERE rn = 1"""
 
-# Reference SQL: units per category including all descendants.
+# SQL check (DuckDB dialect): units per category including all descendants.
 CATEGORY_ROLLUP_UNITS_SQL = "WITH RECURSIVE " + SALES_LINES_CTE + f""",
 {_CHAIN_CTE},
 own AS (SELECT category_id, sum(quantity) AS units FROM sales_lines GROUP BY 1)

@@ -8,13 +8,13 @@ from tidewater.operators import customers as cust
 from tidewater.operators import orders as order_ops
 from tidewater.plans.data import CURRENT_ORDERS_CTE, SALES_LINES_CTE, RetailData
 
-# Reference SQL: order value per customer over current orders.
+# SQL check (DuckDB dialect): order value per customer over current orders.
 CUSTOMER_ORDER_VALUE_SQL = f"""WITH {CURRENT_ORDERS_CTE}
 SELECT customer_id, count(*) AS n_orders, CAST(sum(total) AS DECIMAL(24,2)) AS revenue,
        CAST(sum(total) AS DOUBLE) / count(*) AS avg_order_value
 FROM current_orders GROUP BY customer_id"""
 
-# Reference SQL: order value joined to distinct categories bought.
+# SQL check (DuckDB dialect): order value joined to distinct categories bought.
 CUSTOMER_METRICS_SQL = f"""WITH {SALES_LINES_CTE},
 value AS (SELECT customer_id, count(*) AS n_orders, CAST(sum(total) AS DECIMAL(24,2)) AS revenue,
                  CAST(sum(total) AS DOUBLE) / count(*) AS avg_order_value
@@ -24,7 +24,7 @@ diversity AS (SELECT customer_id, count(DISTINCT category_id) AS n_categories
 SELECT v.customer_id, v.n_orders, v.revenue, v.avg_order_value, d.n_categories
 FROM value v JOIN diversity d USING (customer_id)"""
 
-# Reference SQL: the loyal cohort, ranked.
+# SQL check (DuckDB dialect): the loyal cohort, ranked.
 LOYAL_CUSTOMERS_SQL = f"""WITH metrics AS ({CUSTOMER_METRICS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY avg_order_value DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
        customer_id, n_orders, revenue, avg_order_value, n_categories
@@ -43,13 +43,13 @@ units AS (SELECT s.category_id, CAST(sum(s.quantity) AS BIGINT) AS units
           FROM sales_lines s WHERE s.customer_id IN (SELECT customer_id FROM cohort)
           GROUP BY s.category_id)"""
 
-# Reference SQL: the cohort's top category by units.
+# SQL check (DuckDB dialect): the cohort's top category by units.
 COHORT_TOP_CATEGORY_SQL = _COHORT_UNITS_SQL + """
 SELECT u.category_id, c.name AS category_name, u.units
 FROM units u LEFT JOIN categories c ON c.id = u.category_id
 ORDER BY u.units DESC, u.category_id LIMIT 1"""
 
-# Reference SQL: the cohort's top three categories with their share of units.
+# SQL check (DuckDB dialect): the cohort's top three categories with their share of units.
 COHORT_CATEGORY_RANKING_SQL = _COHORT_UNITS_SQL + """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY u.units DESC, u.category_id) AS INTEGER) AS rank,

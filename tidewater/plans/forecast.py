@@ -33,27 +33,27 @@ tbl AS (SELECT month, CAST(units AS DOUBLE) AS actual,
                     WHEN month <= DATE '2025-12-31' THEN 'treino' ELSE 'fora_do_periodo' END AS split
         FROM fc)"""
 
-# Reference SQL: zero-filled monthly units of the named product.
+# SQL check (DuckDB dialect): zero-filled monthly units of the named product.
 MONTHLY_DEMAND_SQL = f"WITH {_SERIES_CTE} SELECT month, units FROM series"
 
-# Reference SQL: the last twelve months of that series, oldest ranked 1.
+# SQL check (DuckDB dialect): the last twelve months of that series, oldest ranked 1.
 DEMAND_LAST_12_MONTHS_SQL = f"""WITH {_SERIES_CTE}
 SELECT month, units, CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS rank
 FROM (SELECT * FROM series ORDER BY month DESC LIMIT 12)"""
 
-# Reference SQL: one-step moving-average forecast on actuals.
+# SQL check (DuckDB dialect): one-step moving-average forecast on actuals.
 MOVING_AVERAGE_FORECAST_SQL = f"WITH {_SERIES_CTE} SELECT month, units, forecast FROM fc"
 
-# Reference SQL: the labelled forecast table.
+# SQL check (DuckDB dialect): the labelled forecast table.
 FORECAST_TABLE_SQL = f"WITH {_SERIES_CTE} SELECT month, actual, forecast, split FROM tbl"
 
-# Reference SQL: backtest figures of the test quarter.
+# SQL check (DuckDB dialect): backtest figures of the test quarter.
 FORECAST_ACCURACY_SQL = f"""WITH {_SERIES_CTE}
 SELECT count(*) AS n_test, avg(abs(actual - forecast)) AS mae,
        CAST(round_even(sum(forecast), 0) AS BIGINT) AS forecast_total, sum(actual) AS actual_total
 FROM tbl WHERE split = 'teste' AND forecast IS NOT NULL"""
 
-# Reference SQL: zero-filled monthly units of every product that sold.
+# SQL check (DuckDB dialect): zero-filled monthly units of every product that sold.
 MONTHLY_DEMAND_BY_PRODUCT_SQL = SALES_LINES_CTE + """,
 months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(placed_at)),
                                               date_trunc('month', max(placed_at)), INTERVAL 1 MONTH)) AS DATE) AS month
@@ -66,7 +66,7 @@ FROM products_sold p CROSS JOIN months m
 LEFT JOIN units u ON u.product_id = p.product_id AND u.month = m.month"""
 MONTHLY_DEMAND_BY_PRODUCT_SQL = "WITH " + MONTHLY_DEMAND_BY_PRODUCT_SQL
 
-# Reference SQL: per-product backtest of the test quarter.
+# SQL check (DuckDB dialect): per-product backtest of the test quarter.
 FORECAST_BACKTEST_BY_PRODUCT_SQL = "WITH " + SALES_LINES_CTE + """,
 months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(placed_at)),
                                               TIMESTAMP '2026-03-01', INTERVAL 1 MONTH)) AS DATE) AS month
@@ -87,7 +87,7 @@ SELECT product_id, count(forecast) AS n_test,
        sum(CASE WHEN forecast IS NOT NULL THEN actual END) AS actual_total
 FROM test GROUP BY product_id"""
 
-# Reference SQL: rolling-origin evaluation of the moving average.
+# SQL check (DuckDB dialect): rolling-origin evaluation of the moving average.
 ROLLING_ORIGIN_BACKTEST_SQL = f"""WITH {_SERIES_CTE},
 lvl AS (SELECT month AS origin,
                CASE WHEN count(*) OVER w = 3 THEN avg(units) OVER w END AS forecast
@@ -176,7 +176,7 @@ def category_monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
                                     lo=lo, hi=hi).select("category_id", "month", "units")
 
 
-# Reference SQL: zero-filled monthly units per known category.
+# SQL check (DuckDB dialect): zero-filled monthly units per known category.
 CATEGORY_MONTHLY_UNITS_SQL = "WITH " + SALES_LINES_CTE + """,
 months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(placed_at)),
                                               date_trunc('month', max(placed_at)), INTERVAL 1 MONTH)) AS DATE) AS month

@@ -9,21 +9,21 @@ from tidewater.operators import orders as order_ops
 from tidewater.plans.data import CURRENT_ORDERS_CTE, RetailData
 from tidewater.sources.tables import RETAIL_TABLES
 
-# Reference SQL: the current version of every order.
+# SQL check (DuckDB dialect): the current version of every order.
 ORDERS_CURRENT_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT * FROM current_orders"
 
-# Reference SQL: one-row summary of the raw orders table.
+# SQL check (DuckDB dialect): one-row summary of the raw orders table.
 ORDERS_SUMMARY_SQL = """SELECT count(*) AS n_rows, 13 AS n_columns, min(created_at) AS first_at,
        max(created_at) AS last_at, min(total) AS min_total, max(total) AS max_total,
        CAST(sum(total) AS DOUBLE) / count(total) AS avg_total
 FROM store_orders"""
 
-# Reference SQL: rows per status with share and rank.
+# SQL check (DuckDB dialect): rows per status with share and rank.
 STATUS_BREAKDOWN_SQL = """SELECT status, count(*) AS n, count(*) / sum(count(*)) OVER () AS share,
        CAST(row_number() OVER (ORDER BY count(*) DESC, status) AS INTEGER) AS rank
 FROM store_orders GROUP BY status"""
 
-# Reference SQL: ids on more than one row, exact repeats against versions.
+# SQL check (DuckDB dialect): ids on more than one row, exact repeats against versions.
 REPEATED_KEYS_REPORT_SQL = """
 SELECT 'store_orders' AS table_name, id, count(*) AS n_rows,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM store_orders s2 WHERE s2.id = s.id)) AS n_distinct
@@ -33,11 +33,11 @@ SELECT 'order_lines', id, count(*),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines l2 WHERE l2.id = l.id))
 FROM order_lines l GROUP BY id HAVING count(*) >= 2"""
 
-# Reference SQL: product names carried by several ids.
+# SQL check (DuckDB dialect): product names carried by several ids.
 DUPLICATE_PRODUCT_NAMES_SQL = """SELECT name, count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT id)) AS ids
 FROM products GROUP BY name HAVING count(DISTINCT id) >= 2"""
 
-# Reference SQL: all ids named exactly 'Lanterna Estanque 418'.
+# SQL check (DuckDB dialect): all ids named exactly 'Lanterna Estanque 418'.
 PRODUCT_LOOKUP_SQL = "SELECT DISTINCT id AS product_id FROM products WHERE name = 'Lanterna Estanque 418'"
 
 
@@ -72,10 +72,10 @@ TABLE_COLUMNS = {
     "csv_lines": ["line_id", "batch", "file_name", "line_no", "line"],
 }
 
-# Reference SQL: NULL counts and rates of every column of every table.
+# SQL check (DuckDB dialect): NULL counts and rates of every column of every table.
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(_null_profile_sql(t, c) for t, c in TABLE_COLUMNS.items())
 
-# Reference SQL: unique-key and NOT NULL violations per table and column.
+# SQL check (DuckDB dialect): unique-key and NOT NULL violations per table and column.
 CONSTRAINT_CHECK_SQL = ("SELECT *, n_violations = 0 AS ok FROM (\n"
                         + "\nUNION ALL\n".join(_constraint_sql(t, c) for t, c in TABLE_COLUMNS.items())
                         + ")")
@@ -123,14 +123,14 @@ def orders_diagnostic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.orders_diagnostic(RetailData(spark, data_dir).orders)
 
 
-# Reference SQL: lines whose order is missing from the orders export.
+# SQL check (DuckDB dialect): lines whose order is missing from the orders export.
 ORPHAN_LINES_REPORT_SQL = """WITH lines AS (SELECT DISTINCT * FROM order_lines)
 SELECT order_id, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(line_total) AS DECIMAL(24,2)) AS line_total
 FROM lines WHERE order_id NOT IN (SELECT id FROM store_orders WHERE id IS NOT NULL)
 GROUP BY order_id"""
 
-# Reference SQL: current orders recorded a day or more after the sale.
+# SQL check (DuckDB dialect): current orders recorded a day or more after the sale.
 LATE_RECORDED_ORDERS_SQL = f"""WITH {CURRENT_ORDERS_CTE},
 late AS (SELECT channel, date_diff('day', CAST(placed_at AS DATE), CAST(created_at AS DATE)) AS d, total
          FROM current_orders)

@@ -18,15 +18,15 @@ _PAIRS_CTE = SALES_LINES_CTE + """,
 pairs AS (SELECT DISTINCT customer_id, product_id FROM sales_lines),
 norms AS (SELECT product_id, count(*) AS n FROM pairs GROUP BY product_id)"""
 
-# Reference SQL: distinct customer-product interactions.
+# SQL check (DuckDB dialect): distinct customer-product interactions.
 INTERACTIONS_SQL = f"WITH {_PAIRS_CTE} SELECT customer_id, product_id FROM pairs"
 
-# Reference SQL: shape of the interaction matrix.
+# SQL check (DuckDB dialect): shape of the interaction matrix.
 INTERACTION_SHAPE_SQL = f"""WITH {_PAIRS_CTE}
 SELECT count(DISTINCT customer_id) AS n_customers, count(DISTINCT product_id) AS n_products,
        count(*) AS n_pairs FROM pairs"""
 
-# Reference SQL: cosine of every ordered pair with a shared buyer.
+# SQL check (DuckDB dialect): cosine of every ordered pair with a shared buyer.
 ITEM_SIMILARITY_SQL = f"""WITH {_PAIRS_CTE},
 co AS (SELECT a.product_id AS item_id, b.product_id AS other_id, count(*) AS shared
        FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
@@ -45,7 +45,7 @@ scores AS (SELECT x.product_id AS item_id, y.product_id AS other_id,
            FROM norms x JOIN norms y ON x.product_id <> y.product_id
            LEFT JOIN co ON co.item_id = x.product_id AND co.other_id = y.product_id)"""
 
-# Reference SQL: the five products most similar to the target, with names.
+# SQL check (DuckDB dialect): the five products most similar to the target, with names.
 SIMILAR_PRODUCTS_SQL = f"""WITH {_ALL_SCORES_CTE},
 target AS (SELECT min(id) AS id FROM products WHERE name = 'Remo Telescópico 77'),
 ranked AS (SELECT s.item_id, s.other_id, s.similarity,
@@ -56,7 +56,7 @@ SELECT r.item_id, pi.name AS item_name, r.other_id, po.name AS other_name, r.sim
 FROM ranked r LEFT JOIN products pi ON pi.id = r.item_id LEFT JOIN products po ON po.id = r.other_id
 WHERE r.rank <= 5"""
 
-# Reference SQL: the five most similar products of every bought product.
+# SQL check (DuckDB dialect): the five most similar products of every bought product.
 SIMILAR_PRODUCTS_ALL_SQL = f"""WITH {_ALL_SCORES_CTE}
 SELECT item_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
   SELECT item_id, other_id, similarity,

@@ -22,8 +22,6 @@ from tidewater.plans.data import RetailData
 from tidewater.session import new_work_dir
 from tidewater.sinks import io
 
-TOP_CATEGORY_COLUMNS = "category_id bigint, category_name string, units bigint"
-
 
 def merge_single_rows(parts: list[DataFrame]) -> DataFrame:
     """Combine one-row results with distinct columns into one row, without a join."""

@@ -27,15 +27,15 @@ from tidewater.session import new_work_dir
 from tidewater.sources import csv_export
 from tidewater.sources.tables import read_table, table_path
 
-# Reference SQL: current orders per status.
+# SQL check (DuckDB dialect): current orders per status.
 STREAM_STATUS_COUNTS_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT status, count(*) AS n FROM current_orders GROUP BY status"
 
-# Reference SQL: orders and sales per channel and sale date of current orders.
+# SQL check (DuckDB dialect): orders and sales per channel and sale date of current orders.
 STREAM_DAILY_CHANNEL_SALES_SQL = f"""WITH {CURRENT_ORDERS_CTE}
 SELECT channel, CAST(placed_at AS DATE) AS day, count(*) AS n_orders, CAST(sum(total) AS DECIMAL(24,2)) AS sales
 FROM current_orders GROUP BY 1, 2"""
 
-# Reference SQL: monthly units per product of current sales lines.
+# SQL check (DuckDB dialect): monthly units per product of current sales lines.
 STREAM_MONTHLY_PRODUCT_UNITS_SQL = f"""WITH {SALES_LINES_CTE}
 SELECT product_id, CAST(date_trunc('month', placed_at) AS DATE) AS month, CAST(sum(quantity) AS BIGINT) AS units
 FROM sales_lines GROUP BY 1, 2 HAVING sum(quantity) > 0"""
