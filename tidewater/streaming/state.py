@@ -36,21 +36,23 @@ _FIELDS = ["channel", "day", "status", "customer_id", "cents"]
 def _version_tracker(fields: list[str]):
     """The per-order state function; built here so Spark ships it by value."""
     def track(key, batches, state):
-        newest = None
+        newest_us, newest = None, None
         for pdf in batches:
-            row = pdf.loc[pdf["updated_us"].idxmax()]
-            if newest is None or row["updated_us"] > newest["updated_us"]:
-                newest = row
+            stamps = pdf["updated_us"].to_numpy()
+            i = int(stamps.argmax())
+            if newest_us is None or stamps[i] > newest_us:
+                newest_us = int(stamps[i])
+                newest = [pdf[f].iat[i] for f in fields]
         old = state.get if state.exists else None
-        if newest is None or (old is not None and not newest["updated_us"] > old[0]):
+        if newest is None or (old is not None and not newest_us > old[0]):
             return
-        out = []
+        values = tuple(None if pd.isna(v) else v for v in newest)
+        rows = {"id": [key[0]], "sign": [1], **{f: [v] for f, v in zip(fields, values)}}
         if old is not None:
-            out.append((key[0], -1, *old[1:]))
-        values = tuple(None if pd.isna(newest[f]) else newest[f] for f in fields)
-        out.append((key[0], 1, *values))
-        state.update((int(newest["updated_us"]), *values))
-        yield pd.DataFrame(out, columns=["id", "sign", *fields])
+            rows = {"id": [key[0], key[0]], "sign": [-1, 1],
+                    **{f: [o, v] for f, o, v in zip(fields, old[1:], values)}}
+        state.update((newest_us, *values))
+        yield pd.DataFrame(rows)
     return track
 
 
