@@ -70,9 +70,10 @@ def monthly_demand_by_key(orders_now: DataFrame, lines_view: DataFrame, key: str
     By default the keys are those with at least one sales line and the
     calendar spans the first to the last sale month of all current orders.
     """
-    first, last = date_bounds(orders_now, grain="month")
-    lo = lo or first
-    hi = hi or last
+    if lo is None or hi is None:
+        first, last = date_bounds(orders_now, grain="month")
+        lo = lo or first
+        hi = hi or last
     if keys is None:
         keys = lines_view.select(key).distinct()
     grid = keyed_spine(keys.select(key), lo, hi, "month")
@@ -141,7 +142,10 @@ def backtest_by_key(orders_now: DataFrame, lines_view: DataFrame, key: str = "pr
     keys = lines_view.select(key).distinct()
     series = monthly_demand_by_key(orders_now, lines_view, key, keys=keys, lo=lo, hi=test_hi)
     table = forecast_table(series, window, train_end, test_months, keys=(key,))
-    return accuracy(table, keys=(key,))
+    # Every key keeps a row, even when no test month lies inside the calendar.
+    return keys.join(accuracy(table, keys=(key,)), key, "left").select(
+        key, F.coalesce(F.col("n_test"), F.lit(0).cast("bigint")).alias("n_test"),
+        "mae", "forecast_total", "actual_total")
 
 
 def rolling_origin(series: DataFrame, origin_lo: dt.date = dt.date(2024, 1, 1),
