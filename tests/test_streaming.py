@@ -134,3 +134,15 @@ def test_running_aggregates_survive_restart_with_versions_out_of_order(spark):
     assert {r.status: r.n for r in running.status_counts().collect()} == want
     from tidewater.operators import customers as cust
     assert sorted(rows_of(running.customer_value())) == sorted(rows_of(cust.customer_order_value(current)))
+
+
+def test_compacted_log_keeps_the_merged_state(spark):
+    src = os.path.join(data_root(), "odd")
+    work = tempfile.mkdtemp(prefix="tidewater-compact-")
+    stream = jobs.OrdersStream(spark, src, work)
+    stream.run()
+    before = sorted(rows_of(stream.current()))
+    out = os.path.join(work, "compacted")
+    jobs.compact_log(spark, stream.log_dir, order_ops.current_orders, out)
+    after = order_ops.current_orders(spark.read.parquet(out).drop("epoch"))
+    assert sorted(rows_of(after.select(*stream.schema.fieldNames()))) == before
