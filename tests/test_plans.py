@@ -50,3 +50,24 @@ def test_scans_read_only_needed_columns(spark):
 def test_product_filter_reaches_the_scan(spark):
     plan = plan_text(forecast.monthly_demand(spark, sf_dir("sf0.001")))
     assert "EqualTo(name,Lanterna Estanque 418)" in plan
+
+
+def _shuffles(plan: str) -> int:
+    tree = plan.split("\n\n(1)")[0]
+    return sum(1 for ln in tree.splitlines() if "Exchange (" in ln and "BroadcastExchange" not in ln)
+
+
+def test_co_located_layout_removes_order_shuffles(spark, tmp_path):
+    from compare import rows_of
+    from tidewater.sinks.layout import write_bucketed_tables
+    folder = sf_dir("sf0.01")
+    cat = write_bucketed_tables(spark, folder, "tidewater_layout_test", str(tmp_path), n_buckets=8)
+    plain = customers.customer_metrics(spark, folder)
+    bucketed = customers.customer_metrics(spark, cat)
+    assert sorted(rows_of(plain)) == sorted(rows_of(bucketed))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(plan_text(customers.customer_metrics(spark, cat))) < \
+            _shuffles(plan_text(customers.customer_metrics(spark, folder)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.expressions import decimal_ratio
-from tidewater.operators.joins import broadcast_if_small
+from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 ORDER_COLUMNS = (
     "id", "order_number", "channel", "customer_id", "salesperson_id", "location_id",
@@ -45,11 +45,13 @@ def product_catalog(variants: DataFrame, products: DataFrame) -> DataFrame:
     v = variants.select(F.col("id").alias("product_variant_id"), "product_id")
     p = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                         "category_id")
-    return broadcast_if_small(v).join(broadcast_if_small(p), "product_id")
+    if variants.count() + products.count() <= DEFAULT_BROADCAST_ROWS:
+        return F.broadcast(v.join(F.broadcast(p), "product_id"))
+    return v.join(p, "product_id")
 
 
 def sales_lines(orders_now: DataFrame, lines: DataFrame, variants: DataFrame,
-                products: DataFrame) -> DataFrame:
+                products: DataFrame, lines_by_order: bool = False) -> DataFrame:
     """Each distinct order line joined to its current order, variant and product.
 
     Inner joins throughout: a line whose order, variant or product is unknown
@@ -60,14 +62,15 @@ def sales_lines(orders_now: DataFrame, lines: DataFrame, variants: DataFrame,
     shrinks the lines before anything is shuffled.  Lines are then
     hash-partitioned once by ``order_id``; the removal of repeated identical
     lines and the join with the current orders (already partitioned by order
-    id) both reuse that partitioning.
+    id) both reuse that partitioning.  With ``lines_by_order`` the lines are
+    stored bucketed by ``order_id`` already and are not shuffled at all.
     """
     o = orders_now.select(F.col("id").alias("order_id"), "customer_id", "channel", "status",
                           "placed_at")
     lin = lines.select(F.col("id").alias("line_id"), "order_id", "product_variant_id",
                        "quantity", "unit_price", "line_total")
     catalogued = lin.join(product_catalog(variants, products), "product_variant_id")
-    unique = catalogued.repartition("order_id").distinct()
+    unique = (catalogued if lines_by_order else catalogued.repartition("order_id")).distinct()
     return unique.join(o, "order_id").select(
         "line_id", "order_id", "customer_id", "channel", "status", "placed_at",
         "product_variant_id", "product_id", "product_name", "category_id",

@@ -7,12 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import orders as order_ops
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import is_catalog, read_table
 
 
 class RetailData:
     """The exported tables under ``data_dir`` and their cleaned views.
 
+    ``data_dir`` is a folder of Parquet tables, or ``catalog://<database>``
+    for tables stored with the co-located layout of
+    ``tidewater.sinks.layout`` (orders and lines bucketed by order id).
     Everything is a lazy DataFrame; nothing is read until a job runs an action.
     """
 
@@ -59,7 +62,8 @@ class RetailData:
     @cached_property
     def sales_lines(self) -> DataFrame:
         """Distinct order lines joined to current orders, variants and products."""
-        return order_ops.sales_lines(self.orders_now, self.lines, self.variants, self.products)
+        return order_ops.sales_lines(self.orders_now, self.lines, self.variants, self.products,
+                                     lines_by_order=is_catalog(self.data_dir))
 
     def tables(self, names) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}

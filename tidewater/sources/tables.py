@@ -15,12 +15,23 @@ RETAIL_TABLES = (
 )
 
 
+# A data folder written as ``catalog://<database>`` names tables of the Spark
+# catalog instead of a folder of Parquet files (see tidewater.sinks.layout).
+CATALOG_PREFIX = "catalog://"
+
+
+def is_catalog(data_dir: str) -> bool:
+    return data_dir.startswith(CATALOG_PREFIX)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily scan one table."""
+    """Lazily scan one table from a Parquet folder or a catalog database."""
+    if is_catalog(data_dir):
+        return spark.table(f"`{data_dir[len(CATALOG_PREFIX):]}`.`{name}`")
     return spark.read.parquet(table_path(data_dir, name))
 
 
