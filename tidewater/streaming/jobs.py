@@ -54,7 +54,8 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int
 
 
 def run_into_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, shrink=None,
-                 available_now: bool = True, query_name: str | None = None):
+                 available_now: bool = True, query_name: str | None = None,
+                 output_mode: str = "append"):
     """Run ``stream`` and append each micro-batch to ``log_dir/epoch=<n>``.
 
     ``shrink`` may pre-merge a micro-batch (e.g. keep each order's latest
@@ -68,7 +69,8 @@ def run_into_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, shrink=No
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(log_dir))
 
-    writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint_dir)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write_epoch)
+              .option("checkpointLocation", checkpoint_dir))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -110,9 +112,19 @@ class OrdersStream:
         return f"{self.work_dir}/orders_log"
 
     def run(self, available_now: bool = True):
+        """Keep each order's newest version in the streaming state store.
+
+        A streaming ``max_by`` aggregation per id (state checkpointed with the
+        query) emits, in update mode, the current version of every id touched
+        by a micro-batch; older versions arriving late never reach the log.
+        """
         stream = stream_source(self.spark, self.data_dir, "store_orders", self.max_files)
-        return run_into_log(stream, self.log_dir, f"{self.work_dir}/orders_checkpoint",
-                            shrink=order_ops.current_orders, available_now=available_now)
+        names = self.schema.fieldNames()
+        latest = (stream.groupBy("id")
+                  .agg(F.max_by(F.struct(*names), F.col("updated_at")).alias("_cur"))
+                  .select(*[F.col(f"_cur.{c}").alias(c) for c in names]))
+        return run_into_log(latest, self.log_dir, f"{self.work_dir}/orders_checkpoint",
+                            available_now=available_now, output_mode="update")
 
     def current(self) -> DataFrame:
         """Current version of every order seen so far."""
