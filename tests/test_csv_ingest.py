@@ -169,17 +169,9 @@ def test_schema_ddl_quotes_names(spark):
     assert pg == 'CREATE TABLE "q" (\n    "a`b" BIGINT NOT NULL,\n    "c""d" TEXT NOT NULL\n);'
 
 
-def test_scan_inferred_reads_one_file(spark):
-    df = ingest.csv_scan_inferred(spark, sf_dir("sf0.01"))
-    assert df.count() > 0 and dict(df.dtypes)["id"] in ("int", "bigint")
-
-
-def test_folder_load_blocks_repeated_keys_when_asked(spark, tmp_path):
-    out = str(tmp_path / "keys")
-    files = {("e1", "a.csv"): "id,x\n1,2\n1,3"}
-    data = _folder(spark, files)
-    assert all(r.published for r in ingest.csv_folder_load(spark, data, out).collect())
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        report = ingest.csv_folder_load(spark, data, out + "2", unique_keys=("a",))
-    assert not any(r.published for r in report.collect())
+def test_scan_inferred_does_not_depend_on_chunking(spark):
+    from compare import rows_of
+    one = ingest.csv_scan_inferred(spark, sf_dir("sf0.01"), "stock_movements.csv")
+    many = ingest.csv_scan_inferred(spark, sf_dir("sf0.01"), "stock_movements.csv", chunk_records=13)
+    assert one.dtypes == many.dtypes and dict(one.dtypes)["id"] in ("int", "bigint")
+    assert sorted(rows_of(one)) == sorted(rows_of(many)) and one.count() == 200

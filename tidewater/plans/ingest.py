@@ -272,18 +272,30 @@ def export_batch_incremental_load(spark: SparkSession, data_dir: str,
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, file_name: str = "payments.csv",
-                      batch: str | None = None, out_dir: str | None = None) -> DataFrame:
+                      batch: str | None = None, out_dir: str | None = None,
+                      chunk_records: int = 100_000) -> DataFrame:
     """Exploratory scan of one CSV file with Spark's own type inference.
 
-    The file is rebuilt as text under ``out_dir`` (one file, lines in order)
-    and read with ``inferSchema``; multi-line quoted fields are supported.
+    The file's records are rebuilt in parallel and written as chunk files of
+    ``chunk_records`` whole records, each starting with the header line, so
+    Spark's CSV reader (header, multi-line quoted fields, inferred types)
+    reads the chunks in parallel instead of one file in one task.
     """
     lines = RetailData(spark, data_dir).csv_lines.where(F.col("file_name") == file_name)
     if batch is None:
         first = lines.agg(F.min("batch").alias("b")).first()
         batch = first["b"] if first else None
+    records = csv_export.csv_records(lines.where(F.col("batch") == batch))
+    head = records.where(F.col("record_idx") == 1).select("text").first()
     out_dir = out_dir or new_work_dir(spark, "csv-scan")
-    (lines.where(F.col("batch") == batch).repartition(1).sortWithinPartitions("line_no")
-     .select("line").write.mode("overwrite").text(out_dir))
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("multiLine", True).option("escape", '"').csv(out_dir))
+    data = records.where(F.col("record_idx") > 1).select(
+        F.floor((F.col("record_idx") - 2) / F.lit(chunk_records)).cast("bigint").alias("chunk"),
+        F.col("record_idx").alias("pos"), "text")
+    # The header is one line of text, repeated at the top of every chunk.
+    heads = data.select("chunk").distinct().select(
+        "chunk", F.lit(0).cast("bigint").alias("pos"), F.lit(head["text"] if head else "").alias("text"))
+    (heads.unionByName(data).repartition("chunk").sortWithinPartitions("chunk", "pos")
+     .select("chunk", F.col("text").alias("value"))
+     .write.mode("overwrite").partitionBy("chunk").text(out_dir))
+    return (spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)
+            .option("escape", '"').option("recursiveFileLookup", True).csv(out_dir))
