@@ -112,19 +112,14 @@ class OrdersStream:
         return f"{self.work_dir}/orders_log"
 
     def run(self, available_now: bool = True):
-        """Keep each order's newest version in the streaming state store.
+        """Append each micro-batch's newest version per id to the log.
 
-        A streaming ``max_by`` aggregation per id (state checkpointed with the
-        query) emits, in update mode, the current version of every id touched
-        by a micro-batch; older versions arriving late never reach the log.
+        Merging happens on read (latest ``updated_at`` wins), so the log needs
+        no keyed state; an older version arriving late is simply outranked.
         """
         stream = stream_source(self.spark, self.data_dir, "store_orders", self.max_files)
-        names = self.schema.fieldNames()
-        latest = (stream.groupBy("id")
-                  .agg(F.max_by(F.struct(*names), F.col("updated_at")).alias("_cur"))
-                  .select(*[F.col(f"_cur.{c}").alias(c) for c in names]))
-        return run_into_log(latest, self.log_dir, f"{self.work_dir}/orders_checkpoint",
-                            available_now=available_now, output_mode="update")
+        return run_into_log(stream, self.log_dir, f"{self.work_dir}/orders_checkpoint",
+                            shrink=order_ops.current_orders, available_now=available_now)
 
     def current(self) -> DataFrame:
         """Current version of every order seen so far."""
