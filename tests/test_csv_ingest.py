@@ -175,3 +175,73 @@ def test_scan_inferred_does_not_depend_on_chunking(spark):
     many = ingest.csv_scan_inferred(spark, sf_dir("sf0.01"), "stock_movements.csv", chunk_records=13)
     assert one.dtypes == many.dtypes and dict(one.dtypes)["id"] in ("int", "bigint")
     assert sorted(rows_of(one)) == sorted(rows_of(many)) and one.count() == 200
+
+
+def _python_type(values):
+    """Column type by the same precedence, computed value by value in Python."""
+    import datetime as dt
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    def is_int(v):
+        return re.fullmatch(r"[+-]?[0-9]+", v) is not None and -2**63 <= int(v) < 2**63
+
+    def is_num(v):
+        if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is None:
+            return False
+        try:
+            Decimal(v)
+            return True
+        except InvalidOperation:
+            return False
+
+    def is_date(v):
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", v)
+        try:
+            return m is not None and dt.date(*map(int, m.groups())) is not None
+        except ValueError:
+            return False
+
+    def is_ts(v):
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})", v)
+        try:
+            return m is not None and dt.datetime(*map(int, m.groups())) is not None
+        except ValueError:
+            return False
+
+    present = [v.strip() for v in values if v is not None and v.strip() != ""]
+    missing = len(present) < len(values)
+    if not present:
+        return "TEXT", True
+    for name, test in [("BOOLEAN", lambda v: v.upper() in ("TRUE", "FALSE")), ("BIGINT", is_int),
+                       ("NUMERIC", is_num), ("DATE", is_date), ("TIMESTAMP", is_ts)]:
+        if all(test(v) for v in present):
+            return name, missing
+    return "TEXT", missing
+
+
+def test_inferred_types_match_python_inference_on_the_export(spark):
+    folder = sf_dir("sf0.01")
+    df = pd.read_parquet(os.path.join(folder, "csv_lines.parquet"))
+    columns = {}
+    for (batch, name), g in df.groupby(["batch", "file_name"]):
+        if not name.lower().endswith(".csv"):
+            continue
+        rows = list(csv.reader(io.StringIO("\n".join(g.sort_values("line_no")["line"]), newline="")))
+        table = name[: -len(".csv")]
+        for i, col in enumerate(rows[0]):
+            columns.setdefault((table, col), [])
+            columns[(table, col)] += [r[i] for r in rows[1:] if len(r) == len(rows[0])]
+    want = {k: _python_type(v) for k, v in columns.items()}
+    got = {(r.table_name, r.column_name): (r.sql_type, r.nullable)
+           for r in ingest.infer_schema(spark, folder).collect()}
+    assert got == want
+
+
+def test_table_describe_reports_spark_types(spark):
+    from tidewater.plans import quality
+    rows = {(r.table_name, r.column_name): r for r in quality.table_describe(spark, sf_dir("sf0.001")).collect()}
+    total = rows[("store_orders", "total")]
+    assert (total.data_type, total.n_columns, total.ordinal) == ("decimal(14,2)", 13, 10)
+    assert rows[("store_orders", "placed_at")].data_type == "timestamp_ntz"
+    assert rows[("categories", "is_active")].data_type == "boolean"
