@@ -70,15 +70,20 @@ def report_documents(spark: SparkSession, data_dir: str, min_categories: int = 1
                      k: int = 10) -> DataFrame:
     """The diagnostic summary, status list, loyal customers and top category as one row."""
     data = RetailData(spark, data_dir)
-    summary = order_ops.orders_summary(data.orders)
-    statuses = order_ops.status_breakdown(data.orders).select("rank", "status", "n", "share")
+    # Summary and status list come from one scan of the orders (the diagnostic fold).
+    diag = order_ops.orders_diagnostic(data.orders)
+    summary_cols = ["n_rows", "n_columns", "first_at", "last_at", "min_total", "max_total", "avg_total"]
+    head = diag.select(
+        F.struct(*summary_cols).alias("summary"),
+        F.transform("status_breakdown", lambda x, i: F.struct(
+            (i + 1).cast("int").alias("rank"), x["status"].alias("status"), x["n"].alias("n"),
+            x["share"].alias("share"))).alias("statuses"))
     cohort, cc = cohort_inputs(data, min_categories, k)
     cc = cc.cache()
     cohort = cohort.cache()
     top = cust.cohort_top_category(cohort, cc, data.categories)
     return merge_single_rows([
-        summary.select(F.struct(*summary.columns).alias("summary")),
-        _gathered(statuses, ["rank"], "statuses"),
+        head,
         _gathered(cohort, ["rank"], "customers"),
         top.select(F.struct(*top.columns).alias("top_category")),
     ]).select("summary", F.coalesce("statuses", F.array().cast(
