@@ -224,6 +224,9 @@ def product_lookup(products: DataFrame, name: str, match: str = "all") -> DataFr
 def orders_diagnostic(orders: DataFrame, status: str = "status") -> DataFrame:
     """Summary, per-status counts and per-column NULLs of the raw table, one row.
 
+    Statuses are listed by count, largest first, then by status with a NULL
+    status last, the same order as ``status_breakdown``.
+
     One scan and one small shuffle: the first aggregation groups by status
     and carries every partial figure (row count, time and total ranges,
     NULL counts per column); the second folds the per-status rows into the
@@ -241,7 +244,8 @@ def orders_diagnostic(orders: DataFrame, status: str = "status") -> DataFrame:
         F.min("_first").alias("first_at"), F.max("_last").alias("last_at"),
         F.min("_min").alias("min_total"), F.max("_max").alias("max_total"),
         decimal_ratio(F.sum("_sum"), F.sum("_cnt")).alias("avg_total"),
-        F.sort_array(F.collect_list(F.struct((-F.col("_n")).alias("k"), F.col(status).alias("status"),
+        F.sort_array(F.collect_list(F.struct((-F.col("_n")).alias("k"), F.col(status).isNull().alias("nul"),
+                                             F.col(status).alias("status"),
                                              F.col("_n").alias("n")))).alias("_statuses"),
         *[F.sum(f"_null{i}").alias(f"_null{i}") for i in range(len(cols))])
     null_columns = F.array(*[
