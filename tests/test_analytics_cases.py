@@ -1,4 +1,6 @@
-"""Golden values and edge cases of the analytic jobs on hand-made tables."""
+"""Golden values and edge cases of the analytic jobs on hand-made tables.
+
+Every order, line and product here is made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal
