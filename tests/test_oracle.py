@@ -59,6 +59,7 @@ CASES.update({
     "orphan_lines_report": (quality.orphan_lines_report, quality.ORPHAN_LINES_REPORT_SQL),
     "late_recorded_orders": (quality.late_recorded_orders, quality.LATE_RECORDED_ORDERS_SQL),
     "analytics_views": (views.analytics_views, customers.LOYAL_CUSTOMERS_SQL),
+    "basket_affinity": (recommend.basket_affinity, recommend.BASKET_AFFINITY_SQL),
 })
 
 

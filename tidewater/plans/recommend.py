@@ -133,3 +133,22 @@ def implicit_als_recommendations(spark: SparkSession, data_dir: str, k: int = 5,
     return als_recommend_unseen(_shared_pairs(spark, data_dir), k=k, rank=rank, max_iter=max_iter,
                                 reg=reg, alpha=alpha, seed=seed)
 
+
+
+# SQL check (DuckDB dialect): support and lift of pairs bought in at least two orders.
+BASKET_AFFINITY_SQL = f"""WITH {SALES_LINES_CTE},
+items AS (SELECT DISTINCT order_id, product_id FROM sales_lines),
+n AS (SELECT count(DISTINCT order_id) AS n FROM items),
+per AS (SELECT product_id, count(*) AS c FROM items GROUP BY 1),
+co AS (SELECT a.product_id AS item_id, b.product_id AS other_id, count(*) AS n_orders
+       FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+       GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT co.item_id, co.other_id, co.n_orders, co.n_orders / n.n AS support,
+       n.n * co.n_orders / (pa.c * pb.c) AS lift
+FROM co, n, per pa, per pb WHERE pa.product_id = co.item_id AND pb.product_id = co.other_id"""
+
+
+def basket_affinity(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """Product pairs bought in the same order, with support and lift (item_id < other_id)."""
+    items = RetailData(spark, data_dir).sales_lines.select("order_id", "product_id").distinct().cache()
+    return rec.basket_affinity(items, min_orders)
