@@ -23,6 +23,8 @@ JOBS = {
     "category_rollup_units": catalog.category_rollup_units,
     "approx_top_variants_by_units": approx.approx_top_variants_by_units,
     "repeated_keys_report": quality.repeated_keys_report,
+    "basket_affinity": recommend.basket_affinity,
+    "customer_rfm": customers.customer_rfm,
 }
 
 

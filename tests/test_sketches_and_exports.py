@@ -147,3 +147,26 @@ def test_report_documents_lists_are_complete(spark):
     assert [s.rank for s in row.statuses] == list(range(1, len(row.statuses) + 1))
     assert [c.rank for c in row.customers] == list(range(1, 11))
     assert row.summary.n_rows == sum(s.n for s in row.statuses)
+
+
+def test_rfm_values_exact_and_scores_monotone(spark, duck):
+    from tidewater.plans import customers
+    from tidewater.plans.data import CURRENT_ORDERS_CTE
+    got = {r.customer_id: r for r in customers.customer_rfm(spark, sf_dir("sf0.01")).collect()}
+    want = duck.sql(f"""WITH {CURRENT_ORDERS_CTE},
+        last_day AS (SELECT max(CAST(placed_at AS DATE)) AS d FROM current_orders)
+        SELECT customer_id, date_diff('day', max(CAST(placed_at AS DATE)), (SELECT d FROM last_day)),
+               count(*), sum(total) FROM current_orders GROUP BY customer_id""").fetchall()
+    assert len(got) == len(want)
+    for cid, rec_days, freq, money in want:
+        r = got[cid]
+        assert (r.recency_days, r.frequency, float(r.monetary)) == (rec_days, freq, float(money))
+    rows = list(got.values())
+    for a in rows[:200]:
+        for b in rows[:200]:
+            if a.frequency > b.frequency:
+                assert a.f_score >= b.f_score
+            if a.recency_days < b.recency_days:
+                assert a.r_score >= b.r_score
+    counts = [sum(1 for r in rows if r.m_score == s) for s in range(1, 6)]
+    assert all(abs(c - len(rows) / 5) <= 0.05 * len(rows) for c in counts)

@@ -98,3 +98,39 @@ def cohort_top_category(cohort: DataFrame, cc_units: DataFrame, categories: Data
             .orderBy(F.col("units").desc(), F.col("category_id").asc())
             .limit(1)
             .select("category_id", "category_name", "units"))
+
+
+def rfm_scores(orders_now: DataFrame, quantiles=(0.2, 0.4, 0.6, 0.8), accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary value per customer, scored 1 to 5.
+
+    Recency is counted in days back from the latest sale date of all current
+    orders.  Score cut points are approximate quantiles over customers
+    (mergeable sketches, rank error 1/``accuracy``), fetched as a handful of
+    scalars; no global sort of customers is needed.  Higher scores are
+    better: recent, frequent, high-spending customers get 5.
+    """
+    per = orders_now.groupBy("customer_id").agg(
+        F.max(F.col("placed_at").cast("date")).alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("total").cast("decimal(24,2)").alias("monetary"))
+    as_of = per.agg(F.max("_last")).first()[0]
+    per = per.select("customer_id", F.datediff(F.lit(as_of), F.col("_last")).alias("recency_days"),
+                     "frequency", "monetary")
+    q = list(quantiles)
+    cuts = per.agg(*[F.percentile_approx(c, q, accuracy).alias(c)
+                     for c in ("recency_days", "frequency", "monetary")]).first()
+    if cuts is None or cuts["frequency"] is None:
+        return per.select("customer_id", "recency_days", "frequency", "monetary",
+                          *[F.lit(None).cast("int").alias(n) for n in ("r_score", "f_score", "m_score")])
+
+    def above(col, points):
+        return 1 + sum((F.col(col) > F.lit(p)).cast("int") for p in points)
+
+    def below(col, points):
+        return 1 + sum((F.col(col) < F.lit(p)).cast("int") for p in points)
+
+    return per.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        below("recency_days", cuts["recency_days"]).cast("int").alias("r_score"),
+        above("frequency", cuts["frequency"]).cast("int").alias("f_score"),
+        above("monetary", [float(x) for x in cuts["monetary"]]).cast("int").alias("m_score"))

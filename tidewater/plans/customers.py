@@ -107,3 +107,8 @@ def sales_lines(spark: SparkSession, data_dir: str, view_name: str = "sales_line
     """The sales-line view, registered as a temporary view for SQL users."""
     data = RetailData(spark, data_dir)
     return order_ops.register_sales_lines_view(spark, data.sales_lines, view_name)
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with 1-5 quintile scores."""
+    return cust.rfm_scores(RetailData(spark, data_dir).orders_now)
