@@ -25,7 +25,7 @@ from tidewater.operators import orders as order_ops
 from tidewater.plans.data import CURRENT_ORDERS_CTE, SALES_LINES_CTE
 from tidewater.session import new_work_dir
 from tidewater.sources import csv_export
-from tidewater.sources.tables import read_table, table_path
+from tidewater.sources.tables import is_catalog, read_table, table_path
 
 # SQL check (DuckDB dialect): current orders per status.
 STREAM_STATUS_COUNTS_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT status, count(*) AS n FROM current_orders GROUP BY status"
@@ -47,6 +47,8 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int
     The path is given as a glob so a table stored as a single file or as a
     folder of files is read the same way.
     """
+    if is_catalog(data_dir):
+        raise ValueError("streams read Parquet folders; pass the export folder, not a catalog database")
     schema = read_table(spark, data_dir, name).schema
     path = table_path(data_dir, name)
     glob = path[:-1] + "[" + path[-1] + "]"
