@@ -72,3 +72,18 @@ def test_matches_sql(spark, name, sample):
     result = job(spark, folder)
     assert_same_rows(result, con.sql(sql).fetchall())
 
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_nested_diagnostic_matches_flat_sql(spark, sample):
+    folder = sf_dir(sample) if sample.startswith("sf") else os.path.join(data_root(), sample)
+    con = duck_for(folder)
+    row = quality.orders_diagnostic_table(spark, folder).collect()[0]
+    summary = con.sql(quality.ORDERS_SUMMARY_SQL).fetchall()[0]
+    assert (row.n_rows, row.n_columns, row.first_at, row.last_at) == summary[:4]
+    assert (row.min_total, row.max_total) == summary[4:6]
+    assert abs(row.avg_total - summary[6]) <= 1e-9 * abs(summary[6])
+    statuses = sorted(con.sql(quality.STATUS_BREAKDOWN_SQL).fetchall(), key=lambda r: r[3])
+    assert [(s.status, s.n) for s in row.status_breakdown] == [(s[0], s[1]) for s in statuses]
+    nulls = [r for r in con.sql(quality.NULL_PROFILE_SQL).fetchall() if r[0] == "store_orders"]
+    assert [(c.column_name, c.n_nulls) for c in row.null_columns] == [(r[1], r[3]) for r in nulls]
