@@ -87,3 +87,21 @@ def test_nested_diagnostic_matches_flat_sql(spark, sample):
     assert [(s.status, s.n) for s in row.status_breakdown] == [(s[0], s[1]) for s in statuses]
     nulls = [r for r in con.sql(quality.NULL_PROFILE_SQL).fetchall() if r[0] == "store_orders"]
     assert [(c.column_name, c.n_nulls) for c in row.null_columns] == [(r[1], r[3]) for r in nulls]
+
+
+def test_report_documents_match_flat_sql(spark, duck):
+    from tidewater.plans import reports
+    row = reports.report_documents(spark, sf_dir("sf0.01")).collect()[0]
+    assert_same_rows(spark.createDataFrame(row.customers), duck.sql(customers.LOYAL_CUSTOMERS_SQL).fetchall())
+    top = duck.sql(customers.COHORT_TOP_CATEGORY_SQL).fetchall()[0]
+    assert (row.top_category.category_id, row.top_category.category_name, row.top_category.units) == top
+    assert [(s.rank, s.status, s.n) for s in row.statuses] == \
+        [(r[3], r[0], r[1]) for r in sorted(duck.sql(quality.STATUS_BREAKDOWN_SQL).fetchall(), key=lambda r: r[3])]
+
+
+def test_loyal_customers_report_matches_flat_sql(spark, duck, tmp_path):
+    from tidewater.plans import reports
+    rows = reports.loyal_customers_report(spark, sf_dir("sf0.01"), str(tmp_path / "doc"))
+    top = duck.sql(customers.COHORT_TOP_CATEGORY_SQL).fetchall()[0]
+    want = [r + top for r in duck.sql(customers.LOYAL_CUSTOMERS_SQL).fetchall()]
+    assert_same_rows(rows, want)
