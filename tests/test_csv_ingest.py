@@ -245,3 +245,14 @@ def test_table_describe_reports_spark_types(spark):
     assert (total.data_type, total.n_columns, total.ordinal) == ("decimal(14,2)", 13, 10)
     assert rows[("store_orders", "placed_at")].data_type == "timestamp_ntz"
     assert rows[("categories", "is_active")].data_type == "boolean"
+
+
+def test_ddl_file_holds_every_table_in_file_name_order(spark, tmp_path):
+    out = str(tmp_path / "ddl")
+    ddl = ingest.csv_schema_inference(spark, sf_dir("sf0.01"), out)
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    names = [ln.split('"')[1] for ln in text.splitlines() if ln.startswith("CREATE TABLE")]
+    assert names == ["attributes", "employees", "fiscal_invoices", "payments", "returns",
+                     "stock_levels", "stock_movements", "suppliers"]
+    assert ddl.count() == len(names) and text.count(");") == len(names)

@@ -105,3 +105,12 @@ def test_loyal_customers_report_matches_flat_sql(spark, duck, tmp_path):
     top = duck.sql(customers.COHORT_TOP_CATEGORY_SQL).fetchall()[0]
     want = [r + top for r in duck.sql(customers.LOYAL_CUSTOMERS_SQL).fetchall()]
     assert_same_rows(rows, want)
+
+
+def test_demand_forecast_backtest_matches_flat_sql(spark, duck, tmp_path):
+    from tidewater.plans import reports
+    rows = reports.demand_forecast_backtest(spark, sf_dir("sf0.01"), str(tmp_path / "table"))
+    acc = duck.sql(forecast.FORECAST_ACCURACY_SQL).fetchall()[0]
+    want = [r + (acc[1], acc[2], acc[3]) for r in duck.sql(forecast.FORECAST_TABLE_SQL).fetchall()]
+    assert_same_rows(rows, want)
+    assert spark.read.parquet(str(tmp_path / "table")).count() == len(want)
