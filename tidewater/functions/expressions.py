@@ -17,6 +17,7 @@ WEEKDAY_NAMES_PT = (
 
 
 def col(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -26,26 +26,32 @@ NUMBER_PARTS_RE = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 
 
 def is_missing(v: Column) -> Column:
+    """NULL or empty after stripping."""
     return v.isNull() | (v == "")
 
 
 def is_boolean(v: Column) -> Column:
+    """``true`` or ``false`` in any letter case."""
     return F.upper(v).isin("TRUE", "FALSE")
 
 
 def is_bigint(v: Column) -> Column:
+    """Optional sign and ASCII digits, within 64 bits."""
     return v.rlike(BIGINT_RE) & v.try_cast("bigint").isNotNull()
 
 
 def is_numeric(v: Column) -> Column:
+    """A plain decimal number with an optional exponent."""
     return v.rlike(NUMERIC_RE)
 
 
 def is_date(v: Column) -> Column:
+    """A valid ``yyyy-m-d`` calendar date."""
     return v.rlike(DATE_RE) & v.try_cast("date").isNotNull()
 
 
 def is_timestamp(v: Column) -> Column:
+    """A valid date, a space or ``T``, then ``h:m:s`` without fraction or zone."""
     return v.rlike(TIMESTAMP_RE) & v.try_cast("timestamp_ntz").isNotNull()
 
 
@@ -59,6 +65,7 @@ TESTS = {
 
 
 def stripped(value) -> Column:
+    """The value without leading or trailing white space."""
     return strip_text(value)
 
 

@@ -61,6 +61,7 @@ def category_chains(categories: DataFrame, checkpoint_every: int = 4) -> DataFra
 
 
 def category_ancestry(categories: DataFrame) -> DataFrame:
+    """Root id, depth and root-to-category path of every category."""
     return category_chains(categories).drop("visited")
 
 

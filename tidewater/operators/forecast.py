@@ -26,11 +26,13 @@ SPLIT_TEST, SPLIT_TRAIN, SPLIT_OUT = "teste", "treino", "fora_do_periodo"
 
 
 def add_months(d: dt.date, n: int) -> dt.date:
+    """First day of the month ``n`` months after the month of ``d``."""
     m = d.year * 12 + d.month - 1 + n
     return dt.date(m // 12, m % 12 + 1, 1)
 
 
 def month_index(month) -> F.Column:
+    """Consecutive integer per month (year * 12 + month) for range frames."""
     m = F.col(month) if isinstance(month, str) else month
     return F.year(m) * 12 + F.month(m)
 

@@ -169,6 +169,7 @@ def constraint_violations(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """``constraint_violations`` for every table, one aggregation per table."""
     parts = [constraint_violations(df, name) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 

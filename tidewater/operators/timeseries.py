@@ -60,6 +60,7 @@ def keyed_spine(keys: DataFrame, lo, hi, grain: str = "day", name: str | None =
 
 
 def with_weekday(df: DataFrame, day: str = "day") -> DataFrame:
+    """Add the ISO weekday number ``dow`` and its Portuguese name ``weekday``."""
     return df.withColumn("dow", iso_dow(day)).withColumn("weekday", weekday_name("dow"))
 
 

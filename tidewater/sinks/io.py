@@ -24,6 +24,7 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``write_table``."""
     return spark.read.parquet(path)
 
 

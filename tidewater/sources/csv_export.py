@@ -35,6 +35,7 @@ class EmptyExportFolder(Exception):
 
 
 def is_table_file(file_name) -> F.Column:
+    """Whether a file name ends in ``.csv`` in any letter case."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return c.rlike(CSV_SUFFIX)
 

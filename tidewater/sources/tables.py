@@ -21,10 +21,12 @@ CATALOG_PREFIX = "catalog://"
 
 
 def is_catalog(data_dir: str) -> bool:
+    """Whether ``data_dir`` names a catalog database rather than a folder."""
     return data_dir.startswith(CATALOG_PREFIX)
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table's Parquet file or folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -36,4 +38,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=RETAIL_TABLES) -> dict[str, DataFrame]:
+    """Lazily scan several tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
