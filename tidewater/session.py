@@ -1,13 +1,14 @@
 """Spark session settings and the shared work folder.
 
 Jobs that write intermediate or result tables put them under the folder the
-cluster names in ``spark.checkpoint.dir``.  The library reads that setting and
-never invents a machine-local folder; tests and local runs set one before
-calling the jobs.
+cluster names in ``spark.checkpoint.dir``.  The library reads that setting; only a session
+whose executors share one machine may do without it.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,25 +40,19 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a directory set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: the library does not guess a location.
+    Falls back to a directory set with ``SparkContext.setCheckpointDir``.  A
+    session that runs on one machine gets a fresh scratch folder; on a cluster
+    an unset folder is an error, because executors could not share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = spark.sparkContext.getCheckpointDir()
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every "
+                "executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
