@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.llm.arrow_text import blocks
 from tidewater.llm.cuts import cut_keys
@@ -23,7 +24,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
-@F.arrow_udf("struct<size: long, weight: double>")
+@F.arrow_udf(T.StructType([T.StructField("size", T.LongType()), T.StructField("weight", T.DoubleType())]))
 def _traits(texts: pa.Array) -> pa.Array:
     """Words of each text, and a weight from 0.05 to 1: its share of letters outside white space."""
     sizes, weights = [np.zeros(0, np.int64)], [np.zeros(0)]

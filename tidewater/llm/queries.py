@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tidewater.llm.decontamination import find_passages, is_contaminated
 from tidewater.llm.line_dedup import dedup_lines
 from tidewater.llm.mixing import count_copies
+from tidewater.llm.near_dedup import near_duplicate_groups
+from tidewater.llm.neighbours import nearest
 from tidewater.llm.passage_dedup import dedup_passages
+from tidewater.llm.quality import ACCEPT, quality_score, train_quality
 from tidewater.llm.sharding import assign_shards, number_within_shards, record_size
+from tidewater.llm.url_filter import judge_urls
 from tidewater.sources.tables import read_table
 
 
@@ -59,3 +63,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 in turn takes of each document."""
     copies = count_copies(read_table(spark, data_dir, "documents"))
     return copies.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learnt without the quarter of documents held out for testing."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    return (docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"),
+                        quality_score(model, spark).alias("score"))
+            .withColumn("predicted", (F.col("score") >= ACCEPT).cast("int")))
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document by shingles of four words, and whether it is kept."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of each page's URL under the crawl's host rules."""
+    return judge_urls(read_table(spark, data_dir, "pages"), block=["net/", "example.com/de/"],
+                      allow=["example.net/en/", "org/fr/"])
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
