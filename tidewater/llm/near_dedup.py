@@ -7,9 +7,10 @@ for chance collisions, estimates their similarity, and pairs that may be
 similar are confirmed on their full shingle sets.
 
 Documents with equal sets are one node.  In each bucket of a band all members
-are compared with the member that shares most buckets, and only members that
-this leaves apart are compared with each other, so a large group of copies
-costs a star of links, not all pairs.
+are compared with the member that shares most buckets, their centre.  Only
+members that this leaves apart meet the others around the centre, in blocks
+that return confirmed links alone, so a large group of copies costs a star of
+links, not all pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _CHANCE = 1 / 2048
 
 # Documents without an id are told apart by their text and follow all others.
 _UNNAMED = 1 << 62
+# Members compared at once: those apart from their centre, and all around it.
+_APART_BLOCK, _BLOCK = 250, 1000
 _EMPTY = np.uint64((1 << 64) - 1)
 # Where an empty register looks for a full one: the first in its own random order.
 _PROBES = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS, dtype=np.uint16), (REGISTERS, 1)), axis=1)
@@ -152,6 +155,47 @@ def _confirmed(similarity: float):
     return run
 
 
+def _counts_in_common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Shingles that each set of ``a`` shares with each set of ``b``."""
+    _, columns, counts = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
+    shared = np.cumsum(counts > 1) - 1
+    rows = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in (*a, *b)])
+    useful = counts[columns] > 1
+    rows, columns = rows[useful], shared[columns[useful]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common, step = np.zeros((len(a), len(b)), np.float32), 4096
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, step):
+        low, high = np.searchsorted(columns, (first, first + step))
+        holds = np.zeros((len(a) + len(b), step), np.float32)
+        holds[rows[low:high], columns[low:high] - first] = 1
+        common += holds[:len(a)] @ holds[len(a):].T
+    return common.astype(np.int64)
+
+
+def _links_between(similarity: float):
+    """Links from members apart to the others of a block: one for each component met."""
+    percent = round(100 * similarity)
+
+    def run(apart: pa.Table, others: pa.Table) -> pa.Table:
+        links = [], []
+        if apart.num_rows and others.num_rows:
+            a, b = ([np.frombuffer(x.as_buffer(), np.uint64) for x in t.column("shingles").combine_chunks()]
+                    for t in (apart, others))
+            common = _counts_in_common(a, b)
+            union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - common
+            (own, mine), (nodes, theirs) = ((t.column("node").to_numpy(), t.column("component").to_numpy())
+                                            for t in (apart, others))
+            linked = (100 * common >= percent * union) & (mine[:, None] != theirs)
+            for i in np.flatnonzero(linked.any(axis=1)):
+                at = np.flatnonzero(linked[i])
+                at = at[np.unique(theirs[at], return_index=True)[1]]
+                links[0].extend([own[i]] * len(at))
+                links[1].extend(nodes[at])
+        return pa.table([pa.array(x, pa.int64()) for x in links], ["a", "b"])
+    return run
+
+
 class _Stage:
     """Tables written to the shared folder, so that lost executors cost no recomputation."""
 
@@ -185,10 +229,6 @@ def connected_components(links: DataFrame, keep) -> DataFrame:
         before = now
 
 
-def _ordered(a: str, b: str):
-    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-
-
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """The group of each document: linked documents share at least ``similarity`` of their shingles.
 
@@ -227,13 +267,16 @@ def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = keep(bands.join(sizes, "band"))
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Full shingle sets of the wanted documents."""
+        return (docs.join(wanted, "doc").select(F.col("doc").alias("node"), "text")
+                .mapInArrow(_sets(width), "node long, shingles binary"))
+
     def confirm(pairs: DataFrame) -> DataFrame:
         sketches = nodes.select("node", "registers")
         likely = keep(pairs.join(sketches.toDF("a", "registers_a"), "a").join(sketches.toDF("b", "registers_b"), "b")
                       .mapInArrow(_likely(similarity), "a long, b long").distinct())
-        wanted = broadcast_if_small(likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
-        sets = keep(docs.join(wanted, "doc").select(F.col("doc").alias("node"), "text")
-                    .mapInArrow(_sets(width), "node long, shingles binary"))
+        sets = keep(sets_of(broadcast_if_small(likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct())))
         return keep(likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                     .mapInArrow(_confirmed(similarity), "a long, b long").distinct())
 
@@ -241,23 +284,31 @@ def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     degree = members.groupBy("node").agg(F.sum("n").alias("degree"))
     centre = (members.join(degree, "node").groupBy("band")
               .agg(F.max_by("node", F.struct("degree", -F.col("node"))).alias("centre")))
-    stars = (members.join(centre, "band").where("node != centre").select(*_ordered("node", "centre")).distinct())
+    stars = keep(members.join(centre, "band").where("node != centre").select("centre", "node").distinct())
     same_id = profiles.where("n > 0").join(nodes.select("set1", "set2", "node"), ["set1", "set2"])
     repeated = (same_id.groupBy("doc").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                 .where("a != b").select("a", "b"))
-    links = confirm(stars).union(repeated)
+    links = keep(confirm(stars.toDF("a", "b")).union(repeated))
     groups = connected_components(links, keep)
-    # Members of a bucket that are still apart, against each other.
-    labelled = keep(members.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")))
-    apart = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("band")
-    labelled = keep(labelled.join(apart, "band"))
-    other = labelled.toDF("band", "other", "other_component")
-    rest = (labelled.join(other, "band").where("node < other and component != other_component")
-            .groupBy(*_ordered("node", "other")).agg(F.count("*").alias("bands")).where("bands > 1").select("a", "b")
-            .join(stars, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(confirm(rest)), keep)
+    # Members that their centre doesn't reach, against all others around it.
+    around = stars.select("centre", "node").union(stars.select("centre", F.col("centre").alias("node"))).distinct()
+    around = keep(around.join(groups, "node", "left").select(
+        "centre", "node", F.coalesce("component", "node").alias("component")))
+    home = around.where("node = centre").select("centre", F.col("component").alias("home"))
+    sizes = (around.join(home, "centre").groupBy("centre", "home")
+             .agg(F.count("*").alias("n"), F.count_if(F.col("component") != F.col("home")).alias("n_apart"))
+             .where("n_apart > 0 and n > 2"))
+    around = around.join(sizes, "centre")
+    wanted = broadcast_if_small(around.select(F.col("node").alias("doc")).distinct())
+    around = keep(around.join(sets_of(wanted), "node"))
+    apart_blocks, blocks_ = (F.floor(1 + F.col(c) / size) for c, size in (("n_apart", _APART_BLOCK), ("n", _BLOCK)))
+    own = lambda n: F.pmod(F.xxhash64("node"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    apart = (around.where("component != home").withColumn("i", own(apart_blocks)).withColumn("j", every(blocks_)))
+    others = around.withColumn("j", own(blocks_)).withColumn("i", every(apart_blocks))
+    more = keep(apart.groupBy("centre", "i", "j").cogroup(others.groupBy("centre", "i", "j"))
+                .applyInArrow(_links_between(similarity), "a long, b long"))
+    groups = connected_components(links.union(more), keep)
     component = nodes.select("set1", "set2", "node").join(groups, "node", "left").select(
         "set1", "set2", F.coalesce("component", "node").alias("component"))
     return profiles.select("doc", "n", "set1", "set2").join(component, ["set1", "set2"], "left").select(
