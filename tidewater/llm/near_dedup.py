@@ -294,11 +294,11 @@ def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     around = stars.select("centre", "node").union(stars.select("centre", F.col("centre").alias("node"))).distinct()
     around = keep(around.join(groups, "node", "left").select(
         "centre", "node", F.coalesce("component", "node").alias("component")))
-    home = around.where("node = centre").select("centre", F.col("component").alias("home"))
+    home = broadcast_if_small(around.where("node = centre").select("centre", F.col("component").alias("home")))
     sizes = (around.join(home, "centre").groupBy("centre", "home")
              .agg(F.count("*").alias("n"), F.count_if(F.col("component") != F.col("home")).alias("n_apart"))
              .where("n_apart > 0 and n > 2"))
-    around = around.join(sizes, "centre")
+    around = around.join(broadcast_if_small(keep(sizes)), "centre")
     wanted = broadcast_if_small(around.select(F.col("node").alias("doc")).distinct())
     around = keep(around.join(sets_of(wanted), "node"))
     apart_blocks, blocks_ = (F.floor(1 + F.col(c) / size) for c, size in (("n_apart", _APART_BLOCK), ("n", _BLOCK)))
