@@ -6,12 +6,13 @@ line).  A batch is an export folder; a file's text is its lines joined in
 separator and ``"`` quoting with doubled quotes; a quoted field may contain a
 newline, so one record can span several lines.
 
-Record boundaries follow from quote parity: a line starts a record when the
-number of quote characters before it in the file is even.  That count is a
-running sum over the file's lines, computed as a two-level prefix sum (per
-chunk of ``chunk_lines`` lines, then within the chunk), so no file is ever
-processed whole by one task.  Fields are split with a regular expression
-inside the JVM; no Python runs per line.
+A quote opens a quoted field only at the start of a field; elsewhere, as in
+``tubo 5" inox``, it is text.  Whether a line ends inside a quoted field thus
+depends on whether it starts inside one, and the state before each line
+follows from the lines above it.  Both that state and the record numbers are
+prefix aggregates in two levels (per chunk of ``chunk_lines`` lines, then
+within the chunk), so no file is ever processed whole by one task.  Fields are
+split with a regular expression inside the JVM; no Python runs per line.
 """
 
 from __future__ import annotations
@@ -22,10 +23,16 @@ from pyspark.sql import functions as F
 # A file is a table file when its name ends in .csv in any letter case.
 CSV_SUFFIX = r"(?i)\.csv$"
 
-# One CSV field after an optional separator: a quoted field (doubled quotes
-# inside, newlines allowed) or an unquoted run without commas.  The quoted
-# branch is written as an unrolled loop so long fields do not recurse.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# A quoted field's text: doubled quotes inside, newlines allowed.  Loops are
+# possessive, so long fields neither recurse nor backtrack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+
+# One CSV field after its separator: a quoted field (closed, or open to the end
+# of the file) or an unquoted run without commas.
+FIELD_PATTERN = rf',({_QUOTED}(?:"[^,]*+|\z)|[^,]*+)'
+
+# A line that starts outside quotes and ends inside a quoted field.
+ENDS_QUOTED = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}\z'
 
 DEFAULT_CHUNK_LINES = 100_000
 
@@ -83,15 +90,31 @@ def exclusive_running_sum(df: DataFrame, keys: list[str], order: str, value: str
             .drop("_chunk", "_offset"))
 
 
+def exclusive_running_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                           chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Last non-NULL ``value`` in the rows before each row, in the same two levels."""
+    df = df.withColumn("_chunk", F.floor((F.col(order) - F.lit(1)) / F.lit(chunk_lines)).cast("bigint"))
+    lasts = df.groupBy(*keys, "_chunk").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
+    before_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(before_chunk).alias("_carried"))
+    before_row = (Window.partitionBy(*keys, "_chunk").orderBy(order)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    return (df.join(carried, [*keys, "_chunk"])
+            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(before_row), "_carried"))
+            .drop("_chunk", "_carried"))
+
+
 def split_fields(text) -> F.Column:
     """CSV fields of one record: unquoted empty is NULL, quoted empty is ''."""
     t = F.col(text) if isinstance(text, str) else text
-    raw = F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'),
-        F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
-        .when(f == "", F.lit(None).cast("string"))
-        .otherwise(f))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(FIELD_PATTERN), 1)
+    inner = lambda f: F.regexp_replace(F.regexp_extract(f, rf'\A{_QUOTED}', 0).substr(2, 1 << 30), '""', '"')
+    # What follows a closing quote belongs to the field.
+    after = lambda f: F.regexp_extract(f, rf'(?s)\A{_QUOTED}"(.*)\z', 1)
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), F.concat(inner(f), after(f)))
+                       .when(f == "", F.lit(None).cast("string"))
+                       .otherwise(f))
 
 
 def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -102,13 +125,22 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     Single-line records (the vast majority) skip the grouping step; only
     lines of multi-line records are shuffled together.
     """
-    csv = lines.where(is_table_file("file_name")).select(
-        "batch", "file_name", "line_no", "line",
-        (F.length("line") - F.length(F.regexp_replace("line", '"', ""))).alias("_q"))
     keys = ["batch", "file_name"]
-    csv = exclusive_running_sum(csv, keys, "line_no", "_q", "_q_before", chunk_lines)
-    csv = (csv.withColumn("_start", (F.col("_q_before") % 2 == 0).cast("int"))
-           .withColumn("_open_after", (F.col("_q_before") + F.col("_q")) % 2 == 1))
+    # Inside a quoted field a line reads as if a quote stood before it.
+    from_outside = F.col("line").rlike(ENDS_QUOTED)
+    from_inside = F.concat(F.lit('"'), "line").rlike(ENDS_QUOTED)
+    csv = lines.where(is_table_file("file_name")).select(
+        *keys, "line_no", "line", from_outside.alias("_from_outside"), from_inside.alias("_from_inside"))
+    # A line may swap the two states; after the last line that fixes one, the
+    # number of swaps since then decides.
+    swaps = (F.col("_from_outside") & ~F.col("_from_inside")).cast("int")
+    csv = exclusive_running_sum(csv.withColumn("_swaps", swaps), keys, "line_no", "_swaps", "_swaps_before", chunk_lines)
+    fixed = F.when(F.col("_from_outside") == F.col("_from_inside"),
+                   (F.col("_from_outside").cast("int") + F.col("_swaps_before")) % 2)
+    csv = exclusive_running_last(csv.withColumn("_fixed", fixed), keys, "line_no", "_fixed", "_base", chunk_lines)
+    inside = (F.coalesce("_base", F.lit(0)) + F.col("_swaps_before")) % 2 == 1
+    csv = (csv.withColumn("_start", (~inside).cast("int"))
+           .withColumn("_open_after", F.when(inside, F.col("_from_inside")).otherwise(F.col("_from_outside"))))
     csv = exclusive_running_sum(csv, keys, "line_no", "_start", "_starts_before", chunk_lines)
     csv = csv.withColumn("record_idx", F.col("_starts_before") + F.col("_start"))
     whole = (F.col("_start") == 1) & ~F.col("_open_after")
@@ -142,10 +174,23 @@ def data_records(records: DataFrame) -> DataFrame:
 
 
 def table_columns(records: DataFrame) -> DataFrame:
-    """(table_name, ordinal, column_name) from the headers of the table's files."""
-    return headers(records).select(
-        "table_name", F.posexplode("header").alias("_pos", "column_name")).select(
-        "table_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "column_name").distinct()
+    """(table_name, ordinal, column_name) from the headers of the table's files.
+
+    Reading fails with a clear message when a table's files have different
+    headers or a header names a column twice.
+    """
+    head = F.col("header")
+    tables = headers(records).groupBy("table_name").agg(
+        F.min("header").alias("header"), F.max("header").alias("other"))
+    joined = F.array_join("header", ",", "")
+    checked = (F.when(~head.eqNullSafe(F.col("other")), F.raise_error(F.concat(
+                   F.lit("table "), "table_name", F.lit(": files have different headers: "), joined,
+                   F.lit(" and "), F.array_join("other", ",", "")))).when(
+                   F.size(F.array_distinct("header")) < F.size("header"), F.raise_error(F.concat(
+                       F.lit("table "), "table_name", F.lit(": repeated column name in header "), joined)))
+               .otherwise(head))
+    return tables.select("table_name", F.posexplode(checked).alias("_pos", "column_name")).select(
+        "table_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "column_name")
 
 
 def scan_raw(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
