@@ -161,6 +161,29 @@ def test_incremental_load_is_idempotent(spark, tmp_path):
     assert ids == [1, 2, 3]
 
 
+@pytest.mark.parametrize("early, late", [("7", "3.5"), ("007", "x")])
+def test_incremental_load_follows_changed_types(spark, tmp_path, early, late):
+    files = {("0001", "a.csv"): f"id,v\n1,{early}", ("2026-01-05", "a.csv"): f"id,v\n2,{late}"}
+    step, whole = str(tmp_path / "step"), str(tmp_path / "whole")
+    ingest.export_batch_incremental_load(spark, _folder(spark, {("0001", "a.csv"): files["0001", "a.csv"]}), step)
+    report = ingest.export_batch_incremental_load(spark, _folder(spark, files), step)
+    assert sorted(r.batch for r in report.collect()) == ["0001", "2026-01-05"]
+    ingest.export_batch_incremental_load(spark, _folder(spark, files), whole)
+    a, b = (ingest.read_loaded(spark, d, "a") for d in (step, whole))
+    assert a.schema == b.schema and sorted(a.collect()) == sorted(b.collect())
+    assert {r.batch for r in a.collect()} == {"0001", "2026-01-05"}
+
+
+def test_only_keys_must_be_unique_and_present(spark, tmp_path):
+    fine = {("e1", "a.csv"): "id,x\n1,\n2,3"}
+    report = ingest.csv_folder_load(spark, _folder(spark, fine), str(tmp_path / "a"), unique_keys=["a"])
+    assert all(r.published for r in report.collect())
+    repeated = {("e1", "a.csv"): "id,x\n1,\n1,3"}
+    with pytest.warns(UserWarning, match="a.id unique: 1"):
+        report = ingest.csv_folder_load(spark, _folder(spark, repeated), str(tmp_path / "b"), unique_keys=["a"])
+    assert not any(r.published for r in report.collect())
+
+
 def test_schema_ddl_quotes_names(spark):
     lines = _lines_df(spark, {("b", "q.csv"): 'a`b,"c""d"\n1,x'})
     schema = profiling.infer_schema(profiling.column_profile(csv_export.csv_records(lines)))

@@ -2,6 +2,7 @@
 batches, and results that do not depend on how input was split or ordered."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -114,7 +115,7 @@ def test_csv_stream_equals_batch_scan(spark):
 
 
 def test_running_aggregates_survive_restart_with_versions_out_of_order(spark):
-    from tidewater.streaming.state import OrderDeltas
+    from tidewater.streaming.totals import OrderTotals
     src = os.path.join(data_root(), "odd")
     orders = spark.read.parquet(os.path.join(src, "store_orders.parquet"))
     # Newest versions first: later files carry older versions of some orders.
@@ -125,9 +126,9 @@ def test_running_aggregates_survive_restart_with_versions_out_of_order(spark):
     work = tempfile.mkdtemp(prefix="tidewater-deltas-")
     for p in range(2):
         parts.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(target)
-    OrderDeltas(spark, staged, work).run()
+    OrderTotals(spark, staged, work).run()
     parts.where(F.col("_part") == 2).drop("_part").coalesce(1).write.mode("append").parquet(target)
-    running = OrderDeltas(spark, staged, work)
+    running = OrderTotals(spark, staged, work)
     running.run()
     current = order_ops.current_orders(orders)
     want = {r.status: r["count"] for r in current.groupBy("status").count().collect()}
@@ -142,7 +143,49 @@ def test_compacted_log_keeps_the_merged_state(spark):
     stream = jobs.OrdersStream(spark, src, work)
     stream.run()
     before = sorted(rows_of(stream.current()))
-    out = os.path.join(work, "compacted")
-    jobs.compact_log(spark, stream.log_dir, order_ops.current_orders, out)
-    after = order_ops.current_orders(spark.read.parquet(out).drop("epoch"))
-    assert sorted(rows_of(after.select(*stream.schema.fieldNames()))) == before
+    assert stream.compact(min_epochs=1) and not stream.compact(min_epochs=1)
+    assert sorted(rows_of(stream.current())) == before
+
+
+def test_epochs_after_a_snapshot_still_count(spark):
+    orders = spark.read.parquet(os.path.join(data_root(), "odd", "store_orders.parquet"))
+    staged = tempfile.mkdtemp(prefix="tidewater-arrivals-")
+    stream = None
+    for half in orders.withColumn("newer", F.col("updated_at") > F.col("created_at")).randomSplit([0.5, 0.5], 3):
+        half.drop("newer").coalesce(1).write.mode("append").parquet(f"{staged}/store_orders.parquet")
+        stream = stream or jobs.OrdersStream(spark, staged, tempfile.mkdtemp(prefix="tidewater-compact-"))
+        stream.run()
+        stream.compact(min_epochs=1)
+    assert sorted(rows_of(stream.current())) == sorted(
+        rows_of(order_ops.current_orders(orders).select(*orders.columns)))
+
+
+def test_running_totals_equal_batch_results(spark):
+    from tidewater.plans import calendar
+    src = sf_dir("sf0.001")
+    current = order_ops.current_orders(spark.read.parquet(f"{src}/store_orders.parquet"))
+    days = current.groupBy("channel", F.to_date("placed_at")).agg(F.count("*"), F.sum("total").cast("decimal(24,2)"))
+    assert sorted(rows_of(jobs.stream_daily_channel_sales(spark, src)), key=str) == sorted(rows_of(days), key=str)
+    assert rows_of(jobs.stream_weekday_average(spark, src)) == rows_of(calendar.weekday_average(spark, src))
+
+
+def test_a_damaged_log_is_an_error(spark):
+    work = tempfile.mkdtemp(prefix="tidewater-damaged-")
+    stream = jobs.OrdersStream(spark, sf_dir("sf0.001"), work)
+    assert stream.current().count() == 0
+    os.makedirs(f"{stream.log_dir}/epoch=0")
+    with open(f"{stream.log_dir}/epoch=0/part-0.parquet", "w") as file:
+        file.write("damaged on purpose for this test")
+    with pytest.raises(Exception):
+        stream.current().collect()
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_upserts_may_arrive_in_any_split_order_and_repeat(spark, seed):
+    orders = spark.read.parquet(os.path.join(data_root(), "odd", "store_orders.parquet"))
+    table = tempfile.mkdtemp(prefix="tidewater-upsert-") + "/orders"
+    parts = jobs.export_batches(orders).randomSplit([0.2, 0.5, 0.3], seed)
+    for i in random.Random(seed).choices(range(3), k=2) + random.Random(seed).sample(range(3), 3):
+        jobs.upsert_batches(parts[i], table)
+    assert sorted(rows_of(jobs.read_upserted(spark, table).select(*orders.columns))) == sorted(
+        rows_of(order_ops.current_orders(orders).select(*orders.columns)))

@@ -11,17 +11,22 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import warnings
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import loading, profiling
 from tidewater.operators import orders as order_ops
 from tidewater.plans.data import RetailData
 from tidewater.session import new_work_dir
 from tidewater.sources import csv_export
+from tidewater.sources.tables import read_if_present
 
 DEFAULT_TABLE = "payments"
+LEDGER_SCHEMA = "batch string, table_name string, n_loaded bigint, n_rejected bigint"
 
 
 class LoadFailed(Exception):
@@ -134,21 +139,12 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          .cast("bigint").alias("n_rows"))
 
 
-def _write_typed_tables(prep: Prepared, validated: DataFrame, target: str,
-                        by_batch: bool = False) -> None:
-    """Write the good records of every table under ``target/<table>``.
-
-    With ``by_batch`` each export folder is its own partition, overwritten
-    dynamically, so re-writing a folder replaces exactly its own rows.
-    """
+def _write_typed_tables(prep: Prepared, validated: DataFrame, target: str) -> None:
+    """Write the good records of every table under ``target/<table>``."""
     good = validated.where(F.col("reason").isNull())
-    keep = ("batch",) if by_batch else ()
     for table, columns in sorted(prep.columns.items()):
-        typed = loading.typed_rows(good.where(F.col("table_name") == table), columns, keep)
-        writer = typed.write.mode("overwrite")
-        if by_batch:
-            writer = writer.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{target}/{table}")
+        typed = loading.typed_rows(good.where(F.col("table_name") == table), columns)
+        typed.write.mode("overwrite").parquet(f"{target}/{table}")
 
 
 def csv_quarantine_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -170,11 +166,12 @@ def csv_quarantine_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _latest_commit(spark: SparkSession, out_dir: str):
     try:
-        commits = spark.read.json(f"{out_dir}/commits")
-    except Exception:
-        return None
-    if "run_id" not in commits.columns:
-        return None
+        commits = spark.read.schema("run_id string, committed_at string, tables array<string>").option(
+            "mode", "FAILFAST").json(f"{out_dir}/commits")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
 
 
@@ -196,9 +193,8 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     commit, so a failed or interrupted run leaves the previous tables in
     place and a rerun produces the same tables.  ``expected`` maps table
     names to Spark DDL; a listed table without a file draws a warning and
-    is loaded empty.  Tables named in ``unique_keys`` must also have a
-    unique, non-NULL first column (checked on the staged tables with
-    ``constraint_check``); a violation blocks publication like a bad record.
+    is loaded empty.  Tables named in ``unique_keys`` must also have a unique,
+    non-NULL first column; a violation blocks publication like a bad record.
     """
     out_dir = out_dir or new_work_dir(spark, "folder-load")
     run_id = uuid.uuid4().hex
@@ -213,10 +209,13 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
             spark.createDataFrame([], ddl).write.mode("overwrite").parquet(f"{stage}/{table}")
     names = sorted(set(prep.columns) | set(expected or {}))
     ok = all(counts[t]["n_bad"] == 0 for t in counts)
-    if ok and unique_keys:
-        staged = {t: spark.read.parquet(f"{stage}/{t}") for t in unique_keys if t in prep.columns}
+    staged = {t: spark.read.parquet(f"{stage}/{t}") for t in unique_keys if t in prep.columns} if ok else {}
+    if staged:
         try:
-            order_ops.assert_constraints(order_ops.constraint_check(staged))
+            # Other columns may be NULL unless their schema says otherwise, which validation covers.
+            keys = reduce(Column.__or__, [(F.col("table_name") == t) & (F.col("column_name") == df.columns[0])
+                                          for t, df in staged.items()], F.lit(False))
+            order_ops.assert_constraints(order_ops.constraint_check(staged).where(keys))
         except order_ops.ConstraintViolation as err:
             warnings.warn(f"not published: {err}")
             ok = False
@@ -234,25 +233,33 @@ def export_batch_incremental_load(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
     """Load each export folder not loaded before; report per folder and table.
 
-    Typed rows are appended per table as one partition per folder
+    Typed rows are written per table as one partition per folder
     (``out_dir/tables/<table>/batch=<folder>``, dynamically overwritten, so a
     folder written twice after a stop is not duplicated); records with the
     wrong field count go to ``out_dir/rejected``; a ledger entry per folder is
-    written last.  A rerun skips folders already in the ledger.
+    written last.  A rerun skips folders already in the ledger.  When a new
+    folder changes a table's types, its earlier folders are written again, so
+    the tables always equal one load of all folders.
     """
     out_dir = out_dir or new_work_dir(spark, "incremental-load")
     ledger = f"{out_dir}/ledger"
-    try:
-        done = {r["batch"] for r in spark.read.parquet(ledger).select("batch").distinct().collect()}
-    except Exception:
-        done = set()
-    prep = Prepared(spark, data_dir)
-    validated = prep.validated()
-    pending = validated.where(~F.col("batch").isin(list(done))) if done else validated
+    loaded = read_if_present(spark, ledger, LEDGER_SCHEMA)
     catalog = csv_export.csv_catalog(RetailData(spark, data_dir).csv_lines)
-    new_files = catalog.where(~F.col("batch").isin(list(done))) if done else catalog
+    if loaded is None:
+        loaded = spark.createDataFrame([], LEDGER_SCHEMA)
+    done = loaded.select("batch").distinct()
+    new_files = catalog.join(done, "batch", "left_anti")
     if not new_files.isEmpty():
-        _write_typed_tables(prep, pending.where(F.col("well_formed")), f"{out_dir}/tables", by_batch=True)
+        prep = Prepared(spark, data_dir)
+        validated = prep.validated()
+        pending = validated.join(done, "batch", "left_anti")
+        for table, columns in sorted(prep.columns.items()):
+            path = f"{out_dir}/tables/{table}"
+            rows = validated if _types_changed(spark, path, columns) else pending
+            typed = loading.typed_rows(rows.where(F.col("well_formed") & (F.col("table_name") == table)),
+                                       columns, ("batch",))
+            (typed.write.mode("overwrite").partitionBy("batch").option("partitionOverwriteMode", "dynamic")
+             .parquet(path))
         (pending.where(~F.col("well_formed"))
          .select("batch", "file_name", "line_no", F.lit("field_count").alias("reason"),
                  F.col("text").alias("raw"))
@@ -266,9 +273,36 @@ def export_batch_incremental_load(spark: SparkSession, data_dir: str,
                    .select("batch", "table_name",
                            F.coalesce("n_loaded", F.lit(0)).cast("bigint").alias("n_loaded"),
                            F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected")))
-        (entries.write.mode("overwrite").partitionBy("batch")
-         .option("partitionOverwriteMode", "dynamic").parquet(ledger))
-    return spark.read.parquet(ledger).select("batch", "table_name", "n_loaded", "n_rejected")
+        # New folders only: their partitions are added beside those that the plan reads.
+        entries.write.mode("append").partitionBy("batch").parquet(ledger)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select(
+        "batch", "table_name", "n_loaded", "n_rejected")
+
+
+def _stored_schema(spark: SparkSession, path: str):
+    """Schemas of a table's files, or None before its first rows; folder names stay text."""
+    try:
+        found = spark.read.option("mergeSchema", "false").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return T.StructType([f if f.name != "batch" else T.StructField("batch", T.StringType()) for f in found])
+
+
+def _types_changed(spark: SparkSession, path: str, columns) -> bool:
+    stored = _stored_schema(spark, path)
+    return stored is not None and {f.name: f.dataType.simpleString() for f in stored if f.name != "batch"} != {
+        name: kind for name, kind, _ in columns}
+
+
+def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A table as loaded so far by ``export_batch_incremental_load``."""
+    path = f"{out_dir}/tables/{table}"
+    stored = _stored_schema(spark, path)
+    if stored is None:
+        raise FileNotFoundError(f"no rows of {table} under {out_dir}")
+    return spark.read.schema(stored).parquet(path)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, file_name: str = "payments.csv",

@@ -9,9 +9,9 @@ newline, so one record can span several lines.
 A quote opens a quoted field only at the start of a field; elsewhere, as in
 ``tubo 5" inox``, it is text.  Whether a line ends inside a quoted field thus
 depends on whether it starts inside one, and the state before each line
-follows from the lines above it.  Both that state and the record numbers are
-prefix aggregates in two levels (per chunk of ``chunk_lines`` lines, then
-within the chunk), so no file is ever processed whole by one task.  Fields are
+follows from the lines above it.  That state and the record numbers are worked
+out within chunks of ``chunk_lines`` lines, then from chunk to chunk, so no
+file is ever processed whole by one task.  Fields are
 split with a regular expression inside the JVM; no Python runs per line.
 """
 
@@ -69,40 +69,46 @@ def csv_catalog(lines: DataFrame) -> DataFrame:
     return tables
 
 
-def exclusive_running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                          chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Sum of ``value`` over the rows before each row, per ``keys``, by ``order``.
+def _states(rows: DataFrame, before: Window, from_outside: str, from_inside: str) -> DataFrame:
+    """Whether each row starts inside quotes, for a sequence that starts outside and for one that doesn't.
 
-    Two levels: chunk totals are prefix-summed per key (one row per chunk),
-    then rows are prefix-summed within their chunk.  Each window partition
-    holds at most ``chunk_lines`` rows.
+    A row maps the state before it to the state after it.  It fixes the
+    state, keeps it or swaps it; after the last row that fixes one, the number
+    of swaps since then decides.
     """
-    chunk = F.floor((F.col(order) - F.lit(1)) / F.lit(chunk_lines)).cast("bigint")
-    df = df.withColumn("_chunk", chunk)
-    totals = df.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_total"))
-    before_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk",
-                            F.coalesce(F.sum("_chunk_total").over(before_chunk), F.lit(0)).alias("_offset"))
-    before_row = (Window.partitionBy(*keys, "_chunk").orderBy(order)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-    return (df.join(offsets, [*keys, "_chunk"])
-            .withColumn(out, F.col("_offset") + F.coalesce(F.sum(value).over(before_row), F.lit(0)))
-            .drop("_chunk", "_offset"))
-
-
-def exclusive_running_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                           chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Last non-NULL ``value`` in the rows before each row, in the same two levels."""
-    df = df.withColumn("_chunk", F.floor((F.col(order) - F.lit(1)) / F.lit(chunk_lines)).cast("bigint"))
-    lasts = df.groupBy(*keys, "_chunk").agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
-    before_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = lasts.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(before_chunk).alias("_carried"))
-    before_row = (Window.partitionBy(*keys, "_chunk").orderBy(order)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-    return (df.join(carried, [*keys, "_chunk"])
-            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(before_row), "_carried"))
-            .drop("_chunk", "_carried"))
+    out, inn = F.col(from_outside).cast("int"), F.col(from_inside).cast("int")
+    rows = rows.withColumn("_swaps", F.coalesce(F.sum(F.when(out > inn, 1).otherwise(0)).over(before), F.lit(0)))
+    rows = rows.withColumn("_fixed", F.when(out == inn, (out + F.col("_swaps")) % 2))
+    rows = rows.withColumn("_fixed", F.last("_fixed", ignorenulls=True).over(before))
+    state = lambda first: (F.coalesce("_fixed", F.lit(first)) + F.col("_swaps")) % 2
+    return rows.withColumn("_in0", state(0)).withColumn("_in1", state(1)).drop("_swaps", "_fixed")
+
+
+def record_starts(csv: DataFrame, keys: list[str], chunk_lines: int) -> DataFrame:
+    """Add ``_inside`` (the line starts inside quotes) and ``record_idx`` to lines with quote states.
+
+    Each chunk of lines is worked out for both states it may start in; a table
+    of one row per chunk then tells which one holds and how many records come
+    before.  Window partitions hold at most ``chunk_lines`` rows.
+    """
+    chunk = [*keys, "_chunk"]
+    order = Window.partitionBy(*chunk).orderBy("line_no")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    csv = csv.withColumn("_chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint"))
+    csv = _states(csv, order.rowsBetween(Window.unboundedPreceding, -1), "_from_outside", "_from_inside")
+    csv = (csv.withColumn("_n0", F.sum(1 - F.col("_in0")).over(upto))
+           .withColumn("_n1", F.sum(1 - F.col("_in1")).over(upto)))
+    after = lambda c: F.when(F.col(c) == 1, F.col("_from_inside")).otherwise(F.col("_from_outside"))
+    chunks = csv.groupBy(*chunk).agg(
+        F.max_by(after("_in0"), "line_no").alias("_end0"), F.max_by(after("_in1"), "line_no").alias("_end1"),
+        F.max("_n0").alias("_all0"), F.max("_n1").alias("_all1"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = _states(chunks, before, "_end0", "_end1").withColumnRenamed("_in0", "_first")
+    records = F.when(F.col("_first") == 1, F.col("_all1")).otherwise(F.col("_all0"))
+    chunks = chunks.select(*chunk, "_first", F.coalesce(F.sum(records).over(before), F.lit(0)).alias("_offset"))
+    pick = lambda name: F.when(F.col("_first") == 1, F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
+    return (csv.join(chunks, chunk).withColumn("_inside", pick("_in") == 1)
+            .withColumn("record_idx", F.col("_offset") + pick("_n")))
 
 
 def split_fields(text) -> F.Column:
@@ -131,19 +137,9 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     from_inside = F.concat(F.lit('"'), "line").rlike(ENDS_QUOTED)
     csv = lines.where(is_table_file("file_name")).select(
         *keys, "line_no", "line", from_outside.alias("_from_outside"), from_inside.alias("_from_inside"))
-    # A line may swap the two states; after the last line that fixes one, the
-    # number of swaps since then decides.
-    swaps = (F.col("_from_outside") & ~F.col("_from_inside")).cast("int")
-    csv = exclusive_running_sum(csv.withColumn("_swaps", swaps), keys, "line_no", "_swaps", "_swaps_before", chunk_lines)
-    fixed = F.when(F.col("_from_outside") == F.col("_from_inside"),
-                   (F.col("_from_outside").cast("int") + F.col("_swaps_before")) % 2)
-    csv = exclusive_running_last(csv.withColumn("_fixed", fixed), keys, "line_no", "_fixed", "_base", chunk_lines)
-    inside = (F.coalesce("_base", F.lit(0)) + F.col("_swaps_before")) % 2 == 1
-    csv = (csv.withColumn("_start", (~inside).cast("int"))
-           .withColumn("_open_after", F.when(inside, F.col("_from_inside")).otherwise(F.col("_from_outside"))))
-    csv = exclusive_running_sum(csv, keys, "line_no", "_start", "_starts_before", chunk_lines)
-    csv = csv.withColumn("record_idx", F.col("_starts_before") + F.col("_start"))
-    whole = (F.col("_start") == 1) & ~F.col("_open_after")
+    csv = record_starts(csv, keys, chunk_lines)
+    open_after = F.when(F.col("_inside"), F.col("_from_inside")).otherwise(F.col("_from_outside"))
+    whole = ~F.col("_inside") & ~open_after
     single = csv.where(whole).select(*keys, "record_idx", "line_no", F.col("line").alias("text"))
     multi = (csv.where(~whole).groupBy(*keys, "record_idx")
              .agg(F.min("line_no").alias("line_no"),

@@ -6,6 +6,7 @@ are lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The ERP tables the analytics read.
@@ -40,3 +41,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, names=RETAIL_TABLES) -> dict[str, DataFrame]:
     """Lazily scan several tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Scan a Parquet folder, or None when the path doesn't exist.
+
+    Nothing else counts as absent: damaged or unreadable files fail the read.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

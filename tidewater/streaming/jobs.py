@@ -8,24 +8,28 @@ checkpoint; a restarted query resumes from the last committed batch.
 
 The current state is read from the log with order-insensitive, idempotent
 merges: latest ``updated_at`` per order id, distinct lines per line id.
-Running order aggregates are maintained incrementally with retractions
-(``tidewater.streaming.state``), so late rows (recorded days after their
-sale) and re-sent versions move an order to its newest values rather than
-being dropped or double counted.  ``compact_log`` folds a log into one epoch
-when it grows long.
+Running order aggregates (``tidewater.streaming.totals``) are sums over that
+state, so late rows (recorded days after their sale) and re-sent versions move
+an order to its newest values rather than being dropped or double counted.
+``compact_log`` folds a grown log into a snapshot, and readers take the latest
+snapshot with the epochs after it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.expressions import to_month
 from tidewater.operators import orders as order_ops
 from tidewater.plans.data import CURRENT_ORDERS_CTE, SALES_LINES_CTE
 from tidewater.session import new_work_dir
 from tidewater.sources import csv_export
-from tidewater.sources.tables import is_catalog, read_table, table_path
+from tidewater.sources.tables import is_catalog, read_if_present, read_table, table_path
+
+# Epochs after which a log is folded into a snapshot.
+COMPACT_EPOCHS = 20
 
 # SQL check (DuckDB dialect): current orders per status.
 STREAM_STATUS_COUNTS_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT status, count(*) AS n FROM current_orders GROUP BY status"
@@ -82,20 +86,39 @@ def run_into_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, shrink=No
     return writer.start()
 
 
-def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
-    """All logged rows (without the epoch column); empty before the first batch."""
-    try:
-        return spark.read.parquet(log_dir).drop("epoch")
-    except Exception:
+def _log_parts(spark: SparkSession, log_dir: str, schema) -> tuple[DataFrame | None, DataFrame | None]:
+    """The epochs after the latest snapshot, and that snapshot."""
+    epochs = read_if_present(spark, log_dir, T.StructType([*schema, T.StructField("epoch", T.LongType())]))
+    snapshots = read_if_present(spark, f"{log_dir}_snapshots",
+                                T.StructType([*schema, T.StructField("upto", T.LongType())]))
+    if snapshots is not None and epochs is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            return epochs.where(F.col("epoch") > upto), snapshots.where(F.col("upto") == upto).drop("upto")
+    return epochs, None
+
+
+def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
+    """The latest snapshot and all rows logged since; empty before the first batch."""
+    epochs, snapshot = _log_parts(spark, log_dir, schema)
+    if epochs is None:
         return spark.createDataFrame([], schema)
+    rows = epochs.drop("epoch")
+    return rows if snapshot is None else snapshot.unionByName(rows)
 
 
-def compact_log(spark: SparkSession, log_dir: str, merge, out_dir: str) -> str:
-    """Write the merged state of a log as a single epoch under ``out_dir``."""
-    merged = merge(spark.read.parquet(log_dir).drop("epoch"))
-    merged.withColumn("epoch", F.lit(0).cast("bigint")).write.mode("overwrite").partitionBy(
-        "epoch").parquet(out_dir)
-    return out_dir
+def compact_log(spark: SparkSession, log_dir: str, schema: T.StructType, merge, min_epochs: int = 1) -> bool:
+    """Write the merged state as a snapshot once ``min_epochs`` epochs were logged since the last."""
+    epochs, _ = _log_parts(spark, log_dir, schema)
+    if epochs is None:
+        return False
+    n, last = epochs.agg(F.count_distinct("epoch"), F.max("epoch")).first()
+    if n < min_epochs:
+        return False
+    (merge(read_log(spark, log_dir, schema)).select(*schema.fieldNames(), F.lit(last).cast("bigint").alias("upto"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto")
+     .parquet(f"{log_dir}_snapshots"))
+    return True
 
 
 class OrdersStream:
@@ -120,8 +143,15 @@ class OrdersStream:
         no keyed state; an older version arriving late is simply outranked.
         """
         stream = stream_source(self.spark, self.data_dir, "store_orders", self.max_files)
-        return run_into_log(stream, self.log_dir, f"{self.work_dir}/orders_checkpoint",
-                            shrink=order_ops.current_orders, available_now=available_now)
+        query = run_into_log(stream, self.log_dir, f"{self.work_dir}/orders_checkpoint",
+                             shrink=order_ops.current_orders, available_now=available_now)
+        if available_now:
+            self.compact()
+        return query
+
+    def compact(self, min_epochs: int = COMPACT_EPOCHS) -> bool:
+        """Fold the log into a snapshot of current orders once it has grown long."""
+        return compact_log(self.spark, self.log_dir, self.schema, order_ops.current_orders, min_epochs)
 
     def current(self) -> DataFrame:
         """Current version of every order seen so far."""
@@ -141,17 +171,17 @@ def stream_orders_current(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def _running(spark: SparkSession, data_dir: str, work_dir: str | None):
-    from tidewater.streaming.state import OrderDeltas
-    deltas = OrderDeltas(spark, data_dir, work_dir)
-    deltas.run()
-    return deltas
+    from tidewater.streaming.totals import OrderTotals
+    totals = OrderTotals(spark, data_dir, work_dir)
+    totals.run()
+    return totals
 
 
 def stream_daily_channel_sales(spark: SparkSession, data_dir: str,
                                work_dir: str | None = None) -> DataFrame:
     """Orders and sales per channel and sale date, each order in its current version.
 
-    Maintained incrementally: every new version retracts the old one.
+    A newer version moves its order, whatever order they arrive in.
     """
     return _running(spark, data_dir, work_dir).channel_days()
 
@@ -187,6 +217,7 @@ def stream_monthly_product_units(spark: SparkSession, data_dir: str, work_dir: s
     lines_stream = stream_source(spark, data_dir, "order_lines", max_files)
     run_into_log(lines_stream, f"{work_dir}/lines_log", f"{work_dir}/lines_checkpoint",
                  shrink=lambda b: b.distinct())
+    compact_log(spark, f"{work_dir}/lines_log", line_schema, lambda rows: rows.distinct(), COMPACT_EPOCHS)
     lines = read_log(spark, f"{work_dir}/lines_log", line_schema)
     view = order_ops.sales_lines(orders.current(), lines, read_table(spark, data_dir, "product_variants"),
                                  read_table(spark, data_dir, "products"))
@@ -208,6 +239,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     stream = stream_source(spark, data_dir, "csv_lines", max_files)
     run_into_log(stream, f"{work_dir}/lines_log", f"{work_dir}/lines_checkpoint",
                  shrink=lambda b: b.dropDuplicates(["line_id"]))
+    compact_log(spark, f"{work_dir}/lines_log", schema, lambda rows: rows.dropDuplicates(["line_id"]), COMPACT_EPOCHS)
     lines = read_log(spark, f"{work_dir}/lines_log", schema).dropDuplicates(["line_id"])
     return csv_export.scan_raw(lines)
 
@@ -215,22 +247,23 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 def upsert_batches(batches: DataFrame, table_dir: str, batch_col: str = "batch") -> None:
     """Merge export batches of orders into the keyed orders table at ``table_dir``.
 
-    Each batch is stored as its own partition holding its latest version per
-    id, written with dynamic partition overwrite: applying a batch again
-    replaces that partition, so repeats are harmless and a stopped run can
-    simply be rerun.  Readers (``read_upserted``) keep, per id, the version
-    with the latest ``updated_at`` over all batches, which does not depend on
-    how the rows were split or in which order batches arrived.
+    Each call stores its rows, the latest version per id and batch, under a
+    name drawn from their content: applying the same rows again replaces them,
+    and rows that arrive later for a batch stand beside the earlier ones.
+    Readers (``read_upserted``) keep, per id, the version with the latest
+    ``updated_at`` over everything stored, which does not depend on how the
+    rows were split, in which order they arrived or how often.
     """
-    w_cols = [c for c in batches.columns if c != batch_col]
     latest = order_ops.current_orders(batches, within=(batch_col,))
-    (latest.select(*w_cols, batch_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(table_dir))
+    digest = F.sum(F.xxhash64(*latest.columns).cast("decimal(38,0)")).cast("string")
+    arrival = latest.agg(F.md5(F.concat_ws("/", digest, F.count("*").cast("string")))).first()[0]
+    (latest.withColumn("arrival", F.lit(arrival)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(batch_col, "arrival").parquet(table_dir))
 
 
 def read_upserted(spark: SparkSession, table_dir: str, batch_col: str = "batch") -> DataFrame:
     """The orders table: latest version per id over every applied batch."""
-    return order_ops.current_orders(spark.read.parquet(table_dir).drop(batch_col))
+    return order_ops.current_orders(spark.read.parquet(table_dir).drop(batch_col, "arrival"))
 
 
 def export_batches(orders: DataFrame) -> DataFrame:
