@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import recommend as rec
@@ -120,10 +120,16 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0
         F.approx_count_distinct("customer_id", rsd).alias("n_buyers"))
 
 
-def approx_item_similarity_minhash(spark: SparkSession, data_dir: str, n_hashes: int = 64,
-                                   bands: int = 16) -> DataFrame:
-    """Near-neighbour products by MinHash LSH over buyer sets, with estimates."""
-    return rec.minhash_neighbours(_shared_pairs(spark, data_dir), n_hashes, bands)
+def approx_item_similarity_minhash(spark: SparkSession, data_dir: str, n_hashes: int = 128,
+                                   bands: int = 64, k: int = 5) -> DataFrame:
+    """The ``k`` likeliest neighbours of each product by MinHash LSH over buyer sets, with estimates.
+
+    Buyer sets of neighbours often overlap by less than half, so bands are
+    short: two rows of 128 find most of the exact neighbours.
+    """
+    found = rec.minhash_neighbours(_shared_pairs(spark, data_dir), n_hashes, bands)
+    nearest = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "other_id")
+    return found.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= k).drop("_rank")
 
 
 def implicit_als_recommendations(spark: SparkSession, data_dir: str, k: int = 5,
