@@ -8,7 +8,8 @@ import pytest
 
 from conftest import data_root, duck_for, sf_dir
 from compare import assert_same_rows
-from tidewater.plans import calendar, catalog, customers, forecast, quality, recommend, views
+from tidewater.plans import calendar, catalog, customers, finance, forecast, quality, recommend, views
+from tidewater.streaming import jobs as streams
 
 CASES = {
     "customer_order_value": (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
@@ -60,6 +61,13 @@ CASES.update({
     "late_recorded_orders": (quality.late_recorded_orders, quality.LATE_RECORDED_ORDERS_SQL),
     "analytics_views": (views.analytics_views, customers.LOYAL_CUSTOMERS_SQL),
     "basket_affinity": (recommend.basket_affinity, recommend.BASKET_AFFINITY_SQL),
+    "category_gross_margin": (finance.category_gross_margin, finance.CATEGORY_GROSS_MARGIN_SQL),
+    "forecast_method_selection": (forecast.forecast_method_selection, forecast.FORECAST_METHOD_SELECTION_SQL),
+    "cross_sell_recommendations": (recommend.cross_sell_recommendations,
+                                   recommend.CROSS_SELL_RECOMMENDATIONS_SQL),
+    "customer_retention_cohorts": (customers.customer_retention_cohorts,
+                                   customers.CUSTOMER_RETENTION_COHORTS_SQL),
+    "order_version_history": (streams.order_version_history, streams.ORDER_VERSION_HISTORY_SQL),
 })
 
 

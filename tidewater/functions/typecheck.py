@@ -85,6 +85,28 @@ def fraction_digits(v: Column) -> Column:
     return F.greatest(F.lit(0), F.length(frac) - exp)
 
 
+def decimal_places(v: Column) -> Column:
+    """Digits after the point that a number needs, trailing zeros left out."""
+    digits = F.concat(F.regexp_extract(v, NUMBER_PARTS_RE, 1), F.regexp_extract(v, NUMBER_PARTS_RE, 2))
+    exp = F.coalesce(F.regexp_extract(v, NUMBER_PARTS_RE, 3).try_cast("int"), F.lit(0))
+    zeros = F.length(F.regexp_extract(digits, "0*$", 0))
+    return F.greatest(F.lit(0), F.length(F.regexp_extract(v, NUMBER_PARTS_RE, 2)) - exp - zeros)
+
+
+def exact(value: Column, spark_type: str) -> Column:
+    """The value of a stripped field as ``spark_type``, or NULL where it doesn't parse or fit exactly."""
+    if spark_type == "string":
+        return value
+    if spark_type.startswith("decimal"):
+        places = int(spark_type.rstrip(") ").rpartition(",")[2])
+        fits = is_numeric(value) & (decimal_places(value) <= places)
+    else:
+        tests = {"boolean": is_boolean, "int": is_bigint, "bigint": is_bigint, "double": is_numeric,
+                 "date": is_date, "timestamp_ntz": is_timestamp}
+        fits = tests[spark_type](value)
+    return F.when(fits, value.try_cast(spark_type))
+
+
 def parses_as(value: Column, sql_type: Column) -> Column:
     """Whether a raw field is acceptable for a column of ``sql_type``.
 

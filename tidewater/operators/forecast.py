@@ -173,3 +173,35 @@ def rolling_origin(series: DataFrame, origin_lo: dt.date = dt.date(2024, 1, 1),
     return targets.join(actuals, "month").select(
         "origin", F.col("horizon").cast("int").alias("horizon"), "month", "actual", "forecast",
         F.abs(F.col("actual") - F.col("forecast")).alias("abs_error"))
+
+
+def choose_method(series: DataFrame, key: str, validation_months, test_months, window: int = 3) -> DataFrame:
+    """The simple forecast with the lowest validation error per key, and its error in the test months.
+
+    ``series`` holds a gap-free monthly row per key.  Errors are added up as
+    whole multiples of 1/``window`` unit, so equal errors tie exactly; ties go
+    to the first method.
+    """
+    history = Window.partitionBy(key).orderBy("month")
+    recent = history.rowsBetween(-window, -1)
+    scaled = {
+        "moving_average": F.when(F.count("units").over(recent) == window, F.sum("units").over(recent)),
+        "seasonal": F.lag("units", 12).over(history) * window,
+        "last_month": F.lag("units", 1).over(history) * window,
+    }
+    errors = series.select(key, "month", *[F.abs(F.col("units") * window - f).alias(m) for m, f in scaled.items()])
+    valid, test = F.col("month").isin(*validation_months), F.col("month").isin(*test_months)
+    mean = lambda total, n: F.try_divide(total.cast("double"), n * float(window))
+    methods = []
+    for i, m in enumerate(scaled):
+        total = lambda when: F.sum(F.when(when, F.col(m)))
+        count = lambda when: F.count(F.when(when, F.col(m)))
+        methods.append(F.when(count(valid) == len(validation_months), F.struct(
+            total(valid).alias("error"), F.lit(i).alias("place"), F.lit(m).alias("method"),
+            mean(total(valid), count(valid)).alias("validation_mae"),
+            mean(total(test), count(test)).alias("test_mae"))))
+    average = F.when(test, F.col("moving_average"))
+    return errors.groupBy(key).agg(
+        F.array_min(F.array_compact(F.array(*methods))).alias("best"),
+        mean(F.sum(average), F.count(average)).alias("baseline_test_mae")).select(
+        key, "best.method", "best.validation_mae", "best.test_mae", "baseline_test_mae")

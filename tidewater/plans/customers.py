@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tidewater.functions.expressions import to_month
 from tidewater.operators import customers as cust
 from tidewater.operators import orders as order_ops
+from tidewater.operators.forecast import month_index
 from tidewater.plans.data import CURRENT_ORDERS_CTE, SALES_LINES_CTE, RetailData
 
 # SQL check (DuckDB dialect): order value per customer over current orders.
@@ -112,3 +115,41 @@ def sales_lines(spark: SparkSession, data_dir: str, view_name: str = "sales_line
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer with 1-5 quintile scores."""
     return cust.rfm_scores(RetailData(spark, data_dir).orders_now)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first order, and how many order again in each later month.
+
+    Orders are first summed per customer and month, so the walk-in customer is one short series.
+    """
+    orders = RetailData(spark, data_dir).orders_now
+    months = orders.groupBy("customer_id", to_month("placed_at").alias("month")).agg(F.sum("total").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (month_index("month") - month_index("cohort_month")).alias("months_since")
+    active = (months.withColumn("cohort_month", first).groupBy("cohort_month", since)
+              .agg(F.count(F.lit(1)).alias("n_active"), F.sum("revenue").alias("revenue")))
+    last = orders.agg(F.max(to_month("placed_at"))).scalar()
+    grid = active.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("n_active").alias("n_customers"),
+        F.explode(F.sequence(F.lit(0), month_index(last) - month_index("cohort_month"))).alias("months_since"))
+    n_active = F.coalesce("n_active", F.lit(0)).cast("bigint")
+    return grid.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "n_customers", n_active.alias("n_active"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+        (n_active / F.col("n_customers")).alias("retention"))
+
+
+# SQL check (DuckDB dialect): the same cohorts from one row per order.
+CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {CURRENT_ORDERS_CTE},
+placed AS (SELECT customer_id, total, CAST(date_trunc('month', placed_at) AS DATE) AS month,
+                  CAST(date_trunc('month', min(placed_at) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+           FROM current_orders),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS n_customers FROM placed GROUP BY 1),
+grid AS (SELECT cohort_month, n_customers, unnest(range(0, 1 + date_diff('month', cohort_month,
+                (SELECT max(month) FROM placed)))) AS months_since FROM sizes)
+SELECT g.cohort_month, CAST(months_since AS INTEGER) AS months_since, n_customers,
+       count(DISTINCT customer_id) AS n_active, coalesce(sum(total), 0) AS revenue,
+       count(DISTINCT customer_id) / n_customers AS retention
+FROM grid g LEFT JOIN placed p ON p.cohort_month = g.cohort_month
+                              AND date_diff('month', p.cohort_month, p.month) = months_since
+GROUP BY g.cohort_month, months_since, n_customers"""

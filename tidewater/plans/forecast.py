@@ -186,3 +186,45 @@ units AS (SELECT category_id, CAST(date_trunc('month', placed_at) AS DATE) AS mo
 SELECT c.id AS category_id, m.month, CAST(coalesce(u.units, 0) AS BIGINT) AS units
 FROM categories c CROSS JOIN months m
 LEFT JOIN units u ON u.category_id = c.id AND u.month = m.month"""
+
+
+VALIDATION_MONTHS = tuple(dt.date(2025, m, 1) for m in range(1, 13))
+
+
+def forecast_method_selection(spark: SparkSession, data_dir: str, validation_months=VALIDATION_MONTHS,
+                              test_months=fc.TEST_MONTHS) -> DataFrame:
+    """Per product the simple forecast that did best in the validation months, beside the moving average.
+
+    Candidates are the mean of the last three months, the same month a year
+    before and the last month.  Test months only measure the choice.
+    """
+    data = RetailData(spark, data_dir)
+    series = fc.monthly_demand_by_key(data.orders_now, data.sales_lines, "product_id", hi=max(test_months))
+    sold = data.sales_lines.select("product_id").distinct()
+    return sold.join(fc.choose_method(series, "product_id", validation_months, test_months), "product_id", "left")
+
+
+# SQL check (DuckDB dialect): errors of the three methods compared as whole thirds of a unit.
+FORECAST_METHOD_SELECTION_SQL = "WITH " + SALES_LINES_CTE + """,
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(placed_at)),
+                                              TIMESTAMP '2026-03-01', INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM current_orders),
+units AS (SELECT product_id, CAST(date_trunc('month', placed_at) AS DATE) AS month, sum(quantity) AS units
+          FROM sales_lines GROUP BY 1, 2),
+series AS (SELECT p.product_id, m.month, CAST(coalesce(u.units, 0) AS BIGINT) AS units
+           FROM (SELECT DISTINCT product_id FROM sales_lines) p CROSS JOIN months m
+           LEFT JOIN units u ON u.product_id = p.product_id AND u.month = m.month),
+fc AS (SELECT s.*, unnest([{'place': 1, 'method': 'moving_average', 'thirds': CASE WHEN count(*) OVER r = 3 THEN sum(units) OVER r END},
+                           {'place': 2, 'method': 'seasonal', 'thirds': 3 * lag(units, 12) OVER h},
+                           {'place': 3, 'method': 'last_month', 'thirds': 3 * lag(units) OVER h}]) AS f
+       FROM series s WINDOW h AS (PARTITION BY product_id ORDER BY month),
+                            r AS (PARTITION BY product_id ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)),
+errors AS (SELECT product_id, f.place, f.method,
+                  sum(abs(3 * units - f.thirds)) FILTER (year(month) = 2025) AS validation,
+                  count(f.thirds) FILTER (year(month) = 2025) AS n,
+                  avg(abs(3 * units - f.thirds)) FILTER (year(month) = 2026) / 3 AS test_mae
+           FROM fc GROUP BY ALL),
+best AS (SELECT * FROM errors WHERE n = 12
+         QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY validation, place) = 1)
+SELECT e.product_id, b.method, b.validation / 36 AS validation_mae, b.test_mae, e.test_mae AS baseline_test_mae
+FROM errors e LEFT JOIN best b USING (product_id) WHERE e.method = 'moving_average'"""

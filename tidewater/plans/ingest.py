@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions import typecheck as tc
 from tidewater.operators import loading, profiling
 from tidewater.operators import orders as order_ops
 from tidewater.plans.data import RetailData
@@ -28,6 +29,12 @@ from tidewater.sources.tables import read_if_present
 DEFAULT_TABLE = "payments"
 LEDGER_SCHEMA = "batch string, table_name string, n_loaded bigint, n_rejected bigint"
 
+# Declared columns of the fiscal invoices; numbers and series are codes with leading zeros.
+FISCAL_INVOICES = """id bigint NOT NULL, order_id bigint NOT NULL, nfe_number string NOT NULL,
+    nfe_access_key string NOT NULL, series string NOT NULL, issued_at timestamp_ntz NOT NULL,
+    status string NOT NULL, total_amount decimal(14,2) NOT NULL, xml_storage_uri string NOT NULL,
+    created_at timestamp_ntz NOT NULL, updated_at timestamp_ntz NOT NULL"""
+
 
 class LoadFailed(Exception):
     """A typed load met a malformed or unparsable record."""
@@ -175,6 +182,14 @@ def _latest_commit(spark: SparkSession, out_dir: str):
     return commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
 
 
+def _publish(spark: SparkSession, out_dir: str, run_id: str, names: list[str]) -> None:
+    """Make the tables staged by a run the ones that readers see."""
+    spark.createDataFrame(
+        [(run_id, dt.datetime.now(dt.timezone.utc).isoformat(), names)],
+        "run_id string, committed_at string, tables array<string>",
+    ).coalesce(1).write.mode("append").json(f"{out_dir}/commits")
+
+
 def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table as last published by ``csv_folder_load``."""
     commit = _latest_commit(spark, out_dir)
@@ -220,15 +235,50 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
             warnings.warn(f"not published: {err}")
             ok = False
     if ok:
-        spark.createDataFrame(
-            [(run_id, dt.datetime.now(dt.timezone.utc).isoformat(), names)],
-            "run_id string, committed_at string, tables array<string>",
-        ).coalesce(1).write.mode("append").json(f"{out_dir}/commits")
+        _publish(spark, out_dir, run_id, names)
     rows = [(t, counts[t]["n_records"] if t in counts else 0, counts[t]["n_bad"] if t in counts else 0, ok)
             for t in names]
     return spark.createDataFrame(rows, "table_name string, n_records bigint, n_bad bigint, published boolean")
 
 
+def declared_schema_load(spark: SparkSession, data_dir: str, table: str = "fiscal_invoices",
+                         schema: str = FISCAL_INVOICES, out_dir: str | None = None) -> DataFrame:
+    """Load one CSV table against a schema declared in advance; any record that breaks it fails the load.
+
+    ``schema`` is Spark DDL in the order of the file's header.  Text columns
+    keep their characters, leading zeros included.  The table is published
+    like those of ``csv_folder_load``, so a failed load leaves the earlier one.
+    """
+    out_dir = out_dir or new_work_dir(spark, "declared-load")
+    columns = T.StructType.fromDDL(schema)
+    lines = RetailData(spark, data_dir).csv_lines
+    records = csv_export.csv_records(lines.where(csv_export.table_name_of("file_name") == table)).checkpoint()
+    heads = csv_export.headers(records)
+    if heads.isEmpty():
+        raise KeyError(f"no CSV table named {table!r}")
+    names = F.array(*[F.lit(c.name) for c in columns])
+    other = heads.where(~F.col("header").eqNullSafe(names)).orderBy("batch", "file_name").first()
+    if other:
+        raise LoadFailed(f"{other.batch}/{other.file_name}: header {other.header} is not the declared {columns.names}")
+    typed, wrong = [], F.when(~F.col("well_formed"), F.lit("field count"))
+    for i, c in enumerate(columns):
+        raw, kind = F.get("fields", F.lit(i)), c.dataType.simpleString()
+        given = raw if kind == "string" else F.nullif(tc.stripped(raw), F.lit(""))
+        value = tc.exact(given, kind)
+        broken = value.isNull() & (given.isNotNull() | F.lit(not c.nullable))
+        typed.append(value.alias(c.name))
+        wrong = wrong.when(broken, F.concat(F.lit(f"column {c.name}: "), F.coalesce(raw, F.lit("NULL"))))
+    data = csv_export.data_records(records)
+    bad = (data.select("batch", "file_name", "record_no", wrong.alias("reason")).where(F.col("reason").isNotNull())
+           .orderBy("batch", "file_name", "record_no").first())
+    if bad:
+        raise LoadFailed(f"{bad.batch}/{bad.file_name} record {bad.record_no}: {bad.reason}")
+    run_id = uuid.uuid4().hex
+    data.select(*typed).write.parquet(f"{out_dir}/staging/{run_id}/{table}")
+    _publish(spark, out_dir, run_id, [table])
+    return read_published(spark, out_dir, table)
+
+
 def export_batch_incremental_load(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
     """Load each export folder not loaded before; report per folder and table.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.typecheck import exact
 from tidewater.operators import orders as order_ops
 from tidewater.plans.data import CURRENT_ORDERS_CTE, RetailData
+from tidewater.sources.csv_export import field, table_documents
 from tidewater.sources.tables import RETAIL_TABLES
 
 # SQL check (DuckDB dialect): the current version of every order.
@@ -165,3 +169,56 @@ def late_recorded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = (F.when(d <= 7, "01-07").when(d <= 14, "08-14").when(d <= 30, "15-30").otherwise("31+"))
     return (orders_now.where(d >= 1).groupBy("channel", bucket.alias("delay_days"))
             .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total").cast("decimal(24,2)").alias("sales")))
+
+
+# Columns that refer to the id of another table: (table, column, target table).
+TABLE_REFERENCES = (
+    ("categories", "parent_category_id", "categories"),
+    ("products", "category_id", "categories"),
+    ("product_variants", "product_id", "products"),
+    ("order_lines", "product_variant_id", "product_variants"),
+    ("order_lines", "order_id", "store_orders"),
+    ("store_orders", "customer_id", "customers"),
+)
+DOCUMENT_REFERENCES = (
+    ("stock_movements", "product_variant_id", "product_variants"),
+    ("payments", "order_id", "store_orders"),
+    ("fiscal_invoices", "order_id", "store_orders"),
+    ("returns", "order_id", "store_orders"),
+    ("returns", "customer_id", "customers"),
+)
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reference between tables and exported documents: rows, NULLs and values without a target.
+
+    Values are counted before they meet the target ids, so a reference that
+    most rows share is looked up once.  Text that is no integer has no target.
+    """
+    data = RetailData(spark, data_dir)
+    reference = ["from_table", "from_column", "to_table"]
+    names = lambda r: [F.lit(v).alias(c) for v, c in zip(r, reference)]
+    counted = [data.table(r[0]).groupBy(F.col(r[1]).cast("bigint").alias("id"), F.lit(None).cast("string").alias("text"))
+               .agg(F.count(F.lit(1)).alias("n")).select(*names(r), "id", "text", "n") for r in TABLE_REFERENCES]
+    documents = table_documents(data.csv_lines, sorted({r[0] for r in DOCUMENT_REFERENCES}))
+    held = F.array(*[F.struct(*names(r), field(r[1]).alias("value")) for r in DOCUMENT_REFERENCES])
+    number = exact(F.col("r.value"), "bigint")
+    counted.append(
+        documents.select("table_name", "n_copies", F.explode(held).alias("r"))
+        .where(F.col("table_name") == F.col("r.from_table"))
+        .groupBy("r.from_table", "r.from_column", "r.to_table", number.alias("id"),
+                 F.when(number.isNull(), F.col("r.value")).alias("text"))
+        .agg(F.sum("n_copies").alias("n")))
+    targets = [data.table(t).select(F.lit(t).alias("to_table"), "id").distinct().withColumn("known", F.lit(True))
+               for t in sorted({r[2] for r in TABLE_REFERENCES + DOCUMENT_REFERENCES})]
+    values = reduce(DataFrame.unionByName, counted).join(
+        reduce(DataFrame.unionByName, targets), ["to_table", "id"], "left")
+    missing = F.col("id").isNull() & F.col("text").isNull()
+    orphan = ~missing & F.col("known").isNull()
+    found = values.groupBy(*reference).agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(missing, F.col("n"))).alias("n_nulls"),
+        F.sum(F.when(orphan, F.col("n"))).alias("n_orphans"), F.count_if(orphan).alias("n_orphan_values"))
+    every = spark.createDataFrame(TABLE_REFERENCES + DOCUMENT_REFERENCES, reference)
+    return every.join(found, reference, "left").select(
+        *reference, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_rows", "n_nulls", "n_orphans", "n_orphan_values")])

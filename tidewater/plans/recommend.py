@@ -10,6 +10,8 @@ from tidewater.operators.factorization import als_recommend_unseen
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.orders import product_lookup
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
+from tidewater.session import new_work_dir
+from tidewater.sinks.io import write_table
 
 # Product whose neighbours the single-target jobs rank by default.
 DEFAULT_TARGET = "Remo Telescópico 77"
@@ -158,3 +160,33 @@ def basket_affinity(spark: SparkSession, data_dir: str, min_orders: int = 2) ->
     """Product pairs bought in the same order, with support and lift (item_id < other_id)."""
     items = RetailData(spark, data_dir).sales_lines.select("order_id", "product_id").distinct().cache()
     return rec.basket_affinity(items, min_orders)
+
+
+def cross_sell_recommendations(spark: SparkSession, data_dir: str, k: int = 5, neighbours: int = 5,
+                               path: str | None = None) -> DataFrame:
+    """Up to ``k`` products for every customer, similar to their purchases but not among them.
+
+    Replaces the result table at ``path`` and returns it.
+    """
+    path = path or new_work_dir(spark, "cross-sell-table")
+    pairs = _shared_pairs(spark, data_dir)
+    near = rec.top_similar_all(pairs, neighbours).where(F.col("similarity") > 0)
+    names = broadcast_if_small(RetailData(spark, data_dir).products.select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name")))
+    found = rec.cross_sell(pairs, near, k).join(names, "product_id", "left").select(
+        "customer_id", "rank", "product_id", "product_name", "score")
+    write_table(found, path)
+    pairs.unpersist()
+    return spark.read.parquet(path)
+
+
+# SQL check (DuckDB dialect): neighbours of all purchases, summed and ranked per customer.
+CROSS_SELL_RECOMMENDATIONS_SQL = f"""WITH {_ALL_SCORES_CTE},
+near AS (SELECT * FROM scores
+         QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_id) <= 5),
+scored AS (SELECT p.customer_id, n.other_id AS product_id, sum(n.similarity) AS score
+           FROM pairs p JOIN near n ON n.item_id = p.product_id AND n.similarity > 0 GROUP BY 1, 2),
+ranked AS (SELECT s.*, row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, product_id) AS rank
+           FROM scored s ANTI JOIN pairs p ON p.customer_id = s.customer_id AND p.product_id = s.product_id)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, name AS product_name, score
+FROM ranked LEFT JOIN products ON products.id = product_id WHERE rank <= 5"""

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.expressions import strip_text
+
 # A file is a table file when its name ends in .csv in any letter case.
 CSV_SUFFIX = r"(?i)\.csv$"
 
@@ -193,3 +195,21 @@ def scan_raw(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFr
     """Well-formed data records as arrays of raw strings."""
     return (data_records(csv_records(lines, chunk_lines)).where(F.col("well_formed"))
             .select("batch", "file_name", "record_no", "fields"))
+
+
+def table_documents(lines: DataFrame, tables: list[str]) -> DataFrame:
+    """Well-formed data records of some tables, their fields stripped; read them with ``field``.
+
+    Records equal in every field count once, at their first place.
+    """
+    records = csv_records(lines.where(table_name_of("file_name").isin(tables)))
+    return (data_records(records).where(F.col("well_formed"))
+            .groupBy("table_name", "header", F.transform("fields", strip_text).alias("fields"))
+            .agg(F.count(F.lit(1)).alias("n_copies"),
+                 F.min(F.struct("batch", "file_name", "record_no")).alias("place")))
+
+
+def field(name: str) -> F.Column:
+    """A field of a document by its header name; missing and empty ones are NULL."""
+    position = F.array_position("header", F.lit(name)).cast("int")
+    return F.nullif(F.get("fields", position - 1), F.lit(""))

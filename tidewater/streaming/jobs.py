@@ -17,7 +17,7 @@ snapshot with the epochs after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -254,10 +254,14 @@ def upsert_batches(batches: DataFrame, table_dir: str, batch_col: str = "batch")
     ``updated_at`` over everything stored, which does not depend on how the
     rows were split, in which order they arrived or how often.
     """
-    latest = order_ops.current_orders(batches, within=(batch_col,))
-    digest = F.sum(F.xxhash64(*latest.columns).cast("decimal(38,0)")).cast("string")
-    arrival = latest.agg(F.md5(F.concat_ws("/", digest, F.count("*").cast("string")))).first()[0]
-    (latest.withColumn("arrival", F.lit(arrival)).write.mode("overwrite")
+    _store_arrival(order_ops.current_orders(batches, within=(batch_col,)), table_dir, batch_col)
+
+
+def _store_arrival(rows: DataFrame, table_dir: str, batch_col: str) -> None:
+    """Store rows under a name drawn from their content, so that storing them again replaces them."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+    arrival = rows.agg(F.md5(F.concat_ws("/", digest, F.count("*").cast("string")))).first()[0]
+    (rows.withColumn("arrival", F.lit(arrival)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(batch_col, "arrival").parquet(table_dir))
 
 
@@ -278,3 +282,35 @@ def orders_current_upsert(spark: SparkSession, data_dir: str, table_dir: str | N
     upsert_batches(export_batches(orders), table_dir)
     return read_upserted(spark, table_dir).select(*orders.columns)
 
+
+def add_versions(batches: DataFrame, table_dir: str, batch_col: str = "batch") -> None:
+    """Merge export batches into the stored history of order versions; repeats change nothing."""
+    _store_arrival(batches.dropDuplicates([batch_col, "id", "updated_at"]), table_dir, batch_col)
+
+
+def read_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every stored order version with its number and the period in which it was valid.
+
+    A version holds from ``valid_from`` until just before ``valid_to``; the
+    current one has no end.  Older versions that arrive late take their place.
+    """
+    versions = spark.read.parquet(table_dir).dropDuplicates(["id", "updated_at"])
+    history = Window.partitionBy("id").orderBy("updated_at")
+    return versions.select(
+        F.col("id").alias("order_id"), F.col("updated_at").alias("valid_from"),
+        F.row_number().over(history).alias("version"), "status", "total",
+        F.lead("updated_at").over(history).alias("valid_to")).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def order_version_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every monthly export batch into the version history and read it back."""
+    table_dir = table_dir or new_work_dir(spark, "order-versions")
+    add_versions(export_batches(read_table(spark, data_dir, "store_orders")), table_dir)
+    return read_versions(spark, table_dir)
+
+
+# SQL check (DuckDB dialect): order versions with their periods.
+ORDER_VERSION_HISTORY_SQL = """WITH versions AS (SELECT DISTINCT id, updated_at, status, total FROM store_orders)
+SELECT id AS order_id, updated_at AS valid_from, CAST(row_number() OVER h AS INTEGER) AS version, status, total,
+       lead(updated_at) OVER h AS valid_to, lead(updated_at) OVER h IS NULL AS is_current
+FROM versions WINDOW h AS (PARTITION BY id ORDER BY updated_at)"""
