@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import forecast as fc
 from tidewater.operators import orders as order_ops
 from tidewater.operators.joins import broadcast_if_small
+from tidewater.operators.learned_forecast import learned_forecast
 from tidewater.operators.timeseries import date_bounds
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
 
@@ -228,3 +229,12 @@ best AS (SELECT * FROM errors WHERE n = 12
          QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY validation, place) = 1)
 SELECT e.product_id, b.method, b.validation / 36 AS validation_mae, b.test_mae, e.test_mae AS baseline_test_mae
 FROM errors e LEFT JOIN best b USING (product_id) WHERE e.method = 'moving_average'"""
+
+
+def learned_demand_forecast(spark: SparkSession, data_dir: str, train_end: dt.date = fc.TRAIN_END,
+                            test_months=fc.TEST_MONTHS) -> DataFrame:
+    """Each product's demand in the test months as forecast by a model of all products' history."""
+    data = RetailData(spark, data_dir)
+    series = fc.monthly_demand_by_key(data.orders_now, data.sales_lines, "product_id", hi=max(test_months))
+    # Training passes over the series many times.
+    return learned_forecast(series.checkpoint(), "product_id", train_end, test_months)
