@@ -1,28 +1,15 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and DuckDB views of the test tables."""
 
 import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from samples import data_root, duck_for, sf_dir
 from tidewater.session import build_session
-from tidewater.sources.tables import RETAIL_TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
 
 
 @pytest.fixture(scope="session")
@@ -37,13 +24,6 @@ def spark():
     yield session
 
 
-def duck_for(folder: str):
-    con = duckdb.connect()
-    for name in RETAIL_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck():
     return duck_for(sf_dir("sf0.01"))

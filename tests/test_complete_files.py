@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from builders import csv_lines
-from conftest import duck_for, sf_dir
+from samples import duck_for, sf_dir
 from tidewater.operators.learned_forecast import learned_forecast
 from tidewater.plans import forecast, ingest
 from tidewater.streaming.files import released_records, stream_complete_files

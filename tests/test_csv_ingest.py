@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from builders import csv_lines, write_tables
-from conftest import sf_dir
+from samples import sf_dir
 from tidewater.operators import profiling
 from tidewater.plans import ingest
 from tidewater.sources import csv_export

@@ -14,7 +14,7 @@ import pytest
 
 from builders import csv_lines, order, write_tables
 from compare import assert_same_rows
-from conftest import duck_for, sf_dir
+from samples import duck_for, sf_dir
 from tidewater.plans import finance, ingest, quality, stock
 
 TABLES = ("payments", "fiscal_invoices", "returns", "stock_movements", "stock_levels")

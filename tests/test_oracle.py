@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck_for, sf_dir
+from samples import data_root, duck_for, sf_dir
 from compare import assert_same_rows
 from tidewater.plans import calendar, catalog, customers, finance, forecast, quality, recommend, views
 from tidewater.streaming import jobs as streams

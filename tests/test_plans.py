@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from conftest import sf_dir
+from samples import sf_dir
 from tidewater.plans import (approx, calendar, catalog, customers, forecast, quality, recommend)
 
 JOBS = {

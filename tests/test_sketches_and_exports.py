@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import sf_dir
+from samples import sf_dir
 from tidewater.functions.expressions import to_month
 from tidewater.operators import categories as cat_ops
 from tidewater.operators import factorization

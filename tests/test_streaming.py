@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import data_root, sf_dir
+from samples import data_root, sf_dir
 from tidewater.operators import orders as order_ops
 from tidewater.streaming import jobs
 
