@@ -72,7 +72,8 @@ def test_minhash_estimates_track_exact_similarity(spark):
     assert stats.n > 0 and stats.err < 0.15
 
 
-def test_als_recommends_unseen_products_within_cluster(spark):
+def test_als_recommends_unseen_products_within_cluster(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "SMALLEST_GROUP_BITS", 1)  # fewer candidates than products
     # Two made-up customer groups buying disjoint product sets; every
     # customer misses one product of their own group.
     rows = []
@@ -82,8 +83,7 @@ def test_als_recommends_unseen_products_within_cluster(spark):
             if p % 10 != c % 10:
                 rows.append((c, p))
     pairs = spark.createDataFrame(rows, "customer_id long, product_id long")
-    recs = factorization.als_recommend_unseen(pairs, k=1, rank=4, max_iter=15, reg=0.01, alpha=5.0,
-                                              light_basket=5)
+    recs = factorization.als_recommend_unseen(pairs, k=1, rank=4, max_iter=15, reg=0.01, alpha=5.0)
     got = {r.customer_id: r.product_id for r in recs.collect()}
     assert len(got) == 40
     for c, p in got.items():
