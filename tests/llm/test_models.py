@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tidewater.llm.neighbours import nearest
+from tidewater.llm.neighbours import learn_partitions, nearest
 from tidewater.llm.quality import keep_good, quality_score, train_quality
 from tidewater.llm.url_filter import judge_urls
 from tidewater.llm.warc import resolve_revisits
@@ -49,15 +49,22 @@ def test_url_rules_and_models(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), ["a/"], ["b/"]).count() == 0
 
 
-@pytest.mark.parametrize("n", [40, 3000])
-def test_neighbours_reach_their_recall(spark, n):
+def test_more_parts_read_less_of_grouped_vectors():
+    random_ = np.random.default_rng(6)
+    data = random_.normal(size=(200, 16))[random_.integers(0, 200, 5000)] + 0.2 * random_.normal(size=(5000, 16))
+    few, many = (learn_partitions(data, n).probes / n for n in (32, 200))
+    assert many < few
+
+
+@pytest.mark.parametrize("n, part_rows", [(40, 20_000), (3000, 20_000), (3000, 30)])
+def test_neighbours_reach_their_recall(spark, n, part_rows):
     random_ = np.random.default_rng(2)
     data = random_.normal(size=(12, 16))[random_.integers(0, 12, n)] + 0.4 * random_.normal(size=(n, 16))
     data[5:25] = data[4]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
     odd = [(n, None), (n + 1, [0.0] * 16), (n + 2, [float("nan")] * 16), (n + 3, [1.0, None] * 8), (n + 4, [1.0])]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()
+    found = nearest(vectors, vectors.where("vec_id % 20 = 0"), part_rows=part_rows).collect()
     hits = 0
     asked = range(0, n, 20)
     for q in asked:

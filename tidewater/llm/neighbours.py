@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 # Vectors that the partitions are learnt from, at most.
 SAMPLE = 6000
+# Parts at least; larger tables have one for every PART_ROWS rows, as far as
+# each part still has SAMPLE_PER_PART vectors to learn from.
 PARTS = 32
+PART_ROWS = 20_000
+SAMPLE_PER_PART = 25
 GRAPH_NEIGHBOURS = 10
 # Share of a sample vector's neighbours that its probed parts must hold.
 ROUTED = 0.98
@@ -184,7 +188,7 @@ def comparable_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
     return usable.where(F.size("embedding") == dim), dim
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, part_rows: int = PART_ROWS) -> DataFrame:
     """The k nearest vectors of each query by Euclidean distance, nearest first.
 
     Both tables have vec_id and embedding.  A query's own vec_id is never its
@@ -196,10 +200,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     spark = vectors.sparkSession
     usable, dim = comparable_vectors(vectors)
     asked = comparable_vectors(queries)[0].where(F.size("embedding") == dim)
-    share = min(1.0, SAMPLE / max(1, usable.count()))
+    n_rows = usable.count()
+    share = min(1.0, SAMPLE / max(1, n_rows))
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = usable.where(drawn).limit(2 * SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
-    router = learn_partitions(_matrix(sample, dim))
+    learnt_from = _matrix(sample, dim)
+    router = learn_partitions(learnt_from, max(PARTS, min(n_rows // part_rows, len(learnt_from) // SAMPLE_PER_PART)))
     shared = spark.sparkContext.broadcast(router)
     placed = usable.withColumn("part", _route(shared, dim, 1)[0])
     sent = asked.withColumn("part", F.explode(_route(shared, dim, router.probes)))
