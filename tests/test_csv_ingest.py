@@ -174,6 +174,42 @@ def test_incremental_load_follows_changed_types(spark, tmp_path, early, late):
     assert {r.batch for r in a.collect()} == {"0001", "2026-01-05"}
 
 
+def test_incremental_load_parses_new_folders_only(spark, tmp_path):
+    out = str(tmp_path / "inc")
+    ingest.export_batch_incremental_load(spark, _folder(spark, {("e1", "a.csv"): "id,v\n1,2.25\n2,"}), out)
+    # The first folder is gone, yet its profile still decides the type of v.
+    ingest.export_batch_incremental_load(spark, _folder(spark, {("e2", "a.csv"): "id,v\n3,4"}), out)
+    table = ingest.read_loaded(spark, out, "a")
+    assert dict(table.dtypes)["v"] == "decimal(3,2)"
+    assert sorted((r.id, r.v and float(r.v), r.batch) for r in table.collect()) == [
+        (1, 2.25, "e1"), (2, None, "e1"), (3, 4.0, "e2")]
+    with pytest.raises(Exception, match="different headers"):
+        ingest.export_batch_incremental_load(spark, _folder(spark, {("e3", "a.csv"): "v,id\n3,4"}), out)
+
+
+def test_single_columns_take_a_given_type(spark, tmp_path):
+    data = _folder(spark, {("e1", "a.csv"): "id,code\n1,007\n2,010"})
+    assert [r.code for r in ingest.csv_typed_load(spark, data, "a").orderBy("id").collect()] == [7, 10]
+    typed = ingest.csv_typed_load(spark, data, "a", types={"a.code": "TEXT"})
+    assert [tuple(r) for r in typed.orderBy("id").collect()] == [(1, "007"), (2, "010")]
+    out = str(tmp_path / "typed")
+    ingest.csv_folder_load(spark, data, out, types={"a.code": "TEXT"})
+    assert dict(ingest.read_published(spark, out, "a").dtypes)["code"] == "string"
+    with pytest.raises(ingest.LoadFailed, match="type:code"):
+        ingest.csv_typed_load(spark, data, "a", types={"a.code": "DATE"})
+    with pytest.raises(KeyError, match="a.kode"):
+        ingest.csv_typed_load(spark, data, "a", types={"a.kode": "TEXT"})
+
+
+def test_load_report_tells_loaded_empty_and_failed(spark):
+    data = _folder(spark, {("e1", "a.csv"): 'id,v\n1,"x\ny"\n2,z', ("e2", "a.csv"): "id,v\n3,w",
+                           ("e1", "b.csv"): "id,v", ("e1", "c.csv"): "id\n1\n2,3\n4,5,6"})
+    assert sorted(tuple(r) for r in ingest.load_report(spark, data).collect()) == [
+        ("a", 3, 0, "loaded", 3), ("b", 0, 0, "empty", 0), ("c", 3, 2, "failed", 0)]
+    with pytest.raises(Exception, match="different headers"):
+        ingest.load_report(spark, _folder(spark, {("e1", "a.csv"): "a,b", ("e2", "a.csv"): "b,a"})).collect()
+
+
 def test_only_keys_must_be_unique_and_present(spark, tmp_path):
     fine = {("e1", "a.csv"): "id,x\n1,\n2,3"}
     report = ingest.csv_folder_load(spark, _folder(spark, fine), str(tmp_path / "a"), unique_keys=["a"])

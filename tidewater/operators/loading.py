@@ -11,7 +11,7 @@ table and are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewater.functions import typecheck as tc
@@ -52,10 +52,9 @@ def typed_rows(records: DataFrame, columns: list[tuple[str, str, bool]], keep=()
                                    for i, (n, t, _) in enumerate(columns)])
 
 
-def collect_schemas(schemas: DataFrame) -> dict[str, list[tuple[str, str, bool]]]:
-    """Table name to its (name, spark type, nullable) columns; one row per table."""
-    return {r["table_name"]: list(zip(r["names"], r["spark_types"], r["nullables"]))
-            for r in schemas.collect()}
+def columns_of(schemas: list[Row]) -> dict[str, list[tuple[str, str, bool]]]:
+    """Table name to its (name, spark type, nullable) columns, from one schema row per table."""
+    return {r["table_name"]: list(zip(r["names"], r["spark_types"], r["nullables"])) for r in schemas}
 
 
 def load_counts(validated: DataFrame) -> DataFrame:

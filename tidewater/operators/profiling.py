@@ -22,25 +22,28 @@ PROFILE_FLAGS = ("any_value", "any_missing", "all_boolean", "all_bigint", "all_n
                  "all_date", "all_timestamp")
 
 
-def column_profile(records: DataFrame) -> DataFrame:
-    """One row per (table_name, column_name) in header order, header-only tables included."""
+def column_profile(records: DataFrame, *keys: str) -> DataFrame:
+    """One row per (table_name, column_name) in header order, header-only tables included.
+
+    With ``keys``, such as ``batch``, each of their values has a profile of its own.
+    """
     good = csv_export.data_records(records).where(F.col("well_formed"))
-    values = good.select("table_name", F.posexplode("fields").alias("_pos", "value")).select(
-        "table_name", (F.col("_pos") + 1).cast("int").alias("ordinal"),
+    values = good.select(*keys, "table_name", F.posexplode("fields").alias("_pos", "value")).select(
+        *keys, "table_name", (F.col("_pos") + 1).cast("int").alias("ordinal"),
         tc.stripped(F.col("value")).alias("v"))
     v = F.col("v")
     missing = tc.is_missing(v)
     numeric = ~missing & tc.is_numeric(v)
-    stats = values.groupBy("table_name", "ordinal").agg(
+    stats = values.groupBy(*keys, "table_name", "ordinal").agg(
         F.bool_or(~missing).alias("any_value"),
         F.bool_or(missing).alias("any_missing"),
         *[F.bool_and(missing | test(v)).alias(f"all_{name.lower()}")
           for name, test in tc.TESTS.items()],
         F.max(F.when(numeric, tc.integer_digits(v))).alias("int_digits"),
         F.max(F.when(numeric, tc.fraction_digits(v))).alias("frac_digits"))
-    columns = csv_export.table_columns(records)
-    return columns.join(stats, ["table_name", "ordinal"], "left").select(
-        "table_name", "column_name", "ordinal",
+    columns = csv_export.table_columns(csv_export.headers(records), *keys)
+    return columns.join(stats, [*keys, "table_name", "ordinal"], "left").select(
+        *keys, "table_name", "column_name", "ordinal",
         F.coalesce("any_value", F.lit(False)).alias("any_value"),
         F.coalesce("any_missing", F.lit(False)).alias("any_missing"),
         *[F.coalesce(f"all_{n.lower()}", F.lit(True)).alias(f"all_{n.lower()}") for n in tc.SQL_TYPES],
@@ -48,12 +51,31 @@ def column_profile(records: DataFrame) -> DataFrame:
         F.coalesce("frac_digits", F.lit(0)).alias("frac_digits"))
 
 
-def infer_schema(profile: DataFrame) -> DataFrame:
-    """SQL type, Spark type and nullability of every profiled column."""
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """The profile of each table from the profiles of its export folders (``batch``)."""
+    header = F.sort_array(F.collect_list(F.struct("ordinal", "column_name")))
+    heads = profiles.groupBy("batch", "table_name").agg(F.transform(header, lambda c: c["column_name"]).alias("header"))
+    merged = profiles.groupBy("table_name", "ordinal").agg(
+        *[F.bool_or(c).alias(c) for c in PROFILE_FLAGS if c.startswith("any_")],
+        *[F.bool_and(c).alias(c) for c in PROFILE_FLAGS if c.startswith("all_")],
+        F.max("int_digits").alias("int_digits"), F.max("frac_digits").alias("frac_digits"))
+    return csv_export.table_columns(heads).join(merged, ["table_name", "ordinal"])
+
+
+def infer_schema(profile: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """SQL type, Spark type and nullability of every profiled column.
+
+    ``types`` maps ``table.column`` to the SQL type that the column gets
+    whatever its values look like: TEXT keeps the leading zeros of codes.
+    """
     sql_type = F.when(~F.col("any_value"), F.lit("TEXT"))
     for name in tc.SQL_TYPES:
         sql_type = sql_type.when(F.col(f"all_{name.lower()}"), F.lit(name))
     sql_type = sql_type.otherwise(F.lit("TEXT"))
+    for name, chosen in (types or {}).items():
+        if chosen not in ("TEXT", *tc.SQL_TYPES):
+            raise ValueError(f"{name}: no SQL type {chosen!r}")
+        sql_type = F.when(F.concat_ws(".", "table_name", "column_name") == name, chosen).otherwise(sql_type)
     precision = F.greatest(F.lit(1), F.col("int_digits") + F.col("frac_digits"))
     decimal = F.when(precision > MAX_DECIMAL_PRECISION, F.lit("string")).otherwise(
         F.format_string("decimal(%d,%d)", precision, F.col("frac_digits")))

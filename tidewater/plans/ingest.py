@@ -96,17 +96,21 @@ class Prepared:
     The records feed both the profile and the validation pass, so they are
     written once to the checkpoint folder instead of being rebuilt twice.
     The schemas are one row per table and are fetched to the driver.
+    ``types`` fixes the types of single columns (see ``profiling.infer_schema``).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, table: str | None = None,
+                 types: dict[str, str] | None = None):
         records = _records(spark, data_dir)
         if table is not None:
             records = records.where(F.col("table_name") == table)
         self.records = records.checkpoint()
-        self.schema = _schema(self.records)
+        self.schema = profiling.infer_schema(profiling.column_profile(self.records), types)
         rows = profiling.table_schemas(self.schema).collect()
-        self.columns = {r["table_name"]: list(zip(r["names"], r["spark_types"], r["nullables"]))
-                        for r in rows}
+        self.columns = loading.columns_of(rows)
+        unknown = set(types or {}) - {f"{t}.{name}" for t, columns in self.columns.items() for name, _, _ in columns}
+        if unknown:
+            raise KeyError(f"no CSV column named {', '.join(sorted(unknown))}")
         self.schemas = spark.createDataFrame(
             rows, "table_name string, names array<string>, sql_types array<string>, "
                   "spark_types array<string>, nullables array<boolean>")
@@ -116,9 +120,13 @@ class Prepared:
         return loading.validate(data, self.schemas, enforce_not_null)
 
 
-def csv_typed_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
-    """Typed rows of one CSV table over all export folders; fails on any bad record."""
-    prep = Prepared(spark, data_dir, table)
+def csv_typed_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
+                   types: dict[str, str] | None = None) -> DataFrame:
+    """Typed rows of one CSV table over all export folders; fails on any bad record.
+
+    ``types`` maps ``table.column`` to a SQL type that replaces the inferred one.
+    """
+    prep = Prepared(spark, data_dir, table, types)
     if table not in prep.columns:
         raise KeyError(f"no CSV table named {table!r}")
     validated = prep.validated()
@@ -131,19 +139,15 @@ def csv_typed_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABL
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per CSV table: records, ragged records and whether it loads, is empty or fails."""
-    prep = Prepared(spark, data_dir)
-    counts = loading.load_counts(prep.validated())
-    report = prep.schemas.select("table_name").join(counts, "table_name", "left").select(
-        "table_name",
-        F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce("n_ragged", F.lit(0)).cast("bigint").alias("n_ragged"),
-        F.coalesce("n_bad", F.lit(0)).alias("_bad"))
-    status = (F.when(F.col("_bad") > 0, F.lit("failed"))
-              .when(F.col("n_records") == 0, F.lit("empty")).otherwise(F.lit("loaded")))
-    return report.select("table_name", "n_records", "n_ragged", status.alias("status"),
-                         F.when(status == "loaded", F.col("n_records")).otherwise(F.lit(0))
-                         .cast("bigint").alias("n_rows"))
+    """Per CSV table: records, ragged records and whether it loads, is empty or fails.
+
+    Types are inferred from the values themselves, so only a record with
+    another number of fields than its header can fail a table.
+    """
+    status = (F.when(F.col("n_ragged") > 0, "failed").when(F.col("n_records") == 0, "empty").otherwise("loaded"))
+    return csv_export.record_counts(_records(spark, data_dir)).select(
+        "table_name", "n_records", "n_ragged", status.alias("status"),
+        F.when(status == "loaded", F.col("n_records")).otherwise(0).alias("n_rows"))
 
 
 def _write_typed_tables(prep: Prepared, validated: DataFrame, target: str) -> None:
@@ -199,7 +203,8 @@ def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    expected: dict[str, str] | None = None, unique_keys=()) -> DataFrame:
+                    expected: dict[str, str] | None = None, unique_keys=(),
+                    types: dict[str, str] | None = None) -> DataFrame:
     """Stage every typed table, then publish all of them or none.
 
     Each run stages its tables under ``out_dir/staging/<run>``.  Only when no
@@ -210,11 +215,12 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     names to Spark DDL; a listed table without a file draws a warning and
     is loaded empty.  Tables named in ``unique_keys`` must also have a unique,
     non-NULL first column; a violation blocks publication like a bad record.
+    ``types`` maps ``table.column`` to a SQL type that replaces the inferred one.
     """
     out_dir = out_dir or new_work_dir(spark, "folder-load")
     run_id = uuid.uuid4().hex
     stage = f"{out_dir}/staging/{run_id}"
-    prep = Prepared(spark, data_dir)
+    prep = Prepared(spark, data_dir, types=types)
     validated = prep.validated(enforce_not_null=True)
     counts = {r["table_name"]: r for r in loading.load_counts(validated).collect()}
     _write_typed_tables(prep, validated, stage)
@@ -287,29 +293,36 @@ def export_batch_incremental_load(spark: SparkSession, data_dir: str,
     (``out_dir/tables/<table>/batch=<folder>``, dynamically overwritten, so a
     folder written twice after a stop is not duplicated); records with the
     wrong field count go to ``out_dir/rejected``; a ledger entry per folder is
-    written last.  A rerun skips folders already in the ledger.  When a new
-    folder changes a table's types, its earlier folders are written again, so
-    the tables always equal one load of all folders.
+    written last.  A rerun skips folders already in the ledger.  Each folder's
+    column profile is kept in ``out_dir/profiles``, so types follow from all
+    folders while only new ones are parsed.  When a new folder changes a
+    table's types, that table's earlier folders are written again, so the
+    tables always equal one load of all folders.
     """
     out_dir = out_dir or new_work_dir(spark, "incremental-load")
     ledger = f"{out_dir}/ledger"
+    lines = RetailData(spark, data_dir).csv_lines
     loaded = read_if_present(spark, ledger, LEDGER_SCHEMA)
-    catalog = csv_export.csv_catalog(RetailData(spark, data_dir).csv_lines)
     if loaded is None:
         loaded = spark.createDataFrame([], LEDGER_SCHEMA)
     done = loaded.select("batch").distinct()
-    new_files = catalog.join(done, "batch", "left_anti")
+    new_files = csv_export.csv_catalog(lines).join(done, "batch", "left_anti")
     if not new_files.isEmpty():
-        prep = Prepared(spark, data_dir)
-        validated = prep.validated()
-        pending = validated.join(done, "batch", "left_anti")
-        for table, columns in sorted(prep.columns.items()):
-            path = f"{out_dir}/tables/{table}"
-            rows = validated if _types_changed(spark, path, columns) else pending
+        records = csv_export.csv_records(lines.join(done, "batch", "left_anti")).checkpoint()
+        pending = csv_export.data_records(records)
+        columns_of = _columns_with_earlier(spark, records, done, f"{out_dir}/profiles")
+        changed = [t for t, columns in columns_of.items() if _types_changed(spark, f"{out_dir}/tables/{t}", columns)]
+        earlier = None
+        if changed:
+            earlier = csv_export.data_records(csv_export.csv_records(
+                lines.join(done, "batch", "left_semi")
+                .where(csv_export.table_name_of("file_name").isin(changed))).checkpoint())
+        for table, columns in sorted(columns_of.items()):
+            rows = pending.unionByName(earlier) if table in changed else pending
             typed = loading.typed_rows(rows.where(F.col("well_formed") & (F.col("table_name") == table)),
                                        columns, ("batch",))
             (typed.write.mode("overwrite").partitionBy("batch").option("partitionOverwriteMode", "dynamic")
-             .parquet(path))
+             .parquet(f"{out_dir}/tables/{table}"))
         (pending.where(~F.col("well_formed"))
          .select("batch", "file_name", "line_no", F.lit("field_count").alias("reason"),
                  F.col("text").alias("raw"))
@@ -329,6 +342,17 @@ def export_batch_incremental_load(spark: SparkSession, data_dir: str,
         "batch", "table_name", "n_loaded", "n_rejected")
 
 
+def _columns_with_earlier(spark: SparkSession, records: DataFrame, done: DataFrame, path: str) -> dict:
+    """Columns of every table from the profiles of folders loaded before and of new records, which are stored."""
+    fresh = profiling.column_profile(records, "batch")
+    (fresh.write.mode("overwrite").partitionBy("batch").option("partitionOverwriteMode", "dynamic").parquet(path))
+    # A stopped run may have left profiles of folders that are neither loaded nor here.
+    known = done.union(records.select("batch").distinct())
+    profiles = spark.read.schema(fresh.schema).parquet(path).join(known, "batch", "left_semi")
+    schema = profiling.infer_schema(profiling.merge_profiles(profiles))
+    return loading.columns_of(profiling.table_schemas(schema).collect())
+
+
 def _stored_schema(spark: SparkSession, path: str):
     """Schemas of a table's files, or None before its first rows; folder names stay text."""
     try:

@@ -171,24 +171,42 @@ def data_records(records: DataFrame) -> DataFrame:
             .withColumn("well_formed", F.size("fields") == F.size("header")))
 
 
-def table_columns(records: DataFrame) -> DataFrame:
-    """(table_name, ordinal, column_name) from the headers of the table's files.
+def _one_header() -> F.Column:
+    """The header of a table from the least (``header``) and greatest (``other``) of its files.
 
     Reading fails with a clear message when a table's files have different
     headers or a header names a column twice.
     """
-    head = F.col("header")
-    tables = headers(records).groupBy("table_name").agg(
-        F.min("header").alias("header"), F.max("header").alias("other"))
-    joined = F.array_join("header", ",", "")
-    checked = (F.when(~head.eqNullSafe(F.col("other")), F.raise_error(F.concat(
-                   F.lit("table "), "table_name", F.lit(": files have different headers: "), joined,
-                   F.lit(" and "), F.array_join("other", ",", "")))).when(
-                   F.size(F.array_distinct("header")) < F.size("header"), F.raise_error(F.concat(
-                       F.lit("table "), "table_name", F.lit(": repeated column name in header "), joined)))
-               .otherwise(head))
-    return tables.select("table_name", F.posexplode(checked).alias("_pos", "column_name")).select(
-        "table_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "column_name")
+    head, joined = F.col("header"), F.array_join("header", ",", "")
+    return (F.when(~head.eqNullSafe(F.col("other")), F.raise_error(F.concat(
+                F.lit("table "), "table_name", F.lit(": files have different headers: "), joined,
+                F.lit(" and "), F.array_join("other", ",", "")))).when(
+                F.size(F.array_distinct("header")) < F.size("header"), F.raise_error(F.concat(
+                    F.lit("table "), "table_name", F.lit(": repeated column name in header "), joined)))
+            .otherwise(head))
+
+
+def table_columns(heads: DataFrame, *keys: str) -> DataFrame:
+    """(table_name, ordinal, column_name) from the headers of the table's files; by ``keys`` too, if given."""
+    tables = heads.groupBy(*keys, "table_name").agg(F.min("header").alias("header"), F.max("header").alias("other"))
+    return tables.select(*keys, "table_name", F.posexplode(_one_header()).alias("_pos", "column_name")).select(
+        *keys, "table_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "column_name")
+
+
+def record_counts(records: DataFrame) -> DataFrame:
+    """Data records of each table, and how many of them differ from their header in field count.
+
+    One aggregation counts each file's records by their number of fields; the
+    group that the header falls into is that of the well-formed records.
+    """
+    is_header = F.col("record_idx") == 1
+    widths = records.groupBy("table_name", "batch", "file_name", F.size("fields").alias("width")).agg(
+        F.count_if(~is_header).alias("n"), F.max(F.when(is_header, F.col("fields"))).alias("header"))
+    ragged = F.when(F.col("header").isNull(), F.col("n")).otherwise(0)
+    return (widths.groupBy("table_name")
+            .agg(F.sum("n").alias("n_records"), F.sum(ragged).alias("n_ragged"),
+                 F.min("header").alias("header"), F.max("header").alias("other"))
+            .where(_one_header().isNotNull()).select("table_name", "n_records", "n_ragged"))
 
 
 def scan_raw(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
