@@ -95,6 +95,17 @@ def test_mix_meets_targets_within_a_document(docs):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in copies)
 
 
+def test_a_source_of_empty_texts_leaves_the_others_alone(spark, monkeypatch):
+    monkeypatch.setattr("tidewater.llm.cuts.SETTLED_ROWS", 20)
+    docs = spark.createDataFrame([(i, None if i % 3 else " \n", "empty") for i in range(90)]
+                                 + [(100 + i, "some words " * (1 + i % 5), "full") for i in range(90)],
+                                 "doc_id long, text string, source string")
+    copies = count_copies(docs).collect()
+    assert len(copies) == 180 and {r.copies for r in copies if r.source == "empty"} == {0}
+    full = [r for r in copies if r.source == "full"]
+    assert abs(sum(r.size * r.copies for r in full) - full[0].target) <= 5
+
+
 def test_odd_rows_have_defined_results(odd_docs, items):
     n = odd_docs.count()
     assert dedup_lines(odd_docs).count() == dedup_passages(odd_docs).count() == n

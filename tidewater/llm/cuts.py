@@ -33,7 +33,8 @@ class _Range:
 
     @property
     def open(self) -> bool:
-        return self.rows > SETTLED_ROWS and self.high - self.low > 1
+        # Without any size there is nothing to draw keys by, and every cut is as near.
+        return self.total > 0 and self.rows > SETTLED_ROWS and self.high - self.low > 1
 
 
 def _locate(ranges: list[_Range], values: np.ndarray, outside):
@@ -85,6 +86,7 @@ def cut_keys(rows: DataFrame, targets: list[tuple[int, float]]) -> list[int]:
 
     ``rows`` has the long columns part, key and size and is read several
     times, so callers persist it.  Rows with equal keys stay on one side.
+    A part without any size is cut at its lowest key.
     """
     sums = {x.part: x for x in rows.groupBy("part").agg(
         F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("total"),
@@ -102,7 +104,7 @@ def cut_keys(rows: DataFrame, targets: list[tuple[int, float]]) -> list[int]:
                         at[i] = _Range(piece.part, piece.low, piece.high, before, piece.total, piece.rows)
                         break
                     before += piece.total
-    last = _distinct(at)
+    last = _distinct([r for r in at if r.total])
     keys = (rows.where(_locate(last, np.arange(len(last)), -1) >= 0)
             .groupBy("part", "key").agg(F.sum("size").alias("size")).orderBy("part", "key").collect())
     result = []
