@@ -2,13 +2,14 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tidewater.llm.neighbours import learn_partitions, nearest
 from tidewater.llm.quality import keep_good, quality_score, train_quality
-from tidewater.llm.url_filter import judge_urls
+from tidewater.llm.url_filter import context_counts, judge_urls
 from tidewater.llm.warc import resolve_revisits
 
 
@@ -49,6 +50,19 @@ def test_url_rules_and_models(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), ["a/"], ["b/"]).count() == 0
 
 
+def test_varied_urls_share_no_context_counts(spark):
+    # Made-up URLs of random letters, with hundreds of thousands of different contexts.
+    draw = random.Random(3)
+    urls = [("".join(draw.choices("abcdefghijklmnopqrstuvwxyz/-", k=40)), i % 3 == 0) for i in range(2000)]
+    expected = {label: Counter((order, url[max(0, i - order):i], character)
+                               for url, accepted in urls if accepted == label for i in range(len(url))
+                               for order in range(6) for character in (None, url[i])) for label in (False, True)}
+    wanted = Counter((expected[False][x], expected[True][x]) for x in expected[False].keys() | expected[True].keys())
+    counts = context_counts(spark.createDataFrame(urls, "address string, accepted boolean").repartition(3))
+    found = counts.groupBy("rejected", "accepted").count().collect()
+    assert {(r.rejected, r.accepted): r["count"] for r in found} == wanted
+
+
 def test_more_parts_read_less_of_grouped_vectors():
     random_ = np.random.default_rng(6)
     data = random_.normal(size=(200, 16))[random_.integers(0, 200, 5000)] + 0.2 * random_.normal(size=(5000, 16))
