@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tidewater.llm.neighbours import learn_partitions, nearest
+from tidewater.llm.neighbours import Router, learn_partitions, nearest
 from tidewater.llm.quality import keep_good, quality_score, train_quality
 from tidewater.llm.url_filter import context_counts, judge_urls
 from tidewater.llm.warc import resolve_revisits
@@ -93,6 +93,22 @@ def test_neighbours_reach_their_recall(spark, n, part_rows):
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    rows = [(i, [1.0 + i, 1.0]) for i in range(40)]
+    vectors = spark.createDataFrame(rows + rows + [(30, [1.5, 1.0])], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id = 0").limit(1)).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(30, 0.5), *((i, float(i)) for i in range(1, 10))]
+
+
+def test_queries_in_small_parts_search_all(spark, monkeypatch):
+    by_sign = Router(np.zeros(2), 1.0, [np.array([[1.0, -1.0], [0.0, 0.0]]), np.zeros(2), np.eye(2), np.zeros(2)])
+    monkeypatch.setattr("tidewater.llm.neighbours.learn_partitions", lambda *_: by_sign)
+    vectors = spark.createDataFrame([(i, [i - 3.5, 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id in (0, 20)")).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found if r.query_id == 0] == list(range(1, 11))
+    assert len(found) == 20
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # A made-up capture history.
     at = lambda day, second=0: dt.datetime(2024, 1, day, 12, 0, second)

@@ -155,21 +155,25 @@ def _route(router, dim: int, probes: int):
 
 
 def _compare(k: int, dim: int):
-    """The k nearest candidates of each query in a block, by exact distances."""
+    """The k nearest vec_ids of each query among a block's candidates, by exact distances."""
     def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = []
         if queries.num_rows and candidates.num_rows:
+            candidates = candidates.sort_by("vec_id")
             ids = candidates.column("vec_id").to_numpy()
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
             a, b = (_matrix(t.column("embedding").combine_chunks(), dim) for t in (queries, candidates))
             lengths = (b * b).sum(1)
             for query, vector in zip(queries.column("vec_id").to_numpy(), a):
                 rough = lengths - 2 * (b @ vector)
                 rough[ids == query] = np.inf
-                last = np.partition(rough, k - 1)[k - 1] if len(rough) > k else np.inf
+                by_id = rough if len(starts) == len(ids) else np.minimum.reduceat(rough, starts)
+                last = np.partition(by_id, k - 1)[k - 1] if len(by_id) > k else np.inf
                 # Rounding may not cost a tie or a near one its place.
                 near = np.flatnonzero((rough <= last + 1e-9 * (1 + abs(last) + vector @ vector)) & (rough < np.inf))
                 exact = np.sqrt(((b[near] - vector) ** 2).sum(1))
-                best = np.lexsort((ids[near], exact))[:k]
+                best = np.lexsort((ids[near], exact))
+                best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]
                 found.append((np.full(len(best), query), ids[near][best], exact[best]))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
@@ -195,7 +199,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, part_rows: int
     neighbour.  Returns query_id, rank from 1, vec_id and score (the distance
     in double precision); ties go to the smaller vec_id, and a vec_id on
     several rows is listed once, at its nearest.  Null, zero, non-finite or
-    odd-length vectors take no part; no usable rows give no rows.
+    odd-length vectors take no part; no usable rows give no rows.  A query has
+    fewer than k neighbours only if the table has no more.
     """
     spark = vectors.sparkSession
     usable, dim = comparable_vectors(vectors)
@@ -208,15 +213,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, part_rows: int
     router = learn_partitions(learnt_from, max(PARTS, min(n_rows // part_rows, len(learnt_from) // SAMPLE_PER_PART)))
     shared = spark.sparkContext.broadcast(router)
     placed = usable.withColumn("part", _route(shared, dim, 1)[0])
-    sent = asked.withColumn("part", F.explode(_route(shared, dim, router.probes)))
     n_parts = len(router.layers[3])
-
-    def blocks_of(table: DataFrame, size: int):
-        """How many blocks each part of the table takes, as an array by part."""
-        sizes = {r.part: r["count"] for r in table.groupBy("part").count().collect()}
+    held = placed.groupBy("part").agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()
+    # A part with more than k vec_ids has k neighbours for any query; without such a part a query searches all.
+    ample = F.array(*(F.lit(r.part) for r in held if r.ids > k)).cast("array<int>")
+    likely = asked.withColumn("parts", _route(shared, dim, router.probes))
+    sent = likely.withColumn("part", F.explode(
+        F.when(F.arrays_overlap("parts", ample), F.col("parts"))
+        .otherwise(F.sequence(F.lit(0), F.lit(n_parts - 1))))).drop("parts")
+
+    def blocks_of(sizes: dict[int, int], size: int):
+        """How many blocks each part takes, as an array by part."""
         return F.array(*(F.lit(1 + sizes.get(i, 0) // size) for i in range(n_parts)))[F.col("part")]
 
-    query_blocks, candidate_blocks = blocks_of(sent, _QUERY_BLOCK), blocks_of(placed, _CANDIDATE_BLOCK)
+    query_blocks = blocks_of({r.part: r["count"] for r in sent.groupBy("part").count().collect()}, _QUERY_BLOCK)
+    candidate_blocks = blocks_of({r.part: r.rows for r in held}, _CANDIDATE_BLOCK)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1))
     own = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(1)), n.cast("long"))
     sent = sent.withColumn("q", own(query_blocks)).withColumn("c", every(candidate_blocks))
