@@ -1,13 +1,15 @@
 """Deduplication, decontamination, sharding and mixing against plain Python."""
 
 import brute
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm.decontamination import find_passages, is_contaminated, remove_contaminated
 from tidewater.llm.line_dedup import dedup_lines
 from tidewater.llm.mixing import count_copies, mix_sources, share_out
 from tidewater.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
-from tidewater.llm.passage_dedup import dedup_passages
+from tidewater.llm.passage_dedup import _suspects, dedup_passages
 from tidewater.llm.sharding import assign_shards, number_within_shards, record_size
 
 
@@ -32,6 +34,22 @@ def test_passages_stay_where_they_start_first(docs, texts):
     assert rows(dedup_passages(docs)) == sorted(brute.kept_words(texts), key=str)
 
 
+def test_windows_around_a_common_line_are_spread_over_groups():
+    class Repeated:
+        @staticmethod
+        def maybe_repeated(hashes):
+            found, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            # Neighbouring windows share an anchor, so only those of many documents count.
+            return counts[at] > 50
+
+    line = " ".join(f"licence{i}" for i in range(12))
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(15)), line, *(f"b{i}x{j}" for j in range(15))]) for i in range(300)]
+    batch = pa.record_batch([pa.array(texts), pa.array(range(300), pa.int64()), pa.array([0] * 300, pa.int32())],
+                            ["text", "doc", "version"])
+    sizes = [len(keys.as_py()) // 8 for found in _suspects(Repeated, 20, 16)([batch]) for keys in found.column("keys")]
+    assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 16
+
+
 def test_contamination_counts_words_and_items(docs, texts, items):
     found = find_passages(docs, items[0], columns=["doc_id"])
     got = rows(found.select("doc_id", "matches.n_words", "matches.n_hit", "matches.items"))

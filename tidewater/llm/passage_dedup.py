@@ -148,8 +148,10 @@ def _suspects(repeated: RepeatFilter, width: int, n_groups: int):
             windows = Windows(block, width)
             keep = repeated.maybe_repeated(windows.anchors)
             if keep.any():
-                parts.append((windows.hashes(0)[keep], windows.hashes(1)[keep].astype(np.uint32),
-                              (windows.anchors[keep] >> np.uint64(33)) % np.uint64(n_groups),
+                keys = windows.hashes(0)[keep]
+                # By the window, not its anchor: a common anchor may stand in ever new windows.
+                parts.append((keys, windows.hashes(1)[keep].astype(np.uint32),
+                              (keys >> np.uint64(33)) % np.uint64(n_groups),
                               windows.documents[keep] + n_docs, windows.places[keep].astype(np.uint64),
                               block.column("doc"), block.column("version")))
                 n += int(keep.sum())
