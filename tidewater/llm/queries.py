@@ -16,6 +16,7 @@ from tidewater.llm.mixing import count_copies
 from tidewater.llm.near_dedup import near_duplicate_groups
 from tidewater.llm.neighbours import nearest
 from tidewater.llm.passage_dedup import dedup_passages
+from tidewater.llm.phrases import mine_phrases
 from tidewater.llm.quality import ACCEPT, quality_score, train_quality
 from tidewater.llm.sharding import assign_shards, number_within_shards, record_size
 from tidewater.llm.url_filter import judge_urls
@@ -94,3 +95,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def close_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most closely bound phrases of each language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
