@@ -28,7 +28,7 @@ _TURNS = {
 }
 _ROLE, _ROLE_END, _TURN_END = "[ROLE]", "[/ROLE]", "</s>"
 _NAMES = r"/?(?:s>|INST\]|SYSTEM_PROMPT\]|ROLE\])"
-_TURN_ENDS = r"(?<=</s>|\[/INST\]|\[/SYSTEM_PROMPT\])"
+_TURN_ENDS = r"</s>|\[/INST\]|\[/SYSTEM_PROMPT\]"
 
 
 def escape(text: Column) -> Column:
@@ -101,21 +101,22 @@ def format_chats(events: DataFrame) -> DataFrame:
 
 def read_turns(text: Column) -> Column:
     """The (role, text) turns of a formatted chat."""
-    ends = F.split(F.substr(text, F.lit(len(_START) + 1)), _TURN_ENDS, -1)
+    pieces = F.split(F.substr(text, F.lit(len(_START) + 1)), _TURN_ENDS, -1)  # the last one is empty
 
     def turn(piece: Column) -> Column:
-        cut = lambda before, after: F.substr(piece, F.lit(len(before) + 1), F.length(piece) - len(before) - len(after))
-        role, said = F.lit("assistant"), cut("", _TURN_END)
-        name = F.substring_index(piece, _ROLE_END, 1)
-        role = F.when(piece.startswith(_ROLE), unescape(F.substr(name, F.lit(len(_ROLE) + 1)))).otherwise(role)
-        said = (F.when(piece.startswith(_ROLE), F.substr(said, F.length(name) + len(_ROLE_END) + 1)).otherwise(said))
+        after = lambda opening: F.substr(piece, F.length(opening) + 1)
+        named = F.substring_index(piece, _ROLE_END, 1)
+        role, said = F.lit("assistant"), piece
         for known in ("user", "system"):
-            before, after = _TURNS[known]
-            role = F.when(piece.startswith(before), F.lit(known)).otherwise(role)
-            said = F.when(piece.startswith(before), cut(before, after)).otherwise(said)
+            opening = F.lit(_TURNS[known][0])
+            role = F.when(F.startswith(piece, opening), F.lit(known)).otherwise(role)
+            said = F.when(F.startswith(piece, opening), after(opening)).otherwise(said)
+        other = F.startswith(piece, F.lit(_ROLE))
+        role = F.when(other, unescape(F.substr(named, F.lit(len(_ROLE) + 1)))).otherwise(role)
+        said = F.when(other, after(F.concat(named, F.lit(_ROLE_END)))).otherwise(said)
         return F.struct(role.alias("role"), unescape(said).alias("text"))
 
-    return F.transform(F.slice(ends, 1, F.size(ends) - 1), turn)
+    return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), turn)
 
 
 def read_loss(text: Column, loss: Column) -> Column:
