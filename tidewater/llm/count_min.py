@@ -39,11 +39,12 @@ def _cells(hashes: np.ndarray, row: int, width_log2: int) -> np.ndarray:
     return (hashes >> np.uint64(32 * row)) & np.uint64((1 << width_log2) - 1)
 
 
-def count_min(table: DataFrame, hashes: Hashes, width_log2: int) -> DataFrame:
+def count_min(table: DataFrame, hashes: Hashes, width_log2: int, at_least: int | None = None) -> DataFrame:
     """The merged sketch of all hashes that ``hashes`` draws from the table's batches.
 
     ``hashes`` yields arrays of well mixed 64-bit hashes, one element for each
-    occurrence.  A row of the result holds the counters of one range of cells.
+    occurrence.  A row of the result holds the counters of one range of cells, or
+    with ``at_least`` a bit for each that tells whether it reaches that number.
     """
     def partial(batches):
         gathered, n = [], 0
@@ -58,7 +59,7 @@ def count_min(table: DataFrame, hashes: Hashes, width_log2: int) -> DataFrame:
 
     n_ranges = ROWS << (width_log2 - RANGE_LOG2)
     return (table.mapInArrow(partial, _SCHEMA)
-            .repartition(min(n_ranges, 64), "sketch_row", "cells").mapInArrow(_add, _SCHEMA))
+            .repartition(min(n_ranges, 64), "sketch_row", "cells").mapInArrow(_add(at_least), _SCHEMA))
 
 
 def _count(hashes: np.ndarray, width_log2: int) -> Iterator[pa.RecordBatch]:
@@ -77,16 +78,20 @@ def _count(hashes: np.ndarray, width_log2: int) -> Iterator[pa.RecordBatch]:
                                binaries(np.split(packed, cuts[1:]))], ["sketch_row", "cells", "counts"])
 
 
-def _add(batches):
-    sums: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        for row, cells, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            packed = np.frombuffer(counts, np.uint32)
-            total = sums.setdefault((row, cells), np.zeros(1 << RANGE_LOG2, np.uint32))
-            np.add.at(total, packed & np.uint32((1 << RANGE_LOG2) - 1), packed >> np.uint32(RANGE_LOG2))
-    for (row, cells), total in sums.items():
-        yield pa.record_batch([pa.array([row], pa.int32()), pa.array([cells], pa.int32()), binaries([total])],
-                              ["sketch_row", "cells", "counts"])
+def _add(at_least: int | None):
+    def run(batches):
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for row, cells, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                packed = np.frombuffer(counts, np.uint32)
+                total = sums.setdefault((row, cells), np.zeros(1 << RANGE_LOG2, np.uint32))
+                np.add.at(total, packed & np.uint32((1 << RANGE_LOG2) - 1), packed >> np.uint32(RANGE_LOG2))
+        for (row, cells), total in sums.items():
+            if at_least is not None:
+                total = np.packbits(total >= at_least, bitorder="little")
+            yield pa.record_batch([pa.array([row], pa.int32()), pa.array([cells], pa.int32()), binaries([total])],
+                                  ["sketch_row", "cells", "counts"])
+    return run
 
 
 class AtLeast:
@@ -95,21 +100,14 @@ class AtLeast:
     One bit for each cell answers that, so only bitmaps leave the merged sketch.
     """
 
-    def __init__(self, sketch: DataFrame, n: int, width_log2: int):
-        def bits(batches):
-            for batch in batches:
-                if batch.num_rows:
-                    packed = [np.packbits(np.frombuffer(x, np.uint32) >= n, bitorder="little")
-                              for x in batch.column("counts").to_pylist()]
-                    yield pa.record_batch([batch.column(0), batch.column(1), binaries(packed)], batch.schema.names)
-
+    def __init__(self, table: DataFrame, hashes: Hashes, n: int, width_log2: int):
         bitmap = np.zeros((ROWS, (1 << width_log2) // 8), np.uint8)
-        for row in sketch.mapInArrow(bits, _SCHEMA).collect():
+        for row in count_min(table, hashes, width_log2, n).collect():
             found = np.frombuffer(row.counts, np.uint8)
             at = row.cells << (RANGE_LOG2 - 3)
             bitmap[row.sketch_row, at:at + len(found)] = found
         self.width_log2 = width_log2
-        self.bitmap = sketch.sparkSession.sparkContext.broadcast(bitmap)
+        self.bitmap = table.sparkSession.sparkContext.broadcast(bitmap)
 
     def test(self, hashes: np.ndarray) -> np.ndarray:
         """False only where a hash certainly occurs fewer than ``n`` times."""

@@ -11,6 +11,7 @@ than its parts.
 
 from __future__ import annotations
 
+from collections import Counter
 from hashlib import blake2b
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow_text import LOWER, Block, binaries, blocks, gram_hashes
-from tidewater.llm.count_min import AtLeast, count_min, width_for
+from tidewater.llm.count_min import AtLeast, width_for
 from tidewater.llm.quotient_filter import SCHEMA, NgramFilter
 from tidewater.session import new_work_dir
 
@@ -29,7 +30,7 @@ SCORE_SCALE = 2_000_000
 # Words that one pass over the texts can number: 12 bytes for each go to every task.
 WORDS_AT_ONCE = 1 << 22
 # Occurrences that a task gathers before it counts them, and those that one merging step may meet.
-_GATHER, _PART = 2_000_000, 1_000_000
+_GATHER = _PART = 1_000_000
 _SALTS = 64
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -100,24 +101,38 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, top: int | None = 2000) -
                           .applyInArrow(_merge(layout, min_count), "ids array<long>, a long"), f"phrases-{n}")
         grams = grams.union(frequent)
         if n < MAX_WORDS:
-            width = width_for(frequent.count())
-            shorter = AtLeast(count_min(frequent, _id_hashes, width), 1, width)
+            shorter = AtLeast(frequent, _id_hashes, 1, width_for(frequent.count()))
     return _best(_score(grams), words, languages, top)
 
 
 def _count_words(batches):
-    """Count words over some blocks; the row without a word has all words of a language."""
-    for block in blocks(batches, size=8 << 20):
+    """Count words over many blocks at once; the row without a word has all words of a language."""
+    def pack(parts):
+        languages, words, hashes, counts = zip(*parts)
+        found, first, at = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        totals = np.zeros(len(found), np.int64)
+        np.add.at(totals, at, np.concatenate(counts))
+        take = lambda columns: pa.concat_arrays(columns).take(pa.array(first))
+        yield pa.record_batch([take(languages), take(words), pa.array(found.view(np.int64)), pa.array(totals)],
+                              ["lang", "word", "hash", "a"])
+
+    parts, gathered, totals = [], 0, Counter()
+    for block in blocks(batches):
         tokens = _Tokens(block)
-        _, first, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
-        names = np.array(tokens.languages, object)
-        yield pa.record_batch([
-            pa.array(names[tokens.documents[first]], pa.string()), tokens.spelled(first),
-            pa.array(tokens.hashes[first].view(np.int64)), pa.array(counts)], ["lang", "word", "hash", "a"])
-        found, at = np.unique(names.astype(str), return_inverse=True)
-        totals = np.bincount(at, tokens.words.counts, len(found)).astype(np.int64)
-        yield pa.record_batch([pa.array(found, pa.string()), pa.nulls(len(found), pa.string()),
-                               pa.array(np.zeros(len(found), np.int64)), pa.array(totals)], ["lang", "word", "hash", "a"])
+        found, first, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
+        languages = np.array(tokens.languages, object)[tokens.documents[first]]
+        parts.append((pa.array(languages, pa.string()), tokens.spelled(first), found, counts))
+        gathered += len(found)
+        for lang, n in zip(tokens.languages, tokens.words.counts.tolist()):
+            totals[lang] += n
+        if gathered >= _GATHER:
+            yield from pack(parts)
+            parts, gathered = [], 0
+    if gathered:
+        yield from pack(parts)
+    yield pa.record_batch([pa.array(totals, pa.string()), pa.nulls(len(totals), pa.string()),
+                           pa.array([0] * len(totals), pa.int64()), pa.array(totals.values(), pa.int64())],
+                          ["lang", "word", "hash", "a"])
 
 
 def _number_words(docs: DataFrame, words: DataFrame, n_words: int, stored) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.count_min import AtLeast, count_min, width_for
+from tidewater.llm.count_min import AtLeast, width_for
 from tidewater.session import new_work_dir
 
 DIGEST_BYTES = 16
@@ -67,8 +67,7 @@ def prefix_trie(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     root = paths.agg(F.count("*").alias("n_convs"), F.min("conv").alias("owner"), F.max("turns").alias("longest"),
                      F.sum("turns").alias("turns")).first()
 
-    width = width_for(root.turns or 0)
-    shared = AtLeast(count_min(paths.select("digests"), _digest_hashes, width), 2, width)
+    shared = AtLeast(paths.select("digests"), _digest_hashes, 2, width_for(root.turns or 0))
     members = paths.select("conv", "digests").mapInArrow(
         _maybe_shared(shared), "digest binary, conv long, depth int, turns int")
     nodes = members.groupBy("digest").agg(F.count("*").alias("n_convs"), F.min("conv").alias("owner"),
