@@ -43,7 +43,7 @@ class _Tokens:
 
     def __init__(self, block: Block):
         self.words = words = block.words(lower=True, alphabet=_INSIDE)
-        languages = [x or UNKNOWN_LANG for x in block.rows.column("lang").to_pylist()]
+        languages = [UNKNOWN_LANG if x is None else x for x in block.rows.column("lang").to_pylist()]
         codes = {x: int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in set(languages)}
         self.languages, self.documents = languages, words.documents()
         self.hashes = words.hashes() ^ np.array([codes[x] for x in languages], np.uint64)[self.documents]
