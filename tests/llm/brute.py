@@ -52,7 +52,7 @@ def contamination(docs, items, width=13):
                 if met := windows.get(tuple(words[s:s + n])):
                     found |= met
                     hit[s:s + n] = [True] * n
-        yield i, len(words), sum(hit), sorted(found)
+        yield i, len(words), sum(hit), sorted(found - {None})
 
 
 def near_duplicate_groups(docs, width, percent=80):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrow_text import ALPHANUMERIC, Block, blocks, segment_hashes, text_bytes
 from tidewater.llm.sketches import text_size
+from tidewater.session import new_work_dir
 
 WINDOW = 13
 # Benchmark text sent to the tasks at once; more takes further passes.
@@ -24,6 +25,8 @@ PIECE_BYTES = 16 << 20
 SHARD_BYTES = 4 << 20
 # Suffixes are ordered by this many words, in steps of four 16-bit word codes.
 _STEPS = (0, 4, 8, 12)
+# Stands for the id of items that have none.
+_UNNAMED = -(1 << 63)
 MATCHES = ("struct<n_words: long, n_hit: long, items: array<long>, "
            "spans: array<struct<start: long, length: long>>>")
 
@@ -159,7 +162,7 @@ def _search(index, columns: list[str], matches: str, again: bool):
                 starts = words.bounds[docs] + found.field("start").to_numpy()
                 np.add.at(change, starts, 1)
                 np.subtract.at(change, starts + found.field("length").to_numpy(), 1)
-            owners, items = np.unique(np.stack([owners, items]), axis=1)
+            owners, items = np.unique(np.stack([owners, items])[:, items != _UNNAMED], axis=1)
             hit = np.cumsum(change) > 0  # marks between documents are never hit
             edges = np.diff(np.concatenate(([0], hit, [0])).astype(np.int8))
             starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
@@ -186,12 +189,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, columns: list[str] | No
     length in words of each longest match).
 
     Null or empty texts have no words and match nothing; items without words
-    or without an id are ignored.  A column named as ``matches`` is replaced.
+    are ignored.  The words of items without an id count as hit, but ``items``
+    can't name them.  A column named as ``matches`` is replaced.
     """
     if not 1 <= width <= 16:
         raise ValueError("width must be 1 to 16 words")
     columns = [c for c in (docs.columns if columns is None else columns) if c != matches]
-    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
+    benchmark = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(_UNNAMED)).alias("item_id"),
+                                 "text").dropna()
     n_pieces = 1 + text_size(benchmark) // PIECE_BYTES
     kept = list(dict.fromkeys([*columns, "text"]))
     found = docs.select(kept)
@@ -203,6 +208,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, columns: list[str] | No
         schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in out),
                             f"`{matches}` {MATCHES}"])
         found = found.mapInArrow(_search(index, out, matches, again=k > 0), schema)
+        if k < n_pieces - 1:  # so that tasks hold one index at a time
+            path = new_work_dir(docs.sparkSession, "benchmark-passages")
+            found.write.parquet(path)
+            found = docs.sparkSession.read.parquet(path)
+            index.destroy()
     return found
 
 
