@@ -5,6 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidewater.llm.decontamination import find_passages, is_contaminated, remove_contaminated
 from tidewater.llm.line_dedup import dedup_lines
 from tidewater.llm.mixing import count_copies, mix_sources, share_out
@@ -13,6 +15,11 @@ from tidewater.llm.passage_dedup import _suspects, dedup_passages
 from tidewater.llm.sharding import assign_shards, number_within_shards, record_size
 
 
+def prose(seed, n):
+    draw = np.random.default_rng(seed)
+    return " ".join("".join(draw.choice(list("abcdefgh"), 5)) for _ in range(n))
+
+
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
@@ -23,7 +30,7 @@ def items(spark, texts):
     words = long[3].split()
     made = [(1, " ".join(words[5:40])), (2, long[5][:90].upper()), (3, "newsletter TODAY"), (4, None), (5, "..."),
             (None, "one"), (6, "same word " * 40), (6, long[7][:200])]
-    return spark.createDataFrame(made, "item_id long, text string"), [x for x in made if x[0]]
+    return spark.createDataFrame(made, "item_id long, text string"), made
 
 
 def test_lines_stay_in_the_first_document(docs, texts):
@@ -144,3 +151,21 @@ def test_no_rows_give_no_rows(no_docs, items):
                    near_duplicate_groups(no_docs), keep_one_of_each_group(no_docs), assign_shards(no_docs, 4),
                    count_copies(no_docs), mix_sources(no_docs)):
         assert result.count() == 0
+
+
+def test_words_of_unnamed_items_are_hit(spark):
+    text = prose(77, 40)
+    items = spark.createDataFrame([(None, text), (3, text[-120:]), (None, None)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, text), (2, "nothing of it")], "doc_id long, text string")
+    found = {r.doc_id: r.matches for r in find_passages(documents, items).collect()}
+    assert found[1].n_hit == found[1].n_words > 0 and list(found[1]["items"]) == [3] and found[2].n_hit == 0
+
+
+def test_mix_meets_targets_whatever_texts_are_made_of(spark):
+    """Numbers, symbols and prose get very different quality weights."""
+    made = {"numbers": lambda i: f"{i} {i * 7} 12 {i % 9}", "prose": lambda i: prose(i, 9), "symbols": lambda i: f"# {i} % &"}
+    rows = [(i, make(i), source) for k, (source, make) in enumerate(made.items()) for i in range(k * 10_000, k * 10_000 + 2500)]
+    copies = count_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    sources = copies.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"),
+                                           F.max("size").alias("largest")).collect()
+    assert len(sources) == 3 and all(abs(r.taken - r.target) <= r.largest for r in sources)

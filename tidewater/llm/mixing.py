@@ -41,9 +41,10 @@ def _traits(texts: pa.Array) -> pa.Array:
 def with_draws(docs: DataFrame, size: str = "size", draw: str = "draw") -> DataFrame:
     """Add each document's size in words and its sampling key; the same on every run."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 0.5) / F.lit(float(1 << 53))
-    key = -F.log(uniform) / F.col("_traits.weight")
+    key = F.greatest(-F.log(uniform), F.lit(1e-17)) / F.col("_traits.weight")  # rounding may give log(1)
     return (docs.withColumn("_traits", _traits("text"))
-            .withColumn(draw, ((1 - F.exp(-key)) * F.lit(float(1 << 62))).cast("long"))
+            # The logarithm, from -40 to 7, keeps large keys as far apart as small ones.
+            .withColumn(draw, ((F.log(key) + 64) * F.lit(float(1 << 56))).cast("long"))
             .withColumn(size, F.col("_traits.size")).drop("_traits"))
 
 
