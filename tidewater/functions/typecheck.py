@@ -97,6 +97,8 @@ def exact(value: Column, spark_type: str) -> Column:
     """The value of a stripped field as ``spark_type``, or NULL where it doesn't parse or fit exactly."""
     if spark_type == "string":
         return value
+    if spark_type == "numeric text":  # numbers with more digits than a decimal holds
+        return F.when(is_numeric(value), value)
     if spark_type.startswith("decimal"):
         places = int(spark_type.rstrip(") ").rpartition(",")[2])
         fits = is_numeric(value) & (decimal_places(value) <= places)

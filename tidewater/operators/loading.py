@@ -41,6 +41,23 @@ def validate(data: DataFrame, schemas: DataFrame, enforce_not_null: bool = False
     return rec.withColumn("reason", reason)
 
 
+def declared_values(columns: list[tuple[str, str, bool]]) -> tuple[list[F.Column], F.Column]:
+    """Typed columns for a declared schema, and what is wrong with a record (NULL for a good one).
+
+    Takes (name, spark type, nullable) triples in the order of the fields.  Text
+    keeps its characters; blank fields of other columns are NULL.
+    """
+    typed, wrong = [], F.when(~F.col("well_formed"), F.lit("field count"))
+    for i, (name, kind, nullable) in enumerate(columns):
+        raw = F.get("fields", F.lit(i))
+        given = raw if kind == "string" else F.nullif(tc.stripped(raw), F.lit(""))
+        value = tc.exact(given, kind)
+        broken = value.isNull() & (given.isNotNull() | F.lit(not nullable))
+        typed.append(value.alias(name))
+        wrong = wrong.when(broken, F.concat(F.lit(f"column {name}: "), F.coalesce(raw, F.lit("NULL"))))
+    return typed, wrong
+
+
 def ddl_of(columns: list[tuple[str, str, bool]]) -> str:
     """Spark DDL for (name, spark type, nullable) triples."""
     return ", ".join("`" + n.replace("`", "``") + "` " + t for n, t, _ in columns)

@@ -186,7 +186,7 @@ def _latest_commit(spark: SparkSession, out_dir: str):
     return commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
 
 
-def _publish(spark: SparkSession, out_dir: str, run_id: str, names: list[str]) -> None:
+def publish(spark: SparkSession, out_dir: str, run_id: str, names: list[str]) -> None:
     """Make the tables staged by a run the ones that readers see."""
     spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc).isoformat(), names)],
@@ -241,7 +241,7 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
             warnings.warn(f"not published: {err}")
             ok = False
     if ok:
-        _publish(spark, out_dir, run_id, names)
+        publish(spark, out_dir, run_id, names)
     rows = [(t, counts[t]["n_records"] if t in counts else 0, counts[t]["n_bad"] if t in counts else 0, ok)
             for t in names]
     return spark.createDataFrame(rows, "table_name string, n_records bigint, n_bad bigint, published boolean")
@@ -266,14 +266,7 @@ def declared_schema_load(spark: SparkSession, data_dir: str, table: str = "fisca
     other = heads.where(~F.col("header").eqNullSafe(names)).orderBy("batch", "file_name").first()
     if other:
         raise LoadFailed(f"{other.batch}/{other.file_name}: header {other.header} is not the declared {columns.names}")
-    typed, wrong = [], F.when(~F.col("well_formed"), F.lit("field count"))
-    for i, c in enumerate(columns):
-        raw, kind = F.get("fields", F.lit(i)), c.dataType.simpleString()
-        given = raw if kind == "string" else F.nullif(tc.stripped(raw), F.lit(""))
-        value = tc.exact(given, kind)
-        broken = value.isNull() & (given.isNotNull() | F.lit(not c.nullable))
-        typed.append(value.alias(c.name))
-        wrong = wrong.when(broken, F.concat(F.lit(f"column {c.name}: "), F.coalesce(raw, F.lit("NULL"))))
+    typed, wrong = loading.declared_values([(c.name, c.dataType.simpleString(), c.nullable) for c in columns])
     data = csv_export.data_records(records)
     bad = (data.select("batch", "file_name", "record_no", wrong.alias("reason")).where(F.col("reason").isNotNull())
            .orderBy("batch", "file_name", "record_no").first())
@@ -281,7 +274,7 @@ def declared_schema_load(spark: SparkSession, data_dir: str, table: str = "fisca
         raise LoadFailed(f"{bad.batch}/{bad.file_name} record {bad.record_no}: {bad.reason}")
     run_id = uuid.uuid4().hex
     data.select(*typed).write.parquet(f"{out_dir}/staging/{run_id}/{table}")
-    _publish(spark, out_dir, run_id, [table])
+    publish(spark, out_dir, run_id, [table])
     return read_published(spark, out_dir, table)
 
 

@@ -125,13 +125,15 @@ def split_fields(text) -> F.Column:
                        .otherwise(f))
 
 
-def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, carriage_returns: bool = False) -> DataFrame:
     """Every record of every table file, header included.
 
     Columns: batch, file_name, table_name, record_idx (1 = header), line_no
     of the record's first line, text (lines joined with newlines) and fields.
     Single-line records (the vast majority) skip the grouping step; only
-    lines of multi-line records are shuffled together.
+    lines of multi-line records are shuffled together.  With
+    ``carriage_returns``, one at the end of a line belongs to the line end,
+    unless a quoted field goes on in the next line.
     """
     keys = ["batch", "file_name"]
     # Inside a quoted field a line reads as if a quote stood before it.
@@ -141,6 +143,10 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
         *keys, "line_no", "line", from_outside.alias("_from_outside"), from_inside.alias("_from_inside"))
     csv = record_starts(csv, keys, chunk_lines)
     open_after = F.when(F.col("_inside"), F.col("_from_inside")).otherwise(F.col("_from_outside"))
+    if carriage_returns:
+        csv = csv.withColumn("_open", open_after).withColumn(
+            "line", F.when(F.col("_open"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", "")))
+        open_after = F.col("_open")
     whole = ~F.col("_inside") & ~open_after
     single = csv.where(whole).select(*keys, "record_idx", "line_no", F.col("line").alias("text"))
     multi = (csv.where(~whole).groupBy(*keys, "record_idx")
