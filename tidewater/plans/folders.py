@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import typecheck as tc
 from tidewater.operators import loading
 from tidewater.plans.ingest import publish
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, stored
 from tidewater.sources import csv_export, csv_folder
 from tidewater.sources.table_script import Column, declared_tables
 
@@ -69,8 +69,8 @@ def declared_database_load(spark: SparkSession, folder: str, script: str, out_di
     records = None
     if present:
         lines = csv_folder.csv_lines(spark, folder).where(name.isin(present))
-        records = (csv_export.csv_records(lines, carriage_returns=True).where("record_idx > 1")
-                   .select("table_name", "batch", "file_name", (F.col("record_idx") - 1).alias("record_no"), "fields").checkpoint())
+        records = stored(csv_export.csv_records(lines, carriage_returns=True).where("record_idx > 1")
+                         .select("table_name", "batch", "file_name", (F.col("record_idx") - 1).alias("record_no"), "fields"))
     report, staged = [], {}
     for table, columns in tables.items():
         n_records = n_bad = 0

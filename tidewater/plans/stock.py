@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.expressions import to_day
 from tidewater.functions.typecheck import exact, is_numeric
 from tidewater.operators.forecast import add_months, units_by_month
+from tidewater.operators.fifo import first_in_first_out
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
 from tidewater.sources.csv_export import field, table_documents
@@ -27,6 +28,25 @@ def _quantity(name: str) -> F.Column:
     return F.when(is_numeric(field(name)), field(name).try_cast(QUANTITY))
 
 
+def stock_movements(spark: SparkSession, data_dir: str, types=INCOMING + OUTGOING) -> DataFrame:
+    """Every movement of the given types: variant, location, time and signed change."""
+    moves = table_documents(RetailData(spark, data_dir).csv_lines, ["stock_movements"])
+    sign = F.when(field("movement_type").isin(*INCOMING), 1).when(field("movement_type").isin(*OUTGOING), -1)
+    return moves.where(field("movement_type").isin(*types)).select(
+        *[exact(field(c), "bigint").alias(c) for c in ("product_variant_id", "location_id")],
+        exact(field("occurred_at"), "timestamp_ntz").alias("at"),
+        (_quantity("quantity") * sign).cast(QUANTITY).alias("change")).dropna()
+
+
+def stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the units of each arrival lay in stock before they left, and what is left of them.
+
+    All locations of a variant are one stock, so transfers between them don't count.
+    """
+    types = [t for t in INCOMING + OUTGOING if not t.startswith("transfer")]
+    return first_in_first_out(stock_movements(spark, data_dir, types), "product_variant_id")
+
+
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance of every variant and location after all its movements, and where it fell below zero.
 
@@ -34,12 +54,8 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     within a day, then from day to day, so that no task holds the whole
     history of a busy variant.
     """
-    moves = table_documents(RetailData(spark, data_dir).csv_lines, ["stock_movements"])
-    sign = F.when(field("movement_type").isin(*INCOMING), 1).when(field("movement_type").isin(*OUTGOING), -1)
     place = ["product_variant_id", "location_id"]
-    moves = moves.select(*[exact(field(c), "bigint").alias(c) for c in place],
-                         exact(field("occurred_at"), "timestamp_ntz").alias("at"),
-                         (_quantity("quantity") * sign).cast(QUANTITY).alias("change")).dropna()
+    moves = stock_movements(spark, data_dir)
     times = moves.groupBy(*place, "at").agg(F.sum("change").alias("change"), F.count("*").alias("n"))
     day = [*place, to_day("at").alias("day")]
     within = Window.partitionBy(*day).orderBy("at")

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (partition
 # coalescing, skew-join splitting, broadcast conversion from measured sizes)
@@ -59,3 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()

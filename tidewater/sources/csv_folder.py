@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import broadcast_if_small
+from tidewater.session import stored
 
 
 def _csv_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,13 +46,13 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     whose name starts with ``_`` or ``.`` are hidden from Spark.
     """
     # Stored, since another reading could cut the splits elsewhere.
-    lines = _csv_text(spark, folder).select(
+    lines = stored(_csv_text(spark, folder).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).checkpoint()
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
     splits = lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     batch, name = _place(F.col("path"), folder)
-    splits = splits.select("path", "split", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-                           batch.alias("batch"), name.alias("file_name")).checkpoint()
+    splits = stored(splits.select("path", "split", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+                           batch.alias("batch"), name.alias("file_name")))
     return lines.join(broadcast_if_small(splits), ["path", "split"]).select(
         "batch", "file_name", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
