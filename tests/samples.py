@@ -21,6 +21,6 @@ def sf_dir(scale: str = "sf0.01") -> str:
 
 def duck_for(folder: str):
     con = duckdb.connect()
-    for name in RETAIL_TABLES:
+    for name in (*RETAIL_TABLES, "events"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

@@ -43,6 +43,20 @@ def test_files_are_released_when_whole(spark, tmp_path):
     assert released_records(spark, work).count() == 5
 
 
+def test_grown_files_are_released_again(spark, tmp_path):
+    folder, work, at = str(tmp_path / "in"), str(tmp_path / "work"), dt.datetime(2026, 1, 1)
+    lines = csv_lines({("b", "x.csv"): "id\n1\n2\n3\n4"})
+    run = lambda work: [tuple(r)[2:] for r in stream_complete_files(spark, folder, work).collect()]
+    _arrive(spark, folder, "csv_lines", lines[:3], LINES)
+    _arrive(spark, folder, "csv_chunks", [(1, "b", "x.csv", 1, 3, True, at)], CHUNKS)
+    assert run(work) == [(3, 3, "complete", 2)]
+    _arrive(spark, folder, "csv_chunks", [(2, "b", "x.csv", 4, 2, True, at)], CHUNKS)
+    assert run(work) == [(5, 3, "incomplete", 0)]
+    _arrive(spark, folder, "csv_lines", lines[3:], LINES)
+    assert run(work) == run(str(tmp_path / "fresh")) == [(5, 5, "complete", 4)]
+    assert released_records(spark, work).count() == 4
+
+
 def test_all_files_of_the_sample(spark):
     folder = sf_dir("sf0.001")
     got = {(r.batch, r.file_name): r for r in stream_complete_files(spark, folder).collect()}
@@ -67,6 +81,8 @@ def test_learned_forecast_ignores_its_own_and_later_months(spark):
     months = [dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(39)]
     rows = [(p, m, (7 * p + i * i) % 23) for p in range(6) for i, m in enumerate(months)]
     changed = [(p, m, u + (100 if m >= dt.date(2026, 2, 1) else 0)) for p, m, u in rows]
+    # Products first sold in a test month bring empty months before it.
+    changed += [(p, m, 40 if m >= dt.date(2026, 2, 1) else 0) for p in range(10, 14) for m in months]
 
     def run(data):
         series = spark.createDataFrame(data, "product_id long, month date, units long").repartition(1).sortWithinPartitions("product_id", "month")
@@ -74,5 +90,5 @@ def test_learned_forecast_ignores_its_own_and_later_months(spark):
         return {(r.product_id, r.month): r.forecast for r in found if r.month <= dt.date(2026, 2, 1)}
 
     before, after = run(rows), run(changed)
-    assert before.keys() == after.keys() and len(before) == 12
+    assert before.keys() <= after.keys() and len(before) == 12
     assert all(abs(before[k] - after[k]) < 1e-6 for k in before)

@@ -10,6 +10,7 @@ from samples import data_root, duck_for, sf_dir
 from compare import assert_same_rows
 from tidewater.plans import calendar, catalog, customers, finance, forecast, quality, recommend, views
 from tidewater.streaming import jobs as streams
+from tidewater.streaming import visits
 
 CASES = {
     "customer_order_value": (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
@@ -61,6 +62,9 @@ CASES.update({
     "late_recorded_orders": (quality.late_recorded_orders, quality.LATE_RECORDED_ORDERS_SQL),
     "analytics_views": (views.analytics_views, customers.LOYAL_CUSTOMERS_SQL),
     "basket_affinity": (recommend.basket_affinity, recommend.BASKET_AFFINITY_SQL),
+    "sales_totals_all_levels": (finance.sales_totals_all_levels, finance.SALES_TOTALS_ALL_LEVELS_SQL),
+    "stream_visit_sessions": (visits.stream_visit_sessions, visits.STREAM_VISIT_SESSIONS_SQL),
+    "stream_click_conversion": (visits.stream_click_conversion, visits.STREAM_CLICK_CONVERSION_SQL),
     "category_gross_margin": (finance.category_gross_margin, finance.CATEGORY_GROSS_MARGIN_SQL),
     "forecast_method_selection": (forecast.forecast_method_selection, forecast.FORECAST_METHOD_SELECTION_SQL),
     "cross_sell_recommendations": (recommend.cross_sell_recommendations,

@@ -62,12 +62,13 @@ def first_in_first_out(moves: DataFrame, key: str) -> DataFrame:
     first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("end", c)))[c].alias(f"next_{c}")
     stretches = ends.groupBy(key, "stretch").agg(F.max("end").alias("last_end"), first("received_at"), first("left_at"))
     order = Window.partitionBy(key).orderBy("stretch")
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    # What follows is looked up from the end, so that each window is passed once.
+    after = Window.partitionBy(key).orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     stretches = stretches.select(key, "stretch", F.lag("last_end").over(order).alias("last_end"),
-                                 *[F.first(c, ignorenulls=True).over(after).alias(c) for c in ("next_received_at", "next_left_at")])
+                                 *[F.last(c, ignorenulls=True).over(after).alias(c) for c in ("next_received_at", "next_left_at")])
     within = Window.partitionBy(key, "stretch").orderBy("end")
-    rest = within.rowsBetween(0, Window.unboundedFollowing)
-    owner = lambda c: F.coalesce(F.first(c, ignorenulls=True).over(rest), F.col(f"next_{c}")).alias(c)
+    rest = Window.partitionBy(key, "stretch").orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
+    owner = lambda c: F.coalesce(F.last(c, ignorenulls=True).over(rest), F.col(f"next_{c}")).alias(c)
     pieces = ends.join(stretches, [key, "stretch"]).select(
         key, (F.col("end") - F.coalesce(F.lag("end").over(within), "last_end", F.lit(0))).alias("units"),
         owner("received_at"), owner("left_at"))

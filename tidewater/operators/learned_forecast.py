@@ -44,12 +44,15 @@ def learned_forecast(series: DataFrame, key: str, train_end: dt.date, test_month
     """Actual units, moving average and learned forecast of every key in the test months.
 
     ``series`` holds a gap-free monthly row per key.  The model learns from
-    months up to ``train_end`` that have a year of history; without any, the
+    months up to ``train_end`` that have a year of history, and from keys that had
+    sold by then, so that later first sales change no forecast; without any, the
     forecast is the mean of the months before.
     """
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_with_features(series, key))
     first = series.agg(F.add_months(F.min("month"), 12)).scalar()
-    train = rows.where((F.col("month") >= first) & (F.col("month") <= F.lit(train_end)))
+    by_then = F.col("month") <= F.lit(train_end)
+    sold = series.where(by_then & (F.col("units") > 0)).select(key).distinct()
+    train = rows.where((F.col("month") >= first) & by_then).join(sold, key, "left_semi")
     test = rows.where(F.col("month").isin(*test_months))
     if train.isEmpty():
         scored = test.withColumn("prediction", F.col("mean_3"))

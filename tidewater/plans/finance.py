@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,3 +120,33 @@ sums AS (SELECT category_id, CAST(date_trunc('month', placed_at) AS DATE) AS mon
 SELECT s.category_id, month, c.name AS category_name, gross_sales, discount, cost,
        CAST(gross_sales - cost AS DOUBLE) - discount AS margin
 FROM sums s LEFT JOIN categories c ON c.id = s.category_id"""
+
+
+def sales_totals_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers, units and sales by month, category and channel, with every subtotal and the grand total.
+
+    ``level`` names the dimensions that a row is broken down by, so a missing
+    value in the data can't be taken for a subtotal.  Lines are summed up to
+    one row for each order and category before the levels multiply them.
+    """
+    dimensions = {"month": to_month("placed_at").alias("month"), "category": F.col("category_id"), "channel": F.col("channel")}
+    lines = RetailData(spark, data_dir).sales_lines.groupBy(*dimensions.values(), "order_id", "customer_id").agg(
+        F.sum("quantity").alias("units"), F.sum("line_total").alias("sales"))
+    names = dict(zip(dimensions, ("month", "category_id", "channel")))
+    level = F.concat_ws("+", *[F.when(F.grouping(column) == 0, name) for name, column in names.items()])
+    return (lines.cube(*names.values())
+            .agg(F.when(level == "", "total").otherwise(level).alias("level"), F.count_distinct("order_id").alias("n_orders"),
+                 F.count_distinct("customer_id").alias("n_customers"), F.sum("units").alias("units"),
+                 F.sum("sales").cast(MONEY).alias("sales"))
+            .where("n_orders > 0").select("level", *names.values(), "n_orders", "n_customers", "units", "sales"))
+
+
+# SQL check (DuckDB dialect): one grouping for each level.
+SALES_TOTALS_ALL_LEVELS_SQL = f"""WITH {SALES_LINES_CTE},
+dated AS (SELECT *, CAST(date_trunc('month', placed_at) AS DATE) AS month FROM sales_lines)
+""" + " UNION ALL ".join(
+    f"""SELECT '{"+".join(n for n, _ in kept) or "total"}' AS level, {", ".join(
+        c if (n, c) in kept else f"NULL AS {c}" for n, c in (("month", "month"), ("category", "category_id"), ("channel", "channel")))},
+    count(DISTINCT order_id) AS n_orders, count(DISTINCT customer_id) AS n_customers, sum(quantity) AS units, sum(line_total) AS sales
+    FROM dated {"GROUP BY " + ", ".join(c for _, c in kept) if kept else "HAVING count(*) > 0"}"""
+    for size in range(4) for kept in combinations((("month", "month"), ("category", "category_id"), ("channel", "channel")), size))

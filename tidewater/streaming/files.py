@@ -17,7 +17,8 @@ from tidewater.sources.tables import read_if_present, read_table
 from tidewater.streaming.jobs import COMPACT_EPOCHS, compact_log, read_log, run_into_log, stream_source
 
 FILE = ["batch", "file_name"]
-RECORDS_SCHEMA = "batch string, file_name string, record_no bigint, fields array<string>"
+# n_lines: length of the file when its records were written.
+RECORDS_SCHEMA = "batch string, file_name string, record_no bigint, fields array<string>, n_lines bigint"
 
 
 def file_status(lines: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def stream_complete_files(spark: SparkSession, data_dir: str, work_dir: str | No
     """Take in the lines and log entries that have arrived, release complete files, and report on every file.
 
     A restart with the same ``work_dir`` goes on from the saved progress and
-    parses only files that became complete since.
+    parses only files that became complete since, or complete again after the
+    log announced more lines.
     """
     work_dir = work_dir or new_work_dir(spark, "complete-files")
     logs = {}
@@ -60,11 +62,11 @@ def stream_complete_files(spark: SparkSession, data_dir: str, work_dir: str | No
         compact_log(spark, log, schema, once, COMPACT_EPOCHS)
         logs[name] = once(read_log(spark, log, schema))
     files = file_status(logs["csv_lines"], logs["csv_chunks"]).checkpoint()
-    complete = files.where(F.col("status") == "complete").select(*FILE)
+    complete = files.where(F.col("status") == "complete").select(*FILE, F.col("n_expected").alias("n_lines"))
     ready = complete.where(csv_export.is_table_file("file_name")).join(
-        released_records(spark, work_dir).select(*FILE).distinct(), FILE, "left_anti").checkpoint()
+        released_records(spark, work_dir).select(*FILE, "n_lines").distinct(), [*FILE, "n_lines"], "left_anti").checkpoint()
     if not ready.isEmpty():
-        (csv_export.scan_raw(logs["csv_lines"].join(ready, FILE, "left_semi"))
+        (csv_export.scan_raw(logs["csv_lines"].join(ready, FILE, "left_semi")).join(F.broadcast(ready), FILE)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FILE)
          .parquet(f"{work_dir}/records"))
     counts = (released_records(spark, work_dir).join(complete, FILE, "left_semi")
