@@ -1,10 +1,12 @@
-"""Bounded sketches that tell which hashes may occur more than once in a table.
-
-Every task reports the cells that its hashes fall into, once for each cell and
-with a mark if the task itself met the cell twice.  The reports are summed by
-ranges of cells, streamed, so that no task holds more than a range's counters.
-Only the bitmap of cells met at least twice comes back.  It never misses a
-repeated hash; a full sketch merely lets more single ones through.
+"""Two Bloom filters that tell which hashes may occur more than once in a table.
+
+The first filter holds the hashes seen once, the second those seen again: a hash
+goes into the second one where the first has it already.  Every task reports the
+bits that it would set in both.  The reports are merged by ranges of bits,
+streamed, so that no task holds more than a few ranges: a bit that two tasks
+report for the first filter is set in the second.  Only the second filter comes
+back.  It never misses a repeated hash; a full filter merely lets more single
+ones through.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrow_text import binaries
 
-# Upper bound of a sketch: 2^29 cells make a bitmap of 64 MB, whatever the input.
+# Upper bound of a filter: 2^29 bits are 64 MB, whatever the input.
 MAX_CELLS_LOG2 = 29
 RANGE_LOG2 = 20
 HASHES = 2
@@ -28,18 +30,18 @@ _REPORT_CELLS = 4_000_000
 
 
 def sketch_size(expected: int, cells_per_key: int = 8) -> int:
-    """Log2 of the cells for about ``expected`` distinct hashes, within the bound."""
+    """Log2 of the bits for about ``expected`` distinct hashes, within the bound."""
     return int(min(MAX_CELLS_LOG2, max(16, int(expected * cells_per_key).bit_length())))
 
 
 def cells_of(hashes: np.ndarray, size_log2: int) -> list[np.ndarray]:
-    """The cell of each hash under each of the sketch's hash functions."""
+    """The cell of each hash under each of the filter's hash functions."""
     mask = np.uint64((1 << size_log2) - 1)
     return [((hashes >> np.uint64(32 * i)) & mask).astype(np.uint32) for i in range(HASHES)]
 
 
 class RepeatFilter:
-    """The merged bitmap, sent to tasks as a broadcast of bounded size."""
+    """The merged filter of hashes seen twice, sent to tasks as a broadcast of bounded size."""
 
     def __init__(self, spark, bitmap: np.ndarray, size_log2: int):
         self.size_log2 = size_log2
@@ -64,21 +66,24 @@ def _reports(cells: list[np.ndarray], size_log2: int) -> Iterator[pa.RecordBatch
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters: dict[int, np.ndarray] = {}
+    filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for key, hits in zip(batch.column(0).to_pylist(), batch.column(1)):
             hits = np.frombuffer(hits.as_buffer(), np.uint32)
-            counter = counters.setdefault(key, np.zeros(1 << RANGE_LOG2, np.uint8))
+            if key not in filters:
+                filters[key] = np.zeros(1 << RANGE_LOG2, bool), np.zeros(1 << RANGE_LOG2, bool)
+            once, twice = filters[key]
             at = hits & ~_TWICE
-            counter[at] = np.minimum(counter[at] + 1 + (hits >= _TWICE), 2)
-    for key, counter in counters.items():
-        bits = np.packbits(counter > 1, bitorder="little")
+            twice[at] |= once[at] | (hits >= _TWICE)
+            once[at] = True
+    for key, (_, twice) in filters.items():
+        bits = np.packbits(twice, bitorder="little")
         yield pa.record_batch([pa.array([key], pa.int32()), binaries([bits])], ["cells", "hits"])
 
 
 def repeat_filter(table: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
                   size_log2: int) -> RepeatFilter:
-    """Sketch all hashes that ``hashes`` draws from the table's batches.
+    """Filter all hashes that ``hashes`` draws from the table's batches.
 
     ``hashes`` yields arrays of well mixed 64-bit hashes, one element for each
     occurrence that counts.
