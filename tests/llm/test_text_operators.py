@@ -44,7 +44,7 @@ def test_passages_stay_where_they_start_first(docs, texts):
 def test_windows_around_a_common_line_are_spread_over_groups():
     class Repeated:
         @staticmethod
-        def maybe_repeated(hashes):
+        def test(hashes):
             found, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
             # Neighbouring windows share an anchor, so only those of many documents count.
             return counts[at] > 50

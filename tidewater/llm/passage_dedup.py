@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow_text import Block, binaries, blocks, gram_hashes
+from tidewater.llm.count_min import AtLeast, width_for
 from tidewater.llm.line_dedup import LAST_ID
-from tidewater.llm.sketches import RepeatFilter, repeat_filter, sketch_size, text_size
+from tidewater.llm.sketches import text_size
 
 # Suspected windows that a task gathers, reduced to the first of each, before it sends them.
 _GATHER = 2_000_000
@@ -84,8 +85,7 @@ def dedup_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
                        F.hash("text").alias("version"))
     size = text_size(docs)
-    repeated = repeat_filter(docs.select("text"), lambda batches: _anchors(batches, width),
-                             sketch_size(size // 24))
+    repeated = AtLeast(docs.select("text"), lambda batches: _anchors(batches, width), 2, width_for(size // 24))
     n_groups = 1 + size // _GROUP_TEXT_BYTES
     suspects = docs.select("text", "doc", "version").mapInArrow(
         _suspects(repeated, width, n_groups),
@@ -126,7 +126,7 @@ def _rank(docs: np.ndarray, versions: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _suspects(repeated: RepeatFilter, width: int, n_groups: int):
+def _suspects(repeated: AtLeast, width: int, n_groups: int):
     """Windows that may repeat, packed by group; of equal ones here only the first."""
     def pack(parts):
         keys, checks, groups, owners, places, docs, versions = (np.concatenate(x) for x in zip(*parts))
@@ -146,7 +146,7 @@ def _suspects(repeated: RepeatFilter, width: int, n_groups: int):
         parts, n, n_docs = [], 0, 0
         for block in blocks(batches):
             windows = Windows(block, width)
-            keep = repeated.maybe_repeated(windows.anchors)
+            keep = repeated.test(windows.anchors)
             if keep.any():
                 keys = windows.hashes(0)[keep]
                 # By the window, not its anchor: a common anchor may stand in ever new windows.
@@ -186,13 +186,13 @@ def _first_places(group: pa.Table) -> pa.Table:
                     ["doc", "version", "places"])
 
 
-def _cut(repeated: RepeatFilter, width: int):
+def _cut(repeated: AtLeast, width: int):
     """Remove the words of suspected windows that don't start here first."""
     def run(batches):
         for block in blocks(batches):
             windows = Windows(block, width)
             words = windows.words
-            later = repeated.maybe_repeated(windows.anchors)
+            later = repeated.test(windows.anchors)
             cuts = np.searchsorted(windows.documents, np.arange(len(block) + 1))
             firsts = block.rows.column("firsts")
             for i in np.flatnonzero(np.diff(cuts)):
