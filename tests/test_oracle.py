@@ -13,6 +13,7 @@ from tidewater.streaming import jobs as streams
 from tidewater.streaming import visits
 
 CASES = {
+    "next_purchase_patterns": (recommend.next_purchase_patterns, recommend.NEXT_PURCHASE_PATTERNS_SQL),
     "customer_order_value": (customers.customer_order_value, customers.CUSTOMER_ORDER_VALUE_SQL),
     "customer_metrics": (customers.customer_metrics, customers.CUSTOMER_METRICS_SQL),
     "loyal_customers": (customers.loyal_customers, customers.LOYAL_CUSTOMERS_SQL),

@@ -1,4 +1,4 @@
-"""Jobs over the category tree: ancestor paths and units rolled up to parents."""
+"""Jobs over the catalog: category paths, units rolled up to parents, and names that nearly agree."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import categories as cat_ops
+from tidewater.operators.names import near_equal_names
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
 
 _CHAIN_CTE = """chain(category_id, cur, depth, path) AS (
@@ -40,3 +41,8 @@ def category_rollup_units(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RetailData(spark, data_dir)
     own = data.sales_lines.groupBy("category_id").agg(F.sum("quantity").alias("units"))
     return cat_ops.category_rollup(cat_ops.category_chains(data.categories), own)
+
+
+def near_equal_product_names(spark: SparkSession, data_dir: str, max_distance: int = 1) -> DataFrame:
+    """Pairs of products whose names differ only in case, spaces, accents or a typing error."""
+    return near_equal_names(RetailData(spark, data_dir).products, max_distance)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tidewater.functions.expressions import to_month
 from tidewater.operators import customers as cust
 from tidewater.operators import orders as order_ops
 from tidewater.operators.forecast import month_index
+from tidewater.operators.repurchase import repurchase_chances
 from tidewater.plans.data import CURRENT_ORDERS_CTE, SALES_LINES_CTE, RetailData
 
 # SQL check (DuckDB dialect): order value per customer over current orders.
@@ -153,3 +156,9 @@ SELECT g.cohort_month, CAST(months_since AS INTEGER) AS months_since, n_customer
 FROM grid g LEFT JOIN placed p ON p.cohort_month = g.cohort_month
                               AND date_diff('month', p.cohort_month, p.month) = months_since
 GROUP BY g.cohort_month, months_since, n_customers"""
+
+
+def repurchase_prediction(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 1, 1),
+                          horizon: int = 90) -> DataFrame:
+    """How likely each customer is to order again within ``horizon`` days of ``cutoff``, and whether they did."""
+    return repurchase_chances(RetailData(spark, data_dir).orders_now, cutoff, horizon)

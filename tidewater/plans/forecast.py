@@ -11,6 +11,7 @@ from tidewater.operators import forecast as fc
 from tidewater.operators import orders as order_ops
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.learned_forecast import learned_forecast
+from tidewater.operators.slow_sellers import forecast_slow_sellers
 from tidewater.operators.timeseries import date_bounds
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
 
@@ -238,3 +239,10 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str, train_end: dt.da
     series = fc.monthly_demand_by_key(data.orders_now, data.sales_lines, "product_id", hi=max(test_months))
     # Training passes over the series many times.
     return learned_forecast(series.checkpoint(), "product_id", train_end, test_months)
+
+
+def slow_seller_forecast(spark: SparkSession, data_dir: str, test_months=fc.TEST_MONTHS, rate: float = 0.1) -> DataFrame:
+    """Each product's forecast from its chance of a sale and the usual size, beside the moving average."""
+    data = RetailData(spark, data_dir)
+    first, _ = date_bounds(data.orders_now, grain="month")
+    return forecast_slow_sellers(data.sales_lines, first, test_months, rate)

@@ -9,6 +9,7 @@ from tidewater.operators import recommend as rec
 from tidewater.operators.factorization import als_recommend_unseen
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.orders import product_lookup
+from tidewater.operators.sequences import frequent_sequences
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
 from tidewater.session import new_work_dir
 from tidewater.sinks.io import write_table
@@ -190,3 +191,25 @@ ranked AS (SELECT s.*, row_number() OVER (PARTITION BY customer_id ORDER BY roun
            FROM scored s ANTI JOIN pairs p ON p.customer_id = s.customer_id AND p.product_id = s.product_id)
 SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, name AS product_name, score
 FROM ranked LEFT JOIN products ON products.id = product_id WHERE rank <= 5"""
+
+
+def next_purchase_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.05,
+                           max_length: int = 3) -> DataFrame:
+    """Sequences of products that at least ``min_share`` of all customers buy one after another."""
+    return frequent_sequences(RetailData(spark, data_dir).sales_lines, min_share, max_length)
+
+
+# SQL check (DuckDB dialect): sequences of two and three products that 5% of the customers follow.
+NEXT_PURCHASE_PATTERNS_SQL = f"""WITH {SALES_LINES_CTE},
+bought AS (SELECT DISTINCT customer_id AS c, product_id AS p, placed_at AS t FROM sales_lines),
+least AS (SELECT count(DISTINCT c) AS n FROM bought),
+one AS (SELECT [p] AS ps, count(DISTINCT c) AS n FROM bought GROUP BY p HAVING 20 * n >= (SELECT n FROM least)),
+span AS (SELECT c, p, min(t) AS lo, max(t) AS hi FROM bought WHERE [p] IN (SELECT ps FROM one) GROUP BY c, p),
+two AS (SELECT [a.p, b.p] AS ps, count(*) AS n FROM span a JOIN span b ON a.c = b.c AND b.hi > a.lo
+        GROUP BY a.p, b.p HAVING 20 * n >= (SELECT n FROM least)),
+pairs AS (SELECT a.c, a.p AS p1, b.p AS p2, min(b.t) AS t FROM span a JOIN bought b ON a.c = b.c AND b.t > a.lo
+          WHERE [a.p, b.p] IN (SELECT ps FROM two) GROUP BY ALL),
+three AS (SELECT [x.p1, x.p2, s.p] AS ps, count(*) AS n FROM pairs x JOIN span s ON s.c = x.c AND s.hi > x.t
+          GROUP BY x.p1, x.p2, s.p HAVING 20 * n >= (SELECT n FROM least))
+SELECT l.ps AS product_ids, l.n AS n_customers, l.n / s.n AS confidence
+FROM (FROM two UNION ALL FROM three) l JOIN (FROM one UNION ALL FROM two) s ON s.ps = l.ps[:-2]"""
