@@ -11,7 +11,7 @@ from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.orders import product_lookup
 from tidewater.operators.sequences import frequent_sequences
 from tidewater.plans.data import SALES_LINES_CTE, RetailData
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, stored
 from tidewater.sinks.io import write_table
 
 # Product whose neighbours the single-target jobs rank by default.
@@ -107,7 +107,8 @@ def similar_products(spark: SparkSession, data_dir: str, name: str = DEFAULT_TAR
     """The ``k`` products most similar to the lowest id named ``name``."""
     data = RetailData(spark, data_dir)
     target = product_lookup(data.products, name, "first")
-    ranked = rec.similar_to_target(rec.interactions(data.sales_lines), target, k)
+    # The ranking reads the interactions several times.
+    ranked = rec.similar_to_target(stored(rec.interactions(data.sales_lines)), target, k)
     return with_names(ranked, data.products)
 
 
@@ -171,7 +172,7 @@ def cross_sell_recommendations(spark: SparkSession, data_dir: str, k: int = 5, n
     """
     path = path or new_work_dir(spark, "cross-sell-table")
     pairs = _shared_pairs(spark, data_dir)
-    near = rec.top_similar_all(pairs, neighbours).where(F.col("similarity") > 0)
+    near = stored(rec.top_similar_all(pairs, neighbours).where(F.col("similarity") > 0))
     names = broadcast_if_small(RetailData(spark, data_dir).products.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name")))
     found = rec.cross_sell(pairs, near, k).join(names, "product_id", "left").select(
