@@ -20,6 +20,8 @@ from tidewater.llm.arrow_text import Block, binaries, blocks, byte_codes, mix, s
 from tidewater.operators.joins import broadcast_if_small
 
 FEATURES_LOG2 = 18
+# Ranges of features whose counts are added up apart.
+_RANGES = 32
 # Labelled documents that the linear model is fitted on, at most; log-count
 # ratios come from all of them.
 FIT_DOCUMENTS = 6000
@@ -90,25 +92,34 @@ class QualityModel:
 
 
 def _class_counts(batches):
-    """Documents of each class that hold each feature; the last column counts documents."""
-    counts = np.zeros((2, (1 << FEATURES_LOG2) + 1), np.int64)
+    """Documents of each class, and how many of them hold each feature, by range of features."""
+    counts, documents = np.zeros((2, 1 << FEATURES_LOG2), np.int64), [0, 0]
     for block in blocks(batches):
         ids, bounds = features(block)
         labels = block.column("label")
         for label in (0, 1):
             of_class = np.repeat(labels == label, np.diff(bounds))
-            counts[label, :-1] += np.bincount(ids[of_class], minlength=1 << FEATURES_LOG2)
-            counts[label, -1] += np.count_nonzero(labels == label)
-    yield pa.record_batch([pa.array([0, 1], pa.int32()), binaries(list(counts))], ["label", "counts"])
+            counts[label] += np.bincount(ids[of_class], minlength=1 << FEATURES_LOG2)
+            documents[label] += int(np.count_nonzero(labels == label))
+    for label in (0, 1):
+        if documents[label]:
+            yield _count_rows([(label, i, documents[label], part) for i, part in enumerate(np.split(counts[label], _RANGES))])
+
+
+def _count_rows(rows: list[tuple]) -> pa.RecordBatch:
+    labels, ranges, documents, counts = zip(*rows)
+    return pa.record_batch([pa.array(labels, pa.int32()), pa.array(ranges, pa.int32()), pa.array(documents, pa.int64()),
+                            binaries(list(counts))], ["label", "range", "documents", "counts"])
 
 
 def _add_counts(batches):
-    total: dict[int, np.ndarray] = {}
+    total: dict[tuple[int, int], tuple[int, np.ndarray]] = {}
     for batch in batches:
-        for label, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[label] = total.get(label, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-    for label, counts in total.items():
-        yield pa.record_batch([pa.array([label], pa.int32()), binaries([counts])], ["label", "counts"])
+        for label, part, documents, counts in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+            known, added = total.get((label, part), (0, 0))
+            total[label, part] = known + documents, added + np.frombuffer(counts.as_buffer(), np.int64)
+    if total:
+        yield _count_rows([(*key, *sums) for key, sums in total.items()])
 
 
 def _sample_features(batches):
@@ -163,17 +174,18 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
               .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("most"))
               .where("label = most").select("doc_id", "label"))
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
-    counted = (labelled.select("label", "text").mapInArrow(_class_counts, "label int, counts binary")
-               .repartition(2, "label").mapInArrow(_add_counts, "label int, counts binary").collect())
-    counts = np.zeros((2, (1 << FEATURES_LOG2) + 1))
+    schema = "label int, range int, documents long, counts binary"
+    counted = (labelled.select("label", "text").mapInArrow(_class_counts, schema)
+               .repartition("label", "range").mapInArrow(_add_counts, schema).collect())
+    counts, totals = np.zeros((2, _RANGES, (1 << FEATURES_LOG2) // _RANGES)), np.zeros(2)
     for row in counted:
-        counts[row.label] = np.frombuffer(row.counts, np.int64)
-    totals = counts[:, -1]
+        counts[row.label, row.range] = np.frombuffer(row.counts, np.int64)
+        totals[row.label] = row.documents
     if not totals.all():
         known = 0.0 if not totals.any() else 30.0 if totals[1] else -30.0
         zeros = np.zeros(1 << FEATURES_LOG2)
         return QualityModel(zeros, zeros, 0.0, offset=known)
-    smoothed = counts[:, :-1] + _SMOOTHING
+    smoothed = counts.reshape(2, -1) + _SMOOTHING
     ratios = np.log(smoothed[1] / (totals[1] + 2 * _SMOOTHING)) - np.log(smoothed[0] / (totals[0] + 2 * _SMOOTHING))
     sampled = []
     for label in (0, 1):  # half of the sample for each class, as far as there are documents
