@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 # Text bytes handled at once; a longer document forms a block of its own.
 BLOCK_BYTES = 1 << 20
+# For steps that treat every document on its own and gain nothing from more of them at once.
+SMALL_BLOCK_BYTES = 1 << 18
 
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
@@ -32,22 +34,32 @@ LOWER[0x41:0x5B] += 32
 
 
 class _Powers:
-    """Powers of an odd multiplier and of its inverse modulo 2^64, grown on demand."""
+    """Powers of an odd number modulo 2^64, for any exponent from two small tables."""
 
-    def __init__(self, multiplier: int):
-        self.multiplier = multiplier
-        self.up = self.down = np.ones(1, np.uint64)
+    _LOW_BITS = 16
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = 1 << int(n - 1).bit_length()
-            self.up, self.down = (
-                np.concatenate(([np.uint64(1)], np.cumprod(np.full(size - 1, x, np.uint64))))
-                for x in (self.multiplier, pow(self.multiplier, -1, 1 << 64)))
-        return self.up, self.down
+    def __init__(self, base: int):
+        self._base = base
+        self._low = self._table(base, 1 << self._LOW_BITS)
 
+    @staticmethod
+    def _table(base: int, n: int) -> np.ndarray:
+        return np.concatenate(([np.uint64(1)], np.cumprod(np.full(n - 1, base, np.uint64))))
 
-_POWERS = tuple(_Powers(m) for m in _MULTIPLIERS)
+    def _high(self, most: int) -> np.ndarray:
+        return self._table(pow(self._base, 1 << self._LOW_BITS, 1 << 64), (most >> self._LOW_BITS) + 1)
+
+    def first(self, n: int) -> np.ndarray:
+        """Powers 0 to n - 1."""
+        return (self._high(n)[:, None] * self._low).ravel()[:n] if n > len(self._low) else self._low[:n]
+
+    def at(self, exponents: np.ndarray, most: int) -> np.ndarray:
+        """Powers with the given exponents, none above ``most``."""
+        low = self._low[exponents & (len(self._low) - 1)]
+        return low * self._high(most)[exponents >> self._LOW_BITS]
+
+
+_POWERS = tuple((_Powers(m), _Powers(pow(m, -1, 1 << 64))) for m in _MULTIPLIERS)
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, (2, 256), np.uint64)
 
 
@@ -60,10 +72,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def segment_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hash of ``values[start:end]`` for every segment, independent of where it lies."""
-    up, down = _POWERS[seed].upto(len(values) + 1)
+    powers, inverses = _POWERS[seed]
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    np.cumsum(values * powers.first(len(values)), out=total[1:])
+    return mix((total[ends] - total[starts]) * inverses.at(starts, len(values)))
 
 
 def byte_codes(data: np.ndarray, lower: bool = False, seed: int = 0) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrow_text import Block, binaries, blocks, gram_hashes, mix, segment_hashes
+from tidewater.llm.arrow_text import SMALL_BLOCK_BYTES, Block, binaries, blocks, gram_hashes, mix, segment_hashes
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import new_work_dir
 
@@ -89,7 +89,7 @@ def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _profiles(width: int):
     def run(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, size=SMALL_BLOCK_BYTES):
             hashes, bounds = shingles(block, width)
             first, second = (np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(k)))))[bounds]
                              for k in (0, 77))  # sums that don't depend on order identify a set
@@ -131,7 +131,7 @@ def _likely(similarity: float):
 
 def _sets(width: int):
     def run(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, size=SMALL_BLOCK_BYTES):
             hashes, bounds = shingles(block, width)
             yield pa.record_batch([block.rows.column("node"), binaries(np.split(hashes, bounds[1:-1]))],
                                   ["node", "shingles"])

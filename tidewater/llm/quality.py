@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrow_text import Block, binaries, blocks, byte_codes, mix, segment_hashes
+from tidewater.llm.arrow_text import SMALL_BLOCK_BYTES, Block, binaries, blocks, byte_codes, mix, segment_hashes
 from tidewater.operators.joins import broadcast_if_small
 
 FEATURES_LOG2 = 18
@@ -94,7 +94,7 @@ class QualityModel:
 def _class_counts(batches):
     """Documents of each class, and how many of them hold each feature, by range of features."""
     counts, documents = np.zeros((2, 1 << FEATURES_LOG2), np.int64), [0, 0]
-    for block in blocks(batches):
+    for block in blocks(batches, size=SMALL_BLOCK_BYTES):
         ids, bounds = features(block)
         labels = block.column("label")
         for label in (0, 1):
@@ -123,7 +123,7 @@ def _add_counts(batches):
 
 
 def _sample_features(batches):
-    for block in blocks(batches):
+    for block in blocks(batches, size=SMALL_BLOCK_BYTES):
         ids, bounds = features(block)
         yield pa.record_batch([block.rows.column("label"), binaries(np.split(ids, bounds[1:-1]))], ["label", "ids"])
 
@@ -217,7 +217,7 @@ def quality_score(model: QualityModel, spark) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         scores = [shared.value.probabilities(*features(block))
-                  for block in blocks([pa.record_batch([texts], ["text"])])]
+                  for block in blocks([pa.record_batch([texts], ["text"])], size=SMALL_BLOCK_BYTES)]
         return pa.array(np.concatenate([np.zeros(0), *scores]))
     return score("text")
 
