@@ -3,13 +3,15 @@
 Each stage takes the documents that the one before kept, and is written as
 Parquet before the next reads it.  The order is cheap before costly: poor
 documents go first, then near copies and benchmark passages, and what is left
-is mixed and dealt into shards.
+is mixed and dealt into shards.  Stages that read whole texts in Python limit
+the session's Arrow batches by size, unless it has a limit of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.llm.arrow_text import limit_batches
 from tidewater.llm.decontamination import remove_contaminated
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import keep_one_of_each_group
@@ -23,21 +25,25 @@ N_SHARDS = 24
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    limit_batches(spark)
     return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return keep_one_of_each_group(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a telling share of benchmark passages."""
+    limit_batches(spark)
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents sampled and repeated so that sources meet their target weights."""
+    limit_batches(spark)
     return mix_sources(docs)
 
 

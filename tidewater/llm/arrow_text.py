@@ -14,12 +14,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Text bytes handled at once; a longer document forms a block of its own.
 BLOCK_BYTES = 1 << 20
 # For steps that treat every document on its own and gain nothing from more of them at once.
 SMALL_BLOCK_BYTES = 1 << 18
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 WHITESPACE = np.zeros(256, bool)
@@ -33,6 +36,16 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Send rows to Python in batches of at most ``size`` from now on.
+
+    Spark counts 10,000 rows a batch otherwise, which for long texts is far more
+    than a task needs at once.  A limit that the session already has stays.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, size)
+
+
 class _Powers:
     """Powers of an odd number modulo 2^64, for any exponent from two small tables."""
 
