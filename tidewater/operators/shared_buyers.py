@@ -101,9 +101,9 @@ def _count_blocks(k: int | None):
                 if now != tuple(blocks[start]):
                     if now:
                         yield from results(*now, counts, known)
-                    # The products of both blocks precede the baskets.
+                    # The products of both blocks precede the baskets: their ids, then their buyers.
                     now = tuple(blocks[start])
-                    known = [np.array(part[side][0].as_py(), np.int64) for side in ("left_items", "right_items")]
+                    known = [np.array(part[side][0].as_py(), np.int64).reshape(2, -1) for side in ("left", "right")]
                     counts = np.zeros([side.shape[1] for side in known], np.int32)
                     part = part.slice(1)
                 if len(part):
@@ -128,19 +128,19 @@ def similar_items(pairs: DataFrame, k: int | None = None, user: str = "customer_
     place = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
     places = buyers.withColumn("block", block).withColumn("place", place)
     baskets = (pairs.select(F.col(user).alias("user"), F.col(item).cast("bigint").alias("item"))
-               .join(broadcast_if_small(places.select("item", "block", "place")), "item")
-               .repartition("user").groupBy("user", "block").agg(F.sort_array(F.collect_list("place")).alias("places")))
+               .join(broadcast_if_small(places.select("item", "block", F.col("place").cast("bigint").alias("place"))), "item")
+               .repartition("user").groupBy("user", "block").agg(F.sort_array(F.collect_list("place")).alias("content")))
     listed = (places.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("l"))
-              .select("block", F.array("l.item", "l.n").alias("items")))
+              .select("block", F.concat("l.item", "l.n").alias("content")))
 
     def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.select(*columns, F.col("block").alias(f"{name}_block"), F.col(rows.columns[-1]).alias(
-            name if rows is baskets else f"{name}_items"))
+        return rows.select(*columns, F.col("block").alias(f"{name}_block"), F.col("content").alias(name))
 
     met = side(baskets, "left", "user").join(side(baskets, "right", "user"), "user").drop("user")
     heads = side(listed, "left").crossJoin(side(listed, "right"))
     task = F.col("right_block") * (F.col("right_block") + 1) / 2 + F.col("left_block")
-    return (heads.unionByName(met, allowMissingColumns=True).where("left_block <= right_block")
-            .repartitionById(n_blocks * (n_blocks + 1) // 2, task.cast("int"))
-            .sortWithinPartitions("left_block", "right_block", F.col("left_items").isNull())
+    # Python gets few and plain columns, since Spark measures each of them after every row.
+    return (heads.withColumn("is_basket", F.lit(False)).unionByName(met.withColumn("is_basket", F.lit(True)))
+            .where("left_block <= right_block").repartitionById(n_blocks * (n_blocks + 1) // 2, task.cast("int"))
+            .sortWithinPartitions("left_block", "right_block", "is_basket").drop("is_basket")
             .mapInArrow(_count_blocks(k), SIMILAR))
