@@ -73,3 +73,9 @@ def test_co_located_layout_removes_order_shuffles(spark, tmp_path):
             _shuffles(plan_text(customers.customer_metrics(spark, folder)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_totals_of_all_levels_keep_no_distinct_orders(spark):
+    """Every order once for each level is more than a task should hold; orders are added up instead."""
+    from tidewater.plans import finance
+    assert "distinct" not in plan_text(finance.sales_totals_all_levels(spark, sf_dir("sf0.001")))

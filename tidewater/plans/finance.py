@@ -126,19 +126,30 @@ def sales_totals_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, units and sales by month, category and channel, with every subtotal and the grand total.
 
     ``level`` names the dimensions that a row is broken down by, so a missing
-    value in the data can't be taken for a subtotal.  Lines are summed up to
-    one row for each order and category before the levels multiply them.
+    value in the data can't be taken for a subtotal.  An order has one month,
+    channel and customer but several categories: its categories are merged
+    first for the levels without them, so that orders are counted by adding up
+    and only customers, fewer than orders, stand once for each level.
     """
-    dimensions = {"month": to_month("placed_at").alias("month"), "category": F.col("category_id"), "channel": F.col("channel")}
-    lines = RetailData(spark, data_dir).sales_lines.groupBy(*dimensions.values(), "order_id", "customer_id").agg(
-        F.sum("quantity").alias("units"), F.sum("line_total").alias("sales"))
-    names = dict(zip(dimensions, ("month", "category_id", "channel")))
+    names = {"month": "month", "category": "category_id", "channel": "channel"}
+    levels = [kept for size in range(len(names) + 1) for kept in combinations(names, size)]
     level = F.concat_ws("+", *[F.when(F.grouping(column) == 0, name) for name, column in names.items()])
-    return (lines.cube(*names.values())
-            .agg(F.when(level == "", "total").otherwise(level).alias("level"), F.count_distinct("order_id").alias("n_orders"),
-                 F.count_distinct("customer_id").alias("n_customers"), F.sum("units").alias("units"),
-                 F.sum("sales").cast(MONEY).alias("sales"))
-            .where("n_orders > 0").select("level", *names.values(), "n_orders", "n_customers", "units", "sales"))
+    sums = [F.sum("units").alias("units"), F.sum("sales").alias("sales")]
+    lines = RetailData(spark, data_dir).sales_lines.select(
+        to_month("placed_at").alias("month"), "category_id", "channel", "order_id", "customer_id",
+        F.col("quantity").alias("units"), F.col("line_total").alias("sales"))
+
+    def per_customer(by_category: bool) -> DataFrame:
+        rows = lines if by_category else lines.withColumn("category_id", F.lit(None).cast("bigint"))
+        orders = rows.groupBy("order_id", "customer_id", *names.values()).agg(*sums)
+        sets = [[*map(names.get, kept), "customer_id"] for kept in levels if ("category" in kept) == by_category]
+        return orders.groupingSets(sets, *names.values(), "customer_id").agg(
+            level.alias("level"), F.count(F.lit(1)).alias("n_orders"), *sums)
+
+    return (per_customer(True).unionByName(per_customer(False)).groupBy("level", *names.values())
+            .agg(F.sum("n_orders").alias("n_orders"), F.count("customer_id").alias("n_customers"), *sums)
+            .select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *names.values(),
+                    "n_orders", "n_customers", "units", F.col("sales").cast(MONEY).alias("sales")))
 
 
 # SQL check (DuckDB dialect): one grouping for each level.
