@@ -79,3 +79,14 @@ def test_totals_of_all_levels_keep_no_distinct_orders(spark):
     """Every order once for each level is more than a task should hold; orders are added up instead."""
     from tidewater.plans import finance
     assert "distinct" not in plan_text(finance.sales_totals_all_levels(spark, sf_dir("sf0.001")))
+
+
+def test_purchases_take_no_whole_lines_to_tasks(spark, monkeypatch):
+    from compare import rows_of
+    from tidewater.plans import data
+    folder = sf_dir("sf0.001")
+    assert "line_total" not in plan_text(recommend.interactions(spark, folder))
+    plain = sorted(rows_of(recommend.interactions(spark, folder)))
+    monkeypatch.setattr(data, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(data, "FEW_PARTS", 0)
+    assert sorted(rows_of(recommend.interactions(spark, folder))) == plain

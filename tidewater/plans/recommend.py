@@ -68,7 +68,7 @@ SELECT item_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.interactions(RetailData(spark, data_dir).sales_lines)
+    return rec.interactions(RetailData(spark, data_dir).purchases)
 
 
 def _shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def similar_products(spark: SparkSession, data_dir: str, name: str = DEFAULT_TAR
     data = RetailData(spark, data_dir)
     target = product_lookup(data.products, name, "first")
     # The ranking reads the interactions several times.
-    ranked = rec.similar_to_target(stored(rec.interactions(data.sales_lines)), target, k)
+    ranked = rec.similar_to_target(stored(rec.interactions(data.purchases)), target, k)
     return with_names(ranked, data.products)
 
 
