@@ -137,7 +137,8 @@ def similar_items(pairs: DataFrame, k: int | None = None, user: str = "customer_
         return rows.select(*columns, F.col("block").alias(f"{name}_block"), F.col("content").alias(name))
 
     met = side(baskets, "left", "user").join(side(baskets, "right", "user"), "user").drop("user")
-    heads = side(listed, "left").crossJoin(side(listed, "right"))
+    every_other = F.explode(F.sequence(F.col("left_block"), F.lit(n_blocks - 1))).alias("right_block")
+    heads = side(listed, "left").select("left_block", "left", every_other).join(side(listed, "right"), "right_block")
     task = F.col("right_block") * (F.col("right_block") + 1) / 2 + F.col("left_block")
     # Python gets few and plain columns, since Spark measures each of them after every row.
     return (heads.withColumn("is_basket", F.lit(False)).unionByName(met.withColumn("is_basket", F.lit(True)))
