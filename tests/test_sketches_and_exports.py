@@ -4,7 +4,10 @@ JSON/table exports that read back unchanged."""
 import json
 import os
 import tempfile
+from itertools import permutations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -72,6 +75,30 @@ def test_minhash_estimates_track_exact_similarity(spark):
     assert stats.n > 0 and stats.err < 0.15
 
 
+def test_minhash_scores_candidates_where_signatures_meet(spark):
+    """Blocks of signatures give the same estimates as comparing every two products; no pair is joined."""
+    random = np.random.default_rng(5)
+    # Made-up purchases: products come in families with mostly the same buyers.
+    rows = sorted({(int(c), p) for p in range(40) for c in random.choice(12, 9, replace=False) + p // 8 * 12})
+    pairs = spark.createDataFrame(rows, "customer_id bigint, product_id bigint")
+    known = {r.product_id: r for r in rec.minhash_signatures(pairs, 16).collect()}
+    want = {}
+    for a, b in permutations(known, 2):
+        equal = [x == y for x, y in zip(known[a].signature, known[b].signature)]
+        if any(equal[i] and equal[i + 1] for i in range(0, 16, 2)):
+            jaccard, n, m = sum(equal) / 16, known[a].n_buyers, known[b].n_buyers
+            want[a, b] = jaccard, jaccard * (n + m) / (1 + jaccard) / (n * m) ** 0.5
+    found = rec.minhash_neighbours(pairs, 16, 8, block_items=3)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert {(r.item_id, r.other_id): (r.jaccard, pytest.approx(r.similarity)) for r in found.collect()} == want
+    best = {}
+    for (a, b), (_, similarity) in sorted(want.items(), key=lambda x: (-round(x[1][1], 12), x[0])):
+        best.setdefault(a, []).append(b)
+    few = rec.minhash_neighbours(pairs, 16, 8, k=2, block_items=20).collect()
+    assert len(few) < len(want)
+    assert {(a, b) for a in best for b in best[a][:2]} <= {(r.item_id, r.other_id) for r in few}
+
+
 def test_als_recommends_unseen_products_within_cluster(spark, monkeypatch):
     monkeypatch.setattr(factorization, "SMALLEST_GROUP_BITS", 1)  # fewer candidates than products
     # Two made-up customer groups buying disjoint product sets; every
