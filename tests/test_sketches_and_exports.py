@@ -118,6 +118,28 @@ def test_als_recommends_unseen_products_within_cluster(spark, monkeypatch):
         assert (c, p) not in set(rows)
 
 
+@pytest.mark.parametrize("shipped", [7, 1_000_000])
+def test_als_scores_every_unseen_product_but_sends_only_the_best(spark, monkeypatch, shipped):
+    monkeypatch.setattr(factorization, "SMALLEST_GROUP_BITS", 1)
+    monkeypatch.setattr(factorization, "SHIPPED_ITEMS", shipped)
+    random = np.random.default_rng(2)
+    # Made-up purchases: customer 0 buys all products, customer 1 all but one.
+    rows = {(0, p) for p in range(30)} | {(1, p) for p in range(29)}
+    rows |= {(c, int(p)) for c in range(2, 30) for p in random.choice(30, c, replace=False)}
+    pairs = spark.createDataFrame(sorted(rows), "customer_id bigint, product_id bigint").coalesce(1).cache()
+    model = factorization.fit_implicit_als(pairs, rank=3)
+    monkeypatch.setattr(factorization, "fit_implicit_als", lambda *_, **__: model)
+    users, items = ({r.id: np.array(r.features) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    want = {u: sorted((-float(users[u] @ items[i]), i) for i in items if (u, i) not in rows)[:4] for u in users}
+    recs = factorization.als_recommend_unseen(pairs, k=4)
+    assert "collect_top_k" not in recs._jdf.queryExecution().toString().lower().replace("collecttopk", "collect_top_k")
+    got = {u: [] for u in users}
+    for r in recs.orderBy("customer_id", "rank").collect():
+        got[r.customer_id].append((r.product_id, r.score))
+    assert {u: [i for i, _ in best] for u, best in got.items()} == {u: [i for _, i in best] for u, best in want.items()}
+    assert all(score == pytest.approx(-other, abs=1e-5) for u in got for (_, score), (other, _) in zip(got[u], want[u]))
+
+
 def test_category_cycle_has_no_root(spark):
     # Made-up tree: 1 <- 2 <- 3 is a chain, 4 <-> 5 is a cycle, 6 has an unknown parent.
     rows = [(1, "A", None), (2, "B", 1), (3, "C", 2), (4, "D", 5), (5, "E", 4), (6, "F", 99)]
