@@ -50,6 +50,14 @@ def test_orders_stream_restarts_without_loss_or_double_counting(spark):
     assert spark.read.parquet(stream.log_dir).select("epoch").distinct().count() == 3
 
 
+def test_small_files_share_a_micro_batch(spark):
+    folder = _split_copy(spark, os.path.join(data_root(), "odd"), ["store_orders"], 4)
+    work = tempfile.mkdtemp(prefix="tidewater-stream-work-")
+    got = sorted(rows_of(jobs.stream_orders_current(spark, folder, work)))
+    assert got == sorted(rows_of(order_ops.current_orders(spark.read.parquet(f"{folder}/store_orders.parquet"))))
+    assert spark.read.parquet(f"{work}/orders_log").select("epoch").distinct().count() == 1
+
+
 def test_replayed_epoch_overwrites_itself(spark):
     log = tempfile.mkdtemp(prefix="tidewater-log-") + "/log"
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")

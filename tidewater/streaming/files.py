@@ -46,7 +46,7 @@ def released_records(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def stream_complete_files(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Take in the lines and log entries that have arrived, release complete files, and report on every file.
 
     A restart with the same ``work_dir`` goes on from the saved progress and

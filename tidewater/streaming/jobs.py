@@ -31,6 +31,9 @@ from tidewater.sources.tables import is_catalog, read_if_present, read_table, ta
 # Epochs after which a log is folded into a snapshot.
 COMPACT_EPOCHS = 20
 
+# Input of one micro-batch.  Each has a fixed cost, which many small files would multiply.
+BATCH_BYTES = 1 << 30
+
 # SQL check (DuckDB dialect): current orders per status.
 STREAM_STATUS_COUNTS_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT status, count(*) AS n FROM current_orders GROUP BY status"
 
@@ -45,8 +48,8 @@ SELECT product_id, CAST(date_trunc('month', placed_at) AS DATE) AS month, CAST(s
 FROM sales_lines GROUP BY 1, 2 HAVING sum(quantity) > 0"""
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read a table as an unbounded stream, ``max_files`` files per micro-batch.
+def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read a table as an unbounded stream, ``max_files`` files or else ``BATCH_BYTES`` per micro-batch.
 
     The path is given as a glob so a table stored as a single file or as a
     folder of files is read the same way.
@@ -56,7 +59,8 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int
     schema = read_table(spark, data_dir, name).schema
     path = table_path(data_dir, name)
     glob = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(glob)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(glob)
 
 
 def run_into_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, shrink=None,
@@ -125,7 +129,7 @@ class OrdersStream:
     """The orders export read as a stream, kept as a log of latest versions."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 max_files: int = 1):
+                 max_files: int | None = 1):
         self.spark = spark
         self.data_dir = data_dir
         self.work_dir = work_dir or new_work_dir(spark, "orders-stream")
@@ -160,7 +164,7 @@ class OrdersStream:
 
 
 def _orders_state(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
-    stream = OrdersStream(spark, data_dir, work_dir)
+    stream = OrdersStream(spark, data_dir, work_dir, max_files=None)
     stream.run()
     return stream.current()
 
@@ -172,7 +176,7 @@ def stream_orders_current(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def _running(spark: SparkSession, data_dir: str, work_dir: str | None):
     from tidewater.streaming.totals import OrderTotals
-    totals = OrderTotals(spark, data_dir, work_dir)
+    totals = OrderTotals(spark, data_dir, work_dir, max_files=None)
     totals.run()
     return totals
 
@@ -227,7 +231,7 @@ def stream_monthly_product_units(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                      max_files: int = 1) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Raw CSV records from export lines arriving as a stream in any order.
 
     Lines are logged as they arrive (a re-sent line is kept once); records

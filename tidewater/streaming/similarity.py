@@ -83,7 +83,7 @@ def kept_similarities(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def item_similarity_upkeep(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           max_files: int = 1) -> DataFrame:
+                           max_files: int | None = None) -> DataFrame:
     """Take in the order and line files that have arrived since the last call; return all similarities.
 
     A call with the same ``work_dir`` goes on from there.  Lines wait for their

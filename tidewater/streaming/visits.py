@@ -20,7 +20,7 @@ from tidewater.sources.tables import read_table
 from tidewater.streaming.jobs import COMPACT_EPOCHS, compact_log, read_log, run_into_log, stream_source
 
 
-def arrived_events(spark: SparkSession, data_dir: str, work_dir: str, max_files: int = 1) -> DataFrame:
+def arrived_events(spark: SparkSession, data_dir: str, work_dir: str, max_files: int | None = None) -> DataFrame:
     """Take in the events that are new since the last run and return all distinct ones with a user and a time."""
     schema, log = read_table(spark, data_dir, "events").schema, f"{work_dir}/events"
     run_into_log(stream_source(spark, data_dir, "events", max_files), log, f"{work_dir}/events_checkpoint",
@@ -50,7 +50,7 @@ def visits_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def stream_visit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None, gap_minutes: int = 30,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Visits of every user from the events that have arrived, with their purchases."""
     return visits_of(arrived_events(spark, data_dir, work_dir or new_work_dir(spark, "visits"), max_files), gap_minutes)
 
@@ -81,7 +81,7 @@ def conversions_of(events: DataFrame, hours: int = 24, running: bool = False) ->
 
 
 def stream_click_conversion(spark: SparkSession, data_dir: str, work_dir: str | None = None, hours: int = 24,
-                            max_files: int = 1, running: bool = False) -> DataFrame:
+                            max_files: int | None = None, running: bool = False) -> DataFrame:
     """Clicks of the events that have arrived, each with the purchase that followed."""
     events = arrived_events(spark, data_dir, work_dir or new_work_dir(spark, "clicks"), max_files)
     return conversions_of(events, hours, running)
