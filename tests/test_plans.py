@@ -90,3 +90,12 @@ def test_purchases_take_no_whole_lines_to_tasks(spark, monkeypatch):
     monkeypatch.setattr(data, "LINES_PER_TASK", 50)
     monkeypatch.setattr(data, "FEW_PARTS", 0)
     assert sorted(rows_of(recommend.interactions(spark, folder))) == plain
+
+
+def test_distinct_purchases_are_split_by_the_number_of_lines(spark, monkeypatch):
+    from tidewater.plans import data
+    folder = sf_dir("sf0.001")
+    monkeypatch.setattr(data, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(data, "FEW_PARTS", 0)
+    parts = data.RetailData(spark, folder).lines.count() // 50
+    assert recommend.interactions(spark, folder).rdd.getNumPartitions() == parts > 16
