@@ -99,3 +99,7 @@ def test_distinct_purchases_are_split_by_the_number_of_lines(spark, monkeypatch)
     monkeypatch.setattr(data, "FEW_PARTS", 0)
     parts = data.RetailData(spark, folder).lines.count() // 50
     assert recommend.interactions(spark, folder).rdd.getNumPartitions() == parts > 16
+    kept = []
+    monkeypatch.setattr(recommend, "stored", lambda rows: kept.append(rows) or rows)
+    recommend.similar_products(spark, folder)
+    assert [rows.rdd.getNumPartitions() for rows in kept] == [parts]
