@@ -50,3 +50,9 @@ def test_any_split_of_arrivals_equals_a_rebuild(spark, tmp_path, monkeypatch):
 def test_upkeep_matches_sql(spark, sample):
     assert_same_rows(similarity.item_similarity_upkeep(spark, sf_dir(sample)),
                      duck_for(sf_dir(sample)).sql(recommend.ITEM_SIMILARITY_SQL).fetchall())
+
+
+def test_pairs_of_a_customer_who_buys_everything_take_no_row_each(spark, tmp_path):
+    bought = spark.range(300).selectExpr("1L AS customer_id", "id AS product_id", "false AS was", "true AS now")
+    # 44,850 pairs lie in 36 pairs of blocks.
+    assert similarity.shared_changes(bought, str(tmp_path / "places")).count() == 36
